@@ -1,0 +1,34 @@
+"""Sharing zone-to-zone travel times with the tasks that plan one day each."""
+
+import sys
+
+import numpy as np
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlake.network.links import PAIR
+
+# The matrix of this many zones takes 128 MB. The default rules admit 263, which take 0.5 MB.
+MOST_ZONES = 4096
+
+
+def broadcast_travel_matrix(times: DataFrame, zones: DataFrame) -> Broadcast:
+    """Broadcast the sorted ``location_id`` values and a matrix of the ``seconds`` between them.
+
+    Pairs that ``times`` lacks take infinitely long. The number of zones is checked first.
+    """
+    ends = times.select(F.explode(F.array(*PAIR)))
+    found = zones.select("location_id").union(ends).distinct().take(MOST_ZONES + 1)
+    if len(found) > MOST_ZONES:
+        raise ValueError(f"daily plans need a dense travel matrix of at most {MOST_ZONES} zones")
+    ids = np.array(sorted(location_id for (location_id,) in found), dtype=np.int64)
+    origins, destinations, seconds = map(np.array, times.select(*PAIR, "seconds").toArrow().columns)
+    matrix = np.full((len(ids), len(ids)), np.inf)
+    matrix[ids.searchsorted(origins), ids.searchsorted(destinations)] = seconds
+    return times.sparkSession.sparkContext.broadcast((ids, matrix))
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with tasks, so executors needn't have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
