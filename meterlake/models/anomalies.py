@@ -14,10 +14,9 @@ from meterlake.functions.wallclock import exact_seconds
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.scratch import materialize
 
-# In this order, each is judged given the route and the ones before it.
 _SIGNALS = ("distance", "duration", "fare")
 
-_GRID = 0.02
+_BIN_WIDTH = 0.02
 _REFITS = 4
 # One ordinary trip in a thousand lies beyond this squared distance: chi-square, 3 degrees.
 _ORDINARY = 16.27
@@ -26,10 +25,11 @@ _ORDINARY = 16.27
 def trip_anomaly_scores(
     silver: DataFrame, threshold: float = 8, min_route_trips: int = 5
 ) -> DataFrame:
-    """Every trip with its ``anomaly_score``, in standard deviations, and the signal that leads it.
+    """Every trip with its ``anomaly_score``, in standard deviations, and the likeliest fault.
 
-    ``distance_z``, ``duration_z`` and ``fare_z`` are the score's signed parts. A route with too
-    few trips has no medians to trust, and its trips are judged among all such trips instead.
+    ``distance_z``, ``duration_z`` and ``fare_z`` tell how far each lies from what the route and
+    the other two suggest, and ``main_signal`` names the furthest. A route with too few trips has
+    no medians to trust, and its trips are judged among all such trips instead.
     """
     logs = silver.withColumns(
         {
@@ -40,23 +40,20 @@ def trip_anomaly_scores(
     )
     medians = (F.percentile_approx(name, 0.5, 100).alias(f"usual_{name}") for name in _SIGNALS)
     routes = logs.groupBy(*ROUTE).agg(F.count("*").alias("route_trips"), *medians)
-    deviations = logs.join(
-        materialize(routes.where(F.col("route_trips") >= min_route_trips), "route_medians"),
-        list(ROUTE),
-        "left",
-    ).withColumns(
+    known = materialize(routes.where(F.col("route_trips") >= min_route_trips), "route_medians")
+    deviations = logs.join(known, list(ROUTE), "left").withColumns(
         {
             "known_route": F.expr("int(route_trips IS NOT NULL)"),
             **{name: F.expr(f"{name} - coalesce(usual_{name}, 0)") for name in _SIGNALS},
         }
     )
 
-    strongest = ", ".join(
-        f"named_struct('size', abs({name}_z), "
-        f"'signal', IF({name}_z > 0, '{name}_too_high', '{name}_too_low'))"
+    furthest = f"greatest({', '.join(f'abs({name}_z)' for name in _SIGNALS)})"
+    faults = " ".join(
+        f"WHEN {name}_z THEN '{name}_too_high' WHEN -{name}_z THEN '{name}_too_low'"
         for name in _SIGNALS
     )
-    return _standardised(deviations, _fit(deviations)).selectExpr(
+    return _scored(deviations, *_fit(deviations)).selectExpr(
         "vendorid",
         PICKUP,
         DROPOFF,
@@ -67,42 +64,43 @@ def trip_anomaly_scores(
         *(f"{name}_z" for name in _SIGNALS),
         "sqrt(squared_score) AS anomaly_score",
         f"sqrt(squared_score) >= {threshold} AS is_anomaly",
-        f"greatest({strongest}).signal AS main_signal",
+        f"CASE {furthest} {faults} END AS main_signal",
     )
 
 
-def _fit(deviations: DataFrame) -> np.ndarray:
-    """For unknown and known routes, the affine map that makes ordinary deviations standard.
+def _fit(deviations: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and inverse covariance of ordinary deviations, on unknown and on known routes.
 
     The trips are binned once. Each refit leaves out the bins that the last found extraordinary.
     """
-    binned = (F.expr(f"rint({name} / {_GRID}) * {_GRID}").alias(name) for name in _SIGNALS)
+    binned = (F.expr(f"rint({name} / {_BIN_WIDTH}) * {_BIN_WIDTH}").alias(name) for name in _SIGNALS)
     bins = materialize(deviations.groupBy("known_route", *binned).count(), "deviation_bins")
-    terms = (*_SIGNALS, "1D")
-    products = ", ".join(f"sum(count * {left} * {right})" for left in terms for right in terms)
+    size, terms = len(_SIGNALS), (*_SIGNALS, "1D")
+    products = F.array(*(F.expr(f"sum(count * {a} * {b})") for a in terms for b in terms))
 
-    maps = np.zeros((2, len(_SIGNALS), len(terms)))
+    means, precisions = np.zeros((2, size)), np.zeros((2, size, size))
     for _ in range(_REFITS):
-        ordinary = _standardised(bins, maps).where(F.col("squared_score") <= _ORDINARY)
-        for known, sums in ordinary.groupBy("known_route").agg(F.expr(f"array({products})")).collect():
-            moments = np.reshape(sums, (len(terms), len(terms))) / sums[-1]
-            mean = moments[:-1, -1]
-            covariance = moments[:-1, :-1] - np.outer(mean, mean) + _GRID**2 * np.eye(len(mean))
-            whiten = np.linalg.inv(np.linalg.cholesky(covariance))
-            maps[known] = np.column_stack([whiten, -whiten @ mean])
-    return maps
+        ordinary = _scored(bins, means, precisions).where(F.col("squared_score") <= _ORDINARY)
+        for known, sums in ordinary.groupBy("known_route").agg(products).collect():
+            moments = np.reshape(sums, (size + 1, size + 1)) / sums[-1]
+            means[known] = moments[:size, size]
+            covariance = moments[:size, :size] - np.outer(means[known], means[known])
+            precisions[known] = np.linalg.inv(covariance + _BIN_WIDTH**2 * np.eye(size))
+    return means, precisions
 
 
-def _standardised(deviations: DataFrame, maps: np.ndarray) -> DataFrame:
-    parts = {
-        f"{name}_z": " + ".join(
-            f"maps[known_route][{row}][{column}] * {term}"
-            for column, term in enumerate((*_SIGNALS, "1"))
-        )
-        for row, name in enumerate(_SIGNALS)
-    }
+def _scored(deviations: DataFrame, means: np.ndarray, precisions: np.ndarray) -> DataFrame:
+    """Add each signal's z-score given the others, and the ``squared_score`` of all together."""
+    centred = [f"({name} - means[known_route][{i}])" for i, name in enumerate(_SIGNALS)]
+    pulls, scores, squares = {}, {}, []
+    for i, name in enumerate(_SIGNALS):
+        row = f"precisions[known_route][{i}]"
+        pulls[f"{name}_pull"] = F.expr(" + ".join(f"{row}[{j}] * {x}" for j, x in enumerate(centred)))
+        scores[f"{name}_z"] = F.expr(f"coalesce(try_divide({name}_pull, sqrt({row}[{i}])), 0)")
+        squares.append(f"{name}_pull * {centred[i]}")
     return (
-        deviations.withColumn("maps", array_literal(maps))
-        .withColumns({name: F.expr(part) for name, part in parts.items()})
-        .withColumn("squared_score", F.expr(" + ".join(f"{name} * {name}" for name in parts)))
+        deviations.withColumn("means", array_literal(means))
+        .withColumn("precisions", array_literal(precisions))
+        .withColumns(pulls)
+        .withColumns({**scores, "squared_score": F.expr(f"greatest({' + '.join(squares)}, 0)")})
     )

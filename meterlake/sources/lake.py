@@ -40,6 +40,13 @@ class Lake:
         """The name under which SQL finds the table."""
         return f"{sql_name(self.database)}.{sql_name(table.name)}"
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table has data files, or a stopped rewrite that will bring them back."""
+        files = "*=*/" * len(table.partition_by) + "part-*"
+        return bool(
+            self.root.glob(f"{table.folder}/{files}") or self.read_note(f"{table.name}.rewrite")
+        )
+
     def read(self, table: Table) -> DataFrame:
         """The table's stored rows. Needs no catalog entry, so it works in any session."""
         return self._scan(table, self.path(table))
