@@ -144,7 +144,12 @@ def _summary(function: Callable) -> str:
 
 
 def _add(
-    commands, name: str, run: Callable, *paths: str, about: Callable | None = None, lake: bool = True
+    commands,
+    name: str,
+    run: Callable,
+    *paths: str,
+    about: Callable | None = None,
+    lake: bool = True,
 ) -> argparse.ArgumentParser:
     """Add a command that requires the given paths and, by default, a lake."""
     summary = _summary(about or run)

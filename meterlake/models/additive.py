@@ -1,36 +1,41 @@
-"""MLlib linear models that learn one effect for each level of a few factors of a trip.
+"""Linear models that learn one effect for each level of a few factors of a trip.
 
-All inputs are categories or narrow bands, so trips with the same levels can be merged into one
-weighted cell. The trips are scanned once, and the solver iterates over cells, whose number doesn't
-grow with theirs. A level that training never met gets no effect.
+All inputs are categories or narrow bands, so trips with the same levels merge into one weighted
+cell. The trips are scanned once, and MLlib fits the cells, whose number doesn't grow with theirs.
+The fitted effects become a plain column expression, so scoring builds no feature vectors.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.literals import array_literal
 from meterlake.functions.wallclock import WEEKEND, midnight
 from meterlake.schemas import PICKUP
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import temporary
 
-# Factors as SQL over Silver. The outer distance bands are open, so a wild odometer gets no wild
-# prediction. Vendor codes are not validated, and are folded to keep their number bounded.
-PICKUP_ZONE = {"zone_level": "pulocationid"}
-HOUR_OF_WEEK = {"hour_level": f"pickup_hour + IF(pickup_dow IN {WEEKEND}, 24, 0)"}
-HOUR_OF_DAY = {"hour_level": "pickup_hour"}
-VENDOR = {"vendor_level": "coalesce(pmod(vendorid, 64), -1)"}
+# Factors, as SQL that gives a Silver row a whole number. Vendor codes are not validated, and are
+# folded to keep their number bounded.
+PICKUP_ZONE = "pulocationid"
+HOUR_OF_DAY = "pickup_hour"
+HOUR_AND_DAY_TYPE = f"pickup_hour + IF(pickup_dow IN {WEEKEND}, 24, 0)"
+VENDOR = "coalesce(pmod(vendorid, 64), -1)"
 
+LEAST_SQUARES = partial(LinearRegression, solver="normal", standardization=False)
+LOGISTIC = partial(GeneralizedLinearRegression, family="binomial", tol=0.01)
 
-def distance_bands(per_doubling: int) -> dict[str, str]:
-    """The factor of trip distance on a logarithmic scale."""
-    return {"distance_level": f"floor({per_doubling} * log2(least(greatest(trip_distance, 0.1), 25)))"}
+
+def distance_band(per_doubling: int) -> str:
+    """The factor of distance on a logarithmic scale. Open outer bands tame a wild odometer."""
+    return f"floor({per_doubling} * log2(least(greatest(trip_distance, 0.1), 25)))"
 
 
 def split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
@@ -40,72 +45,57 @@ def split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    factors: Mapping[str, str]
-    pipeline: PipelineModel
-
-    def transform(self, trips: DataFrame) -> DataFrame:
-        """The trips with the estimator's output columns, and its working columns."""
-        return self.pipeline.transform(_with_levels(trips, self.factors))
-
-
-def _with_levels(trips: DataFrame, factors: Mapping[str, str]) -> DataFrame:
-    return trips.withColumns({name: F.expr(level) for name, level in factors.items()})
-
-
-def fit_regression(
-    trips: DataFrame, factors: Mapping[str, str], target: Column, weight: Column, prior_weight: float
+    """An intercept and, for each factor, the effect of each level."""
+
+    intercept: float
+    effects: Mapping[str, Mapping[int, float]]
+
+    def score(self) -> Column:
+        """The sum of a trip's effects. A level that training never met has none."""
+        total = F.lit(self.intercept)
+        for factor, by_level in self.effects.items():
+            levels, effects = (array_literal(np.array(side)) for side in zip(*by_level.items()))
+            effect = F.try_element_at(F.map_from_arrays(levels, effects), F.expr(factor))
+            total += F.coalesce(effect, F.lit(0.0))
+        return total
+
+
+def fit_additive(
+    trips: DataFrame,
+    factors: tuple[str, ...],
+    estimator: Callable[..., Estimator],
+    target: str,
+    weight: str = "1",
+    prior_weight: float = 2,
 ) -> AdditiveModel | None:
-    """Weighted least squares, giving ``prediction``; None without trips.
+    """Fit a ``target`` with a ``weight`` per trip, both given as SQL; None without trips.
 
     Each effect is pulled towards 0 as if it had also been seen to be 0 with ``prior_weight``.
     """
-    cells = _cells(trips, factors, F.sum(target * weight) / F.sum(weight), F.sum(weight))
-    total = cells.agg(F.sum("weight")).first()[0]
-    if not total:
-        return None
-    estimator = LinearRegression(
-        weightCol="weight", regParam=prior_weight / total, standardization=False, solver="normal"
-    )
-    return _fit(cells, factors, estimator)
-
-
-def fit_classifier(
-    trips: DataFrame, factors: Mapping[str, str], outcome: Column, prior_weight: float
-) -> AdditiveModel | None:
-    """Logistic regression of a condition, giving a ``probability`` vector; None without trips."""
-    cells = _cells(trips, factors, F.avg(outcome.cast("double")), F.count("*"))
-    total = cells.agg(F.sum("weight")).first()[0]
-    if not total:
-        return None
-    both_outcomes = cells.selectExpr(
-        *factors, "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+    levels, indices, flags = (
+        [f"{stage}_{number}" for number in range(len(factors))]
+        for stage in ("level", "index", "flags")
     )
-    estimator = LogisticRegression(
-        weightCol="weight",
-        regParam=prior_weight / total,
-        standardization=False,
-        family="binomial",
-        tol=1e-4,
+    merged = trips.groupBy(*(F.expr(sql).alias(name) for sql, name in zip(factors, levels))).agg(
+        F.expr(f"sum(({target}) * ({weight})) / sum({weight}) AS label"),
+        F.expr(f"double(sum({weight})) AS weight"),
     )
-    return _fit(both_outcomes.where("weight > 0"), factors, estimator)
-
-
-def _cells(trips: DataFrame, factors: Mapping[str, str], label: Column, weight: Column) -> DataFrame:
-    cells = _with_levels(trips, factors).groupBy(*factors)
-    return materialize(cells.agg(label.alias("label"), weight.alias("weight")), "cells")
-
-
-def _fit(cells: DataFrame, factors: Mapping[str, str], estimator: Estimator) -> AdditiveModel:
-    indices, flags = ([f"{name}_{part}" for name in factors] for part in ("index", "flags"))
-    stages = [
-        StringIndexer(
-            inputCols=list(factors),
-            outputCols=indices,
-            stringOrderType="alphabetAsc",
-            handleInvalid="keep",
-        ),
-        OneHotEncoder(inputCols=indices, outputCols=flags),
-        VectorAssembler(inputCols=flags, outputCol="features"),
-        estimator,
-    ]
-    return AdditiveModel(factors, Pipeline(stages=stages).fit(cells))
+    with temporary(merged, "cells") as cells:
+        (total,) = cells.agg(F.sum("weight")).first()
+        if not total:
+            return None
+        stages = [
+            StringIndexer(inputCols=levels, outputCols=indices, handleInvalid="keep"),
+            # The category that this drops is the one that the indexer keeps for unseen levels.
+            OneHotEncoder(inputCols=indices, outputCols=flags),
+            VectorAssembler(inputCols=flags, outputCol="features"),
+            estimator(weightCol="weight", regParam=prior_weight / total),
+        ]
+        indexer, *_, fitted = Pipeline(stages=stages).fit(cells).stages
+
+    coefficients = iter(fitted.coefficients.toArray().tolist())
+    effects = {
+        factor: {int(level): next(coefficients) for level in seen}
+        for factor, seen in zip(factors, indexer.labelsArray)
+    }
+    return AdditiveModel(fitted.intercept, effects)

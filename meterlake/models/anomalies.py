@@ -6,7 +6,7 @@ Mahalanobis distance of those three deviations under a robust estimate of their
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.literals import array_literal
@@ -33,17 +33,16 @@ def trip_anomaly_scores(
     """
     logs = silver.withColumns(
         {
-            "distance": F.log("trip_distance"),
+            # Even the shortest hop takes some time and a base fare, about as much as one mile.
+            "distance": F.log1p("trip_distance"),
             "duration": F.log(exact_seconds().cast("double")),
             "fare": F.log("fare_amount"),
         }
     )
-    medians = (F.percentile_approx(name, 0.5, 100).alias(f"usual_{name}") for name in _SIGNALS)
-    routes = logs.groupBy(*ROUTE).agg(F.count("*").alias("route_trips"), *medians)
-    known = materialize(routes.where(F.col("route_trips") >= min_route_trips), "route_medians")
+    known = materialize(_route_medians(logs, min_route_trips), "route_medians")
     deviations = logs.join(known, list(ROUTE), "left").withColumns(
         {
-            "known_route": F.expr("int(route_trips IS NOT NULL)"),
+            "known_route": F.expr("int(usual_fare IS NOT NULL)"),
             **{name: F.expr(f"{name} - coalesce(usual_{name}, 0)") for name in _SIGNALS},
         }
     )
@@ -68,13 +67,31 @@ def trip_anomaly_scores(
     )
 
 
+def _binned(column: str) -> Column:
+    return F.expr(f"rint({column} / {_BIN_WIDTH}) * {_BIN_WIDTH}").alias(column)
+
+
+def _route_medians(logs: DataFrame, min_trips: int) -> DataFrame:
+    """Each signal's median bin as ``usual_<signal>``, for the routes with enough trips."""
+    bins = Window.partitionBy(*ROUTE, "signal")
+    return (
+        logs.unpivot(list(ROUTE), list(_SIGNALS), "signal", "value")
+        .groupBy(*ROUTE, "signal", _binned("value"))
+        .count()
+        .withColumn("trips", F.sum("count").over(bins))
+        .withColumn("reached", F.sum("count").over(bins.orderBy("value")))
+        .where(f"trips >= {min_trips} AND 2 * reached >= trips")
+        .groupBy(*ROUTE)
+        .agg(*(F.expr(f"min(IF(signal = '{s}', value, NULL)) AS usual_{s}") for s in _SIGNALS))
+    )
+
+
 def _fit(deviations: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and inverse covariance of ordinary deviations, on unknown and on known routes.
 
     The trips are binned once. Each refit leaves out the bins that the last found extraordinary.
     """
-    binned = (F.expr(f"rint({name} / {_BIN_WIDTH}) * {_BIN_WIDTH}").alias(name) for name in _SIGNALS)
-    bins = materialize(deviations.groupBy("known_route", *binned).count(), "deviation_bins")
+    bins = materialize(deviations.groupBy("known_route", *map(_binned, _SIGNALS)).count(), "bins")
     size, terms = len(_SIGNALS), (*_SIGNALS, "1D")
     products = F.array(*(F.expr(f"sum(count * {a} * {b})") for a in terms for b in terms))
 
@@ -95,7 +112,8 @@ def _scored(deviations: DataFrame, means: np.ndarray, precisions: np.ndarray) ->
     pulls, scores, squares = {}, {}, []
     for i, name in enumerate(_SIGNALS):
         row = f"precisions[known_route][{i}]"
-        pulls[f"{name}_pull"] = F.expr(" + ".join(f"{row}[{j}] * {x}" for j, x in enumerate(centred)))
+        terms = (f"{row}[{j}] * {deviation}" for j, deviation in enumerate(centred))
+        pulls[f"{name}_pull"] = F.expr(" + ".join(terms))
         scores[f"{name}_z"] = F.expr(f"coalesce(try_divide({name}_pull, sqrt({row}[{i}])), 0)")
         squares.append(f"{name}_pull * {centred[i]}")
     return (

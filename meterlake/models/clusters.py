@@ -35,6 +35,7 @@ def zone_demand_clusters(silver: DataFrame, k: int = 5) -> DataFrame:
 
 def _profiles(silver: DataFrame) -> DataFrame:
     slot = F.expr(f"int(pickup_hour) + IF(pickup_dow IN {WEEKEND}, 24, 0) AS slot")
+    every_slot = F.expr(f"transform(sequence(0, {_SLOTS - 1}), s -> coalesce(by_slot[s], 0))")
     return (
         silver.select("pulocationid", slot)
         .groupBy("pulocationid", "slot")
@@ -44,7 +45,7 @@ def _profiles(silver: DataFrame) -> DataFrame:
             F.sum("count").alias("trip_count"),
             F.expr("map_from_entries(collect_list(struct(slot, count))) AS by_slot"),
         )
-        .withColumn("trips", F.expr(f"transform(sequence(0, {_SLOTS - 1}), s -> nvl(by_slot[s], 0))"))
+        .withColumn("trips", every_slot)
         .withColumn("by_hour", F.expr("transform(sequence(0, 23), h -> trips[h] + trips[h + 24])"))
         .selectExpr(
             "pulocationid AS location_id",

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.models.additive import HOUR_OF_WEEK, PICKUP_ZONE, distance_bands, fit_regression
+from meterlake.models.additive import (
+    HOUR_AND_DAY_TYPE,
+    LEAST_SQUARES,
+    PICKUP_ZONE,
+    distance_band,
+    fit_additive,
+)
 
-_FACTORS = {**distance_bands(6), **HOUR_OF_WEEK, **PICKUP_ZONE}
+_FACTORS = (distance_band(6), HOUR_AND_DAY_TYPE, PICKUP_ZONE)
 
 # A meter stopped at once, or left running for days, teaches no more than these bounds do.
-_LEARNED_MINUTES = "least(greatest(trip_minutes, 1), 180)"
+_LOG_MINUTES = "ln(least(greatest(trip_minutes, 1), 180))"
 
 
 def predict_minutes(training: DataFrame, trips: DataFrame) -> DataFrame:
     """The trips with ``predicted_minutes``; none if there is nothing to learn from.
 
-    Distance, hour of the week and pickup zone each multiply the duration by a learned factor.
+    Distance, hour and pickup zone each multiply the duration by a learned factor.
     """
-    log_minutes = F.expr(f"ln({_LEARNED_MINUTES})")
-    model = fit_regression(training, _FACTORS, log_minutes, F.lit(1.0), prior_weight=2)
+    model = fit_additive(training, _FACTORS, LEAST_SQUARES, _LOG_MINUTES)
     if model is None:
         return trips.limit(0).withColumn("predicted_minutes", F.lit(None).cast("double"))
-    return model.transform(trips).select(
-        *trips.columns, F.exp("prediction").alias("predicted_minutes")
-    )
+    return trips.withColumn("predicted_minutes", F.exp(model.score()))

@@ -9,7 +9,9 @@ from meterlake.functions.wallclock import exact_seconds
 _COLLINEAR = 1e-12
 
 
-def fare_elasticities(silver: DataFrame, by: str = "payment_type", min_trips: int = 30) -> DataFrame:
+def fare_elasticities(
+    silver: DataFrame, by: str = "payment_type", min_trips: int = 30
+) -> DataFrame:
     """Per group, the least-squares fit of log fare on log distance and log minutes.
 
     One aggregation gives every group's means and covariances, and the two normal equations are

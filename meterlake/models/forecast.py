@@ -29,6 +29,7 @@ def zone_demand_forecast(
     trips that did come and those of a week earlier.
     """
     history_hours = 24 * (forecast_from - history_from).days
+    week_before = f"hour BETWEEN -{_WEEK} AND -1"
     by_hour_of_week = materialize(
         zone_hour_totals(silver, forecast_from)
         .where(F.col("hour").between(-history_hours, _WEEK - 1))
@@ -36,7 +37,7 @@ def zone_demand_forecast(
         .agg(
             count_sum("IF(hour < 0, trip_count, 0)").alias("trips"),
             count_sum("IF(hour >= 0, trip_count, 0)").alias("actual_trips"),
-            count_sum(f"IF(hour BETWEEN -{_WEEK} AND -1, trip_count, 0)").alias("week_before_trips"),
+            count_sum(f"IF({week_before}, trip_count, 0)").alias("week_before_trips"),
         ),
         "zone_weeks",
     )

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +9,18 @@ from meterlake.functions.exact import exact_sum
 from meterlake.functions.labels import CARD, CASH
 from meterlake.models.additive import (
     HOUR_OF_DAY,
+    LEAST_SQUARES,
+    LOGISTIC,
     PICKUP_ZONE,
     VENDOR,
-    distance_bands,
-    fit_classifier,
-    fit_regression,
+    distance_band,
+    fit_additive,
     split_at,
 )
 
 TIP_RECORDED = f"payment_type = {CARD} AND tip_amount IS NOT NULL"
 
-_FACTORS = {**PICKUP_ZONE, **HOUR_OF_DAY, **VENDOR, **distance_bands(2)}
+_FACTORS = (PICKUP_ZONE, HOUR_OF_DAY, VENDOR, distance_band(2))
 
 # Tips follow the fare only so far: a fare beyond this is a meter fault, and nobody tips on it.
 _TIPPED_FARE = "least(fare_amount, 150)"
@@ -28,24 +28,18 @@ _TIPPED_FARE = "least(fare_amount, 150)"
 
 def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
     """The trips with their ``tip_probability``; none if there is nothing to learn from."""
-    model = fit_classifier(training, _FACTORS, F.expr("tip_amount > 0"), prior_weight=2)
+    model = fit_additive(training, _FACTORS, LOGISTIC, "int(tip_amount > 0)")
     if model is None:
         return trips.limit(0).withColumn("tip_probability", F.lit(None).cast("double"))
-    return model.transform(trips).select(
-        *trips.columns, vector_to_array("probability")[1].alias("tip_probability")
-    )
+    return trips.withColumn("tip_probability", 1 / (1 + F.exp(-model.score())))
 
 
 def predict_tips(training: DataFrame, trips: DataFrame) -> DataFrame:
-    """The trips with ``predicted_tip``, a learned share of the fare; 0 with nothing to learn from."""
-    fare = F.expr(_TIPPED_FARE)
-    share = F.expr(f"least(greatest(tip_amount / {_TIPPED_FARE}, 0), 2)")
-    model = fit_regression(training, _FACTORS, share, fare, prior_weight=50)
-    if model is None:
-        return trips.withColumn("predicted_tip", F.lit(0.0))
-    return model.transform(trips).select(
-        *trips.columns, (F.greatest("prediction", F.lit(0.0)) * fare).alias("predicted_tip")
-    )
+    """The trips with ``predicted_tip``, a learned share of the fare; 0 without training trips."""
+    observed = f"least(greatest(tip_amount / {_TIPPED_FARE}, 0), 2)"
+    model = fit_additive(training, _FACTORS, LEAST_SQUARES, observed, _TIPPED_FARE, prior_weight=50)
+    share = F.greatest(model.score(), F.lit(0.0)) if model else F.lit(0.0)
+    return trips.withColumn("predicted_tip", share * F.expr(_TIPPED_FARE))
 
 
 def cash_tip_estimate(silver: DataFrame, holdout_from: date) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Sharing zone-to-zone travel times with the tasks that plan one day each."""
+"""Planning each date in a task of its own, with the zone-to-zone travel times at hand."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,21 @@ def broadcast_travel_matrix(times: DataFrame, zones: DataFrame) -> Broadcast:
     return times.sparkSession.sparkContext.broadcast((ids, matrix))
 
 
-def send_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with tasks, so executors needn't have this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def plan_each_date(
+    totals: DataFrame, plan: Callable[[pd.DataFrame], pd.DataFrame], schema: str, *helpers: Callable
+) -> DataFrame:
+    """Apply ``plan`` to the totals of each ``pickup_date``.
+
+    The plan's module and those of its ``helpers`` travel with the tasks, so executors need not
+    have this package installed.
+    """
+    for function in (plan, *helpers):
+        cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    # The input is small and the work is not, so adaptive execution must not merge the tasks.
+    tasks = max(31, totals.sparkSession.sparkContext.defaultParallelism)
+    return (
+        totals.withColumn("day_number", F.unix_date("pickup_date"))
+        .repartitionById(tasks, "day_number")
+        .groupBy("day_number")
+        .applyInPandas(plan, schema)
+    )

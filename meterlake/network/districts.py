@@ -5,6 +5,8 @@ Spark, which finds every zone's best move in one job per step. Only the model, a
 per zone, is held locally.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from meterlake.functions.literals import array_literal
 from meterlake.schemas import ROUTE
 from meterlake.sources.scratch import cached, materialize
 
+_ZONES_PER_TASK = 64
+
 
 def dispatch_districts(silver: DataFrame, min_gain: float = 1e-7) -> DataFrame:
     """Assign every zone that has trips to or from another to a district, named by its lowest id.
@@ -33,16 +37,17 @@ def dispatch_districts(silver: DataFrame, min_gain: float = 1e-7) -> DataFrame:
         .withColumn("slot", F.row_number().over(Window.orderBy("location_id")) - 1),
         "zones",
     )
-    graph = materialize(
-        edges.join(zones.select("location_id", "slot"), "location_id").join(
-            zones.selectExpr("location_id AS neighbour_id", "slot AS neighbour"), "neighbour_id"
-        ),
-        "graph",
+    by_slot = sorted(zones.select("slot", "linked_trips").collect())
+    volumes = np.array([trips for _, trips in by_slot], dtype=float)
+
+    # With each zone's edges in one partition, finding its best move takes no shuffle.
+    graph = (
+        edges.join(zones.select("location_id", "slot"), "location_id")
+        .join(zones.selectExpr("location_id AS neighbour_id", "slot AS neighbour"), "neighbour_id")
+        .repartition(1 + len(volumes) // _ZONES_PER_TASK, "slot")
     )
-
-    volumes = np.array([trips for _, trips in sorted(zones.select("slot", "linked_trips").collect())])
     with cached(graph):
-        district = array_literal(_optimise(graph, volumes.astype(float), min_gain))
+        district = array_literal(_optimise(graph, volumes, min_gain))
 
     own, other = district[F.col("slot")], district[F.col("neighbour")]
     members, everyone = Window.partitionBy("district"), Window.partitionBy()
@@ -66,56 +71,27 @@ def dispatch_districts(silver: DataFrame, min_gain: float = 1e-7) -> DataFrame:
 
 def _optimise(graph: DataFrame, volumes: np.ndarray, min_gain: float) -> np.ndarray:
     """Move single zones while that helps, then whole districts, until neither does."""
-    alone = np.arange(len(volumes))
-    district = alone.copy()
-    while len(volumes) and (
-        _improve(graph, volumes, district, alone, min_gain)
-        or _improve(graph, volumes, district, district.copy(), min_gain)
-    ):
-        pass
+    district = np.arange(len(volumes))
+    improve = partial(_improve, graph, volumes, district, min_gain)
+    improving = len(volumes) > 0
+    while improving:
+        improving = improve(merge=False) or improve(merge=True)
     return district
 
 
-def _best_moves(graph: DataFrame, volumes: np.ndarray, district: np.ndarray, unit: np.ndarray) -> list[Row]:
-    """For each unit of zones: its most attractive other district, and its trips there and at home.
-
-    A district attracts by the trips it has with the unit beyond those that chance would give.
-    """
-    unit_share = array_literal(np.bincount(unit, volumes) / volumes.sum())[F.col("unit")]
-    district_volume = array_literal(np.bincount(district, volumes))[F.col("target")]
-    return (
-        graph.withColumns({"units": array_literal(unit), "districts": array_literal(district)})
-        .where("units[slot] <> units[neighbour]")
-        .selectExpr(
-            "int(units[slot]) AS unit",
-            "int(districts[slot]) AS home",
-            "int(districts[neighbour]) AS target",
-            "trips",
-        )
-        .groupBy("unit", "home", "target")
-        .agg(F.sum("trips").alias("trips"))
-        .withColumn("attraction", F.col("trips") - unit_share * district_volume)
-        .groupBy("unit", "home")
-        .agg(
-            F.expr("sum(IF(target = home, trips, 0)) AS trips_at_home"),
-            F.expr("max(IF(target = home, NULL, struct(attraction, target, trips))) AS best"),
-        )
-        .where("best IS NOT NULL")
-        .selectExpr("unit", "home", "best.target", "best.trips - trips_at_home AS trips_gained")
-        .collect()
-    )
-
-
 def _improve(
-    graph: DataFrame, volumes: np.ndarray, district: np.ndarray, unit: np.ndarray, min_gain: float
+    graph: DataFrame, volumes: np.ndarray, district: np.ndarray, min_gain: float, merge: bool
 ) -> bool:
-    """Make, in place, as many of the units' best moves as are sure to help; tell if there were any.
+    """Make, in place, as many of the best moves as are sure to help; tell if there were any.
 
-    No district both gives and receives in one step. Earlier moves then only add to the trips a
-    later one gains, so its gain cannot be overstated and the search cannot cycle.
+    The unit that moves is a zone or, with ``merge``, a district. No district both gives and
+    receives in one step. Earlier moves then only add to the trips that a later one gains, so its
+    gain is never overstated and the search cannot cycle.
     """
+    unit = district.copy() if merge else np.arange(len(volumes))
     total = volumes.sum()
     unit_volume, district_volume = np.bincount(unit, volumes), np.bincount(district, volumes)
+    moves = _best_moves(graph, district, unit_volume / total, district_volume, merge).collect()
 
     def gain(move: Row) -> float:
         moved = unit_volume[move.unit]
@@ -123,7 +99,7 @@ def _improve(
         return 2 * (move.trips_gained - moved * crowding / total) / total
 
     givers, receivers = set(), set()
-    for move in sorted(sorted(_best_moves(graph, volumes, district, unit)), key=gain, reverse=True):
+    for move in sorted(moves, key=lambda move: (-gain(move), move.unit)):
         if move.home not in receivers and move.target not in givers and gain(move) > min_gain:
             givers.add(move.home)
             receivers.add(move.target)
@@ -131,3 +107,33 @@ def _improve(
             district_volume[move.home] -= unit_volume[move.unit]
             district_volume[move.target] += unit_volume[move.unit]
     return bool(givers)
+
+
+def _best_moves(
+    graph: DataFrame, district: np.ndarray, unit_share: np.ndarray, volume: np.ndarray, merge: bool
+) -> DataFrame:
+    """One row per unit: the other district that attracts it most, and the trips it would gain.
+
+    A district attracts by the trips it has with the unit beyond those that chance would give.
+    """
+    by_chance = array_literal(unit_share)[F.col("unit")] * array_literal(volume)[F.col("target")]
+    return (
+        graph.withColumn("districts", array_literal(district))
+        .selectExpr(
+            f"int({'districts[slot]' if merge else 'slot'}) AS unit",
+            "int(districts[slot]) AS home",
+            "int(districts[neighbour]) AS target",
+            "trips",
+        )
+        .where("home <> target" if merge else "TRUE")
+        .groupBy("unit", "home", "target")
+        .agg(F.expr("sum(trips) AS trips"))
+        .withColumn("chance", by_chance)
+        .groupBy("unit", "home")
+        .agg(
+            F.expr("sum(IF(target = home, trips, 0)) AS trips_at_home"),
+            F.expr("max(IF(target = home, NULL, struct(trips - chance, target, trips))) AS best"),
+        )
+        .where("best IS NOT NULL")
+        .selectExpr("unit", "home", "best.target", "best.trips - trips_at_home AS trips_gained")
+    )

@@ -23,7 +23,7 @@ def directed_links(silver: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def two_way_links(silver: DataFrame) -> DataFrame:
-    """Both directions of every pair that a trip joins, with the median ``seconds`` of either way."""
+    """Both directions of every pair that a trip joins, with the median ``seconds`` either way."""
     links = _timed(
         silver, "least(pulocationid, dolocationid)", "greatest(pulocationid, dolocationid)"
     )

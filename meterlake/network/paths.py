@@ -6,37 +6,48 @@ from pyspark.sql import functions as F
 from meterlake.network.links import PAIR
 from meterlake.sources.scratch import materialize
 
+_STEPS_PER_JOB = 4
+
 
 def shortest_travel_times(links: DataFrame) -> DataFrame:
-    """For each pair of zones joined by a path: the least ``seconds`` and the fewest ``legs`` at that.
+    """Per pair of zones joined by a path: the least ``seconds``, and the fewest ``legs`` for that.
 
-    Bellman-Ford from all zones at once. Step n extends by one link only the paths of n legs, which
-    are the ones that the step before improved, and the search ends when there are none.
+    This is Bellman-Ford from all zones at once. Paths are partitioned by their origin, which no
+    step changes, so several steps run in one job without a shuffle between them.
     """
     links = materialize(links, "links")
-    onward = links.toDF("via", "to_location_id", "link_seconds")
-    best = links.selectExpr(*PAIR, "seconds", "1L AS legs", "seconds AS direct_seconds")
-    legs = 1
-    while not (improved := best.where(F.col("legs") == legs)).isEmpty():
-        extended = (
-            improved.withColumnRenamed("to_location_id", "via")
-            # The join multiplies rows, so its small input is dealt out to all cores first.
-            .repartition(links.sparkSession.sparkContext.defaultParallelism, "from_location_id")
-            .join(onward, "via")
-            .where("from_location_id <> to_location_id")
-            .selectExpr(*PAIR, "seconds + link_seconds", "legs + 1", "CAST(NULL AS BIGINT)")
+    stays = links.selectExpr("from_location_id", "from_location_id AS same", "0", "0").distinct()
+    onward = links.withColumn("legs", F.lit(1)).union(stays)
+    onward = onward.toDF("via", "next_id", "more_seconds", "more_legs")
+
+    paths = links.selectExpr("*", "1L AS legs", "seconds AS direct_seconds", "TRUE AS improved")
+    while not paths.where("improved").isEmpty():
+        paths = paths.repartition(links.sparkSession.sparkContext.defaultParallelism, PAIR[0])
+        for _ in range(_STEPS_PER_JOB):
+            paths = _extend(paths, onward)
+        paths = materialize(paths, "paths")
+    return paths.drop("improved")
+
+
+def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Let each path that has just improved stay or take one more link, and keep the best."""
+    return (
+        paths.join(onward, F.expr("IF(improved, to_location_id, NULL) = via"), "left")
+        .selectExpr(
+            "from_location_id",
+            "coalesce(next_id, to_location_id) AS to_location_id",
+            "seconds + coalesce(more_seconds, 0) AS seconds",
+            "coalesce(more_legs, 0) AS is_new",
+            "legs",
+            "direct_seconds",
         )
+        .where("from_location_id <> to_location_id")
+        .groupBy(*PAIR)
         # A new path has more legs than any before it, so on equal time the older one wins.
-        order = f"2 * seconds + IF(legs > {legs}, 1, 0)"
-        best = materialize(
-            best.union(extended)
-            .groupBy(*PAIR)
-            .agg(
-                F.min("seconds").alias("seconds"),
-                F.expr(f"min_by(legs, {order}) AS legs"),
-                F.max("direct_seconds").alias("direct_seconds"),
-            ),
-            "paths",
+        .agg(
+            F.min("seconds").alias("seconds"),
+            F.expr("min_by(legs + is_new, 2 * seconds + is_new) AS legs"),
+            F.expr("max(IF(is_new = 0, direct_seconds, NULL)) AS direct_seconds"),
+            F.expr("min_by(is_new, 2 * seconds + is_new) = 1 AS improved"),
         )
-        legs += 1
-    return best
+    )

@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.network.daily import broadcast_travel_matrix, plan_each_date
 from meterlake.network.links import two_way_links
-from meterlake.network.travel_matrix import broadcast_travel_matrix, send_with_tasks
 from meterlake.sources.scratch import materialize
 
 _PLAN = (
@@ -47,10 +47,7 @@ def rebalancing_plan(silver: DataFrame) -> DataFrame:
             }
         )
 
-    send_with_tasks(__name__)
-    # The input is tiny and the work is not, so adaptive execution must not merge the tasks.
-    by_date = surpluses.repartition(silver.sparkSession.sparkContext.defaultParallelism, "pickup_date")
-    return by_date.groupBy("pickup_date").applyInPandas(plan_day, _PLAN)
+    return plan_each_date(surpluses, plan_day, _PLAN)
 
 
 def cheapest_moves(seconds: np.ndarray, surplus: np.ndarray) -> np.ndarray:

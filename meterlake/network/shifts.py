@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.exact import count_sum
 from meterlake.functions.wallclock import exact_seconds, whole_seconds
+from meterlake.network.chains import follow_chains
+from meterlake.network.daily import broadcast_travel_matrix, plan_each_date
 from meterlake.network.handovers import Cells, match_taxis
-from meterlake.network.travel_matrix import broadcast_travel_matrix, send_with_tasks
 from meterlake.operators.numbering import number_copies, number_within, repeat_rows
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.scratch import materialize
 
 EXACT_UP_TO = 50_000
 
+# How many of a date's consecutive trips one task may chain.
+_BLOCK = 2_000_000
+
 _TRIP = ("pickup_date", PICKUP, DROPOFF, *ROUTE)
 _PICKUP_CELL = ("pickup_date", "pulocationid", "due_slot")
 _DROPOFF_CELL = ("pickup_date", "dolocationid", "free_slot")
@@ -35,7 +39,7 @@ _DROPOFF_CELL = ("pickup_date", "dolocationid", "free_slot")
 _RUNS = (
     "pickup_date date, pulocationid bigint, due_slot bigint, pickup_rank bigint, taxis bigint, "
     "dolocationid bigint, free_slot bigint, dropoff_rank bigint, empty_drive_seconds bigint, "
-    "shift_id bigint, fleet_size bigint, is_minimum boolean"
+    "shift_id bigint, trips_before bigint, fleet_size bigint, is_minimum boolean"
 )
 
 
@@ -86,15 +90,17 @@ def shift_schedule(
             "trip_id",
             "earlier_id",
             "shift_id",
+            F.expr(f"xxhash64(pickup_date, (trips_before + pickup_rank) DIV {_BLOCK}) AS block"),
             "fleet_size",
             "empty_drive_seconds",
             (whole_seconds("free_at", PICKUP) - F.col("empty_drive_seconds")).alias("idle_seconds"),
         ),
         "linked_trips",
     )
+    chains = follow_chains(linked.select("trip_id", "earlier_id", "shift_id", "block"))
     return (
         linked.drop("shift_id")
-        .join(_follow_chains(linked), "trip_id")
+        .join(chains, "trip_id")
         .select(
             "pickup_date",
             "shift_id",
@@ -141,13 +147,7 @@ def _plan_runs(slotted: DataFrame, travel_times: DataFrame) -> DataFrame:
         "cells",
     )
     travel = broadcast_travel_matrix(travel_times, cells)
-    send_with_tasks(__name__)
-    send_with_tasks(match_taxis.__module__)
-    return (
-        cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, "pickup_date")
-        .groupBy("pickup_date")
-        .applyInPandas(lambda day: _plan_day(day, *travel.value), _RUNS)
-    )
+    return plan_each_date(cells, lambda day: _plan_day(day, *travel.value), _RUNS, match_taxis)
 
 
 def _plan_day(day: pd.DataFrame, ids: np.ndarray, seconds: np.ndarray) -> pd.DataFrame:
@@ -175,9 +175,9 @@ def _plan_day(day: pd.DataFrame, ids: np.ndarray, seconds: np.ndarray) -> pd.Dat
     )
     unserved = needed.taxis.copy()
     np.subtract.at(unserved, need, taxis)
+    first_shift = unserved.cumsum() - unserved + 1
     openings = pd.DataFrame(
-        {"need": range(len(unserved)), "taxis": unserved, "shift_id": unserved.cumsum() - unserved + 1},
-        dtype="Int64",
+        {"need": range(len(unserved)), "taxis": unserved, "shift_id": first_shift}, dtype="Int64"
     )
 
     runs = pd.concat([handovers, openings[unserved > 0]], ignore_index=True)
@@ -187,21 +187,7 @@ def _plan_day(day: pd.DataFrame, ids: np.ndarray, seconds: np.ndarray) -> pd.Dat
         pulocationid=ids[needed.zone[need]],
         due_slot=needed.slot[need],
         pickup_rank=runs.taxis.groupby(need).cumsum() - runs.taxis,
+        trips_before=(needed.taxis.cumsum() - needed.taxis)[need],
         fleet_size=unserved.sum(),
         is_minimum=slot_seconds == 1,
     )
-
-
-def _follow_chains(linked: DataFrame) -> DataFrame:
-    """Give each trip the ``shift_id`` of its chain's first trip, and its ``position`` in the chain.
-
-    Pointer jumping: every step doubles how far back a trip points, so n trips take log2(n) steps.
-    """
-    chains = linked.selectExpr("trip_id", "earlier_id", "shift_id", "1L AS position")
-    while not (pointing := chains.where("earlier_id IS NOT NULL")).isEmpty():
-        targets = chains.toDF("earlier_id", "next_target", "target_shift", "skipped")
-        advanced = pointing.join(targets, "earlier_id").selectExpr(
-            "trip_id", "next_target", "target_shift", "position + skipped"
-        )
-        chains = materialize(chains.where("earlier_id IS NULL").union(advanced), "chains")
-    return chains.drop("earlier_id")

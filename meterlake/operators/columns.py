@@ -104,9 +104,8 @@ def column_inventory(rows: DataFrame) -> DataFrame:
     columns = []
     for position, (name, kind) in enumerate(rows.dtypes, start=1):
         value = f"nullif({sql_name(name)}, '')" if kind == "string" else sql_name(name)
-        columns.append(
-            f"struct({sql_text(name.lower())}, {position}, {sql_text(kind)}, count(*), count({value}))"
-        )
+        described = f"{sql_text(name.lower())}, {position}, {sql_text(kind)}"
+        columns.append(f"struct({described}, count(*), count({value}))")
     return (
         rows.selectExpr(f"array({', '.join(columns)}) AS columns")
         .select(F.inline("columns"))

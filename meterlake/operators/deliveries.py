@@ -36,11 +36,10 @@ def landing_check(deliveries: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_deliveries(delivered: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Join the delivered rows to some of their uploads.
+def in_id_range(delivered: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The delivered rows from the lowest to the highest id of some uploads.
 
-    Ids roughly follow landing order, so limiting the scan to the chosen range of ids lets Parquet
-    skip most of what earlier runs have loaded.
+    Ids roughly follow landing order, so this lets Parquet skip most of what earlier runs loaded.
     """
     first, last = chosen.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    return delivered.where(F.col("delivery_id").between(first, last)).join(chosen, "delivery_id")
+    return delivered.where(F.col("delivery_id").between(first, last))

@@ -16,7 +16,7 @@ PERIOD_LABELS = ("Before congestion pricing (Jan 1-4)", "After congestion pricin
 
 
 def demand_by_hour(hourly: DataFrame, days: int = DEFAULT_MONTH.days) -> DataFrame:
-    """The staffing curve: trips and revenue by hour of day, averaged over ``days`` calendar days."""
+    """The staffing curve: trips and revenue by hour of day, and mean trips over ``days`` days."""
     return (
         hourly.groupBy("pickup_hour")
         .agg(

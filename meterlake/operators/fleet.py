@@ -175,6 +175,7 @@ def next_pickup_wait(silver: DataFrame) -> DataFrame:
     )
     from_now_on = Window.partitionBy("location_id", "block").orderBy(F.desc("moment"))
     followed = count_sum("IF(wait IS NULL, 0, dropoffs)")
+    waited = F.expr("sum(double(wait) * dropoffs)")
     return (
         instants.unionByName(upcoming)
         .withColumn("next_pickup", earliest_pickup.over(from_now_on))
@@ -185,7 +186,7 @@ def next_pickup_wait(silver: DataFrame) -> DataFrame:
             F.sum("dropoffs").alias("dropoffs"),
             followed.alias("followed"),
             count_sum("IF(wait <= 300, dropoffs, 0)").alias("within_5_minutes"),
-            F.try_divide(F.expr("sum(double(wait) * dropoffs)"), followed).alias("avg_wait_seconds"),
+            F.try_divide(waited, followed).alias("avg_wait_seconds"),
             F.max("wait").alias("max_wait_seconds"),
         )
     )

@@ -47,5 +47,6 @@ def number_within(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> Da
         before = F.sum("count").over(Window.partitionBy(*keys).orderBy("part")) - F.col("count")
         starts = dealt.groupBy(*keys, "part").count().select(*keys, "part", before.alias(name))
         in_part = F.row_number().over(Window.partitionBy(*keys, "part").orderBy(*rows.columns))
-        numbered = numbered.join(starts, [*keys, "part"]).withColumn(name, F.col(name) + in_part - 1)
+        number = F.col(name) + in_part - 1
+        numbered = numbered.join(starts, [*keys, "part"]).withColumn(name, number)
     return numbered.select(*rows.columns, *groupings)

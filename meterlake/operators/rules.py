@@ -74,7 +74,7 @@ class TripRules:
     extra: tuple[Rule, ...] = ()
 
     def on_values(self) -> list[Rule]:
-        """The rules that judge recorded values, as opposed to their mere presence."""
+        """The rules that test recorded values, as opposed to their mere presence."""
         return [
             Rule(
                 "invalid_time_order",

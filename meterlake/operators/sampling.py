@@ -9,47 +9,54 @@ from meterlake.sources.scratch import materialize
 
 _SAMPLED_COLUMNS = (PICKUP, DROPOFF, "dolocationid", "payment_type", "fare_amount", "total_amount")
 
-# Tickets are grouped into 2**14 lots by their leading bits.
-_LOT_SHIFT = 64 - 14
 
-
-def stratified_sample(silver: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    silver: DataFrame, one_in: int = 100, seed: int = 0, margin: float = 8
+) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of each zone's n trips, weighted to add up to n.
 
     Every trip, and every copy of a repeated one, gets a ticket hashed from its content and the
     seed, and a zone's lowest tickets win. So the same trips and seed give the same sample, however
-    they are stored. No zone is sorted: counting tickets by lot shows which lots win outright, and
-    only the one lot in which the quota runs out is put in order.
+    they are stored.
+
+    No zone is sorted (Meng, 2013). A ticket's value tells its place to within a few standard
+    deviations, so only tickets within ``margin`` of those around the quota are put in order. The
+    counts are checked, and if the margin was too narrow, the draw is repeated with a wider one.
     """
     identity = (*_SAMPLED_COLUMNS, "copy")
-    tickets = materialize(
+    quotas = materialize(
+        silver.groupBy("pulocationid")
+        .agg(F.count("*").alias("zone_trips"))
+        .withColumn("quota", F.expr(f"(zone_trips + {one_in - 1}) DIV {one_in}")),
+        "quotas",
+    )
+    beyond_quota = "((ticket / power(2, 64) + 0.5) * zone_trips - quota) / sqrt(quota + 1)"
+    entries = materialize(
         number_copies(silver.select("pulocationid", *_SAMPLED_COLUMNS))
         .withColumn("ticket", F.xxhash64(F.lit(seed), "pulocationid", *identity))
-        .withColumn("lot", F.shiftright("ticket", _LOT_SHIFT)),
-        "tickets",
+        .join(quotas, "pulocationid")
+        .where(f"{beyond_quota} <= {margin}")
+        .withColumn("sure", F.expr(f"{beyond_quota} < -{margin}")),
+        "entries",
     )
 
-    zone = Window.partitionBy("pulocationid")
-    last_lots = materialize(
-        tickets.groupBy("pulocationid", "lot")
-        .count()
-        .withColumn("zone_trips", F.sum("count").over(zone))
-        .withColumn("quota", F.expr(f"(zone_trips + {one_in - 1}) DIV {one_in}"))
-        .withColumn("taken", F.sum("count").over(zone.orderBy("lot")) - F.col("count"))
-        .where("quota - taken BETWEEN 1 AND count")
-        .selectExpr("pulocationid", "zone_trips", "quota", "taken", "lot AS last_lot"),
-        "last_lots",
+    tallies = entries.groupBy("pulocationid").agg(
+        F.expr("max(quota) - count_if(sure) AS places_left"),
+        F.expr("count_if(NOT sure) AS waiting"),
     )
-
-    entries = tickets.join(last_lots, "pulocationid")
-    last_winners = (
-        entries.where("lot = last_lot")
-        .withColumn("place", F.row_number().over(zone.orderBy("ticket", *identity)))
-        .where("taken + place <= quota")
-        .drop("place")
+    settled = tallies.where("places_left BETWEEN 0 AND waiting")
+    if not quotas.join(settled, "pulocationid", "anti").isEmpty():
+        return stratified_sample(silver, one_in, seed, 2 * margin + 1)
+
+    lowest_first = Window.partitionBy("pulocationid").orderBy("ticket", *identity)
+    admitted = (
+        entries.where("NOT sure")
+        .withColumn("place", F.row_number().over(lowest_first))
+        .join(tallies, "pulocationid")
+        .where("place <= places_left")
     )
     return (
-        entries.where("lot < last_lot")
-        .union(last_winners)
+        entries.where("sure")
+        .union(admitted.select(entries.columns))
         .selectExpr("pulocationid", "zone_trips", "zone_trips / quota AS weight", *_SAMPLED_COLUMNS)
     )

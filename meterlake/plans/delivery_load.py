@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.exact import count_sum, exact_sum, money_sum
-from meterlake.operators.deliveries import current_deliveries, rows_of_deliveries
+from meterlake.operators.deliveries import current_deliveries, in_id_range
 from meterlake.operators.rules import OWN_MONTH_RULES, TripRules
 from meterlake.operators.split import rejected_trips, silver_trips
 from meterlake.plans.refresh import require_reconciled
 from meterlake.session import side_by_side
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import temporary
 from meterlake.sources.tables import REJECTED, SILVER, Table
 from meterlake.sources.trips import with_file_month
 
@@ -53,14 +53,38 @@ def load_deliveries(
     loaded = ledger.where(F.col("load_id") < load_id)
 
     unseen = with_file_month(deliveries).join(loaded, "delivery_id", "anti")
-    arrivals = materialize(LEDGER.project(unseen.withColumn("load_id", F.lit(load_id))), "arrivals")
-    arrived = arrivals.count()
-    if not arrived:
-        return 0
-
-    standing = materialize(current_deliveries(loaded.union(arrivals)), "standing_deliveries")
-    replaced = current_deliveries(loaded).join(standing, "delivery_id", "anti")
-    outdated = [number for (number,) in replaced.select("load_id").distinct().collect()]
+    arrivals = LEDGER.project(unseen.withColumn("load_id", F.lit(load_id)))
+    with temporary(_changes(loaded, arrivals), "delivery_changes") as changes:
+        by_load = dict(changes.groupBy("load_id").count().collect())
+        arrived = by_load.pop(load_id, 0)
+        if arrived:
+            _apply(lake, changes, delivered, rules, load_id, outdated=sorted(by_load))
+            lake.replace_partitions(LEDGER, changes.where(F.col("load_id") == load_id))
+            lake.write_note(_note(load_id), {"deliveries": arrived})
+    return arrived
+
+
+def _changes(loaded: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals and the stored uploads that they replace, each with whether it ``stands``."""
+    stored = current_deliveries(loaded).withColumn("arrived", F.lit(False))
+    contenders = stored.union(arrivals.withColumn("arrived", F.lit(True)))
+    winners = current_deliveries(contenders).selectExpr("delivery_id", "TRUE AS stands")
+    return (
+        contenders.join(winners, "delivery_id", "left")
+        .fillna(False)
+        .where("arrived OR NOT stands")
+    )
+
+
+def _apply(
+    lake: Lake,
+    changes: DataFrame,
+    delivered: DataFrame,
+    rules: TripRules,
+    load_id: int,
+    outdated: list[int],
+) -> None:
+    """Add the rows of the uploads that stand, and take replaced ones out of the outdated loads."""
     partitions = [{"load_id": number} for number in (*outdated, load_id)]
 
     def update(table: Table, added: DataFrame) -> DataFrame:
@@ -70,24 +94,18 @@ def load_deliveries(
         kept = (
             lake.read_for_update(table)
             .where(F.col("load_id").isin(outdated))
-            .join(standing, "delivery_id", "semi")
+            .join(changes, "delivery_id", "anti")
         )
         return lake.rewrite(table, added.unionByName(kept), partitions)
 
-    this_load = F.col("load_id") == load_id
-    bronze = rows_of_deliveries(
-        delivered, standing.where(this_load).select("delivery_id", "file_month")
-    )
-    silver, rejected = side_by_side(
+    standing = changes.where("stands").select("delivery_id", "file_month")
+    bronze = in_id_range(delivered, standing).join(standing, "delivery_id")
+    stored = side_by_side(
         lake.spark,
         partial(update, DELIVERED_SILVER, silver_trips(bronze, rules, keep=["delivery_id"])),
         partial(update, DELIVERED_REJECTED, rejected_trips(bronze, rules, keep=["delivery_id"])),
     )
-    require_reconciled(bronze, silver.where(this_load), rejected.where(this_load))
-
-    lake.replace_partitions(LEDGER, arrivals)
-    lake.write_note(_note(load_id), {"deliveries": arrived})
-    return arrived
+    require_reconciled(bronze, *(rows.where(F.col("load_id") == load_id) for rows in stored))
 
 
 def _note(load_id: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.exact import count_sum, exact_sum
-from meterlake.operators.deliveries import current_deliveries, rows_of_deliveries
+from meterlake.operators.deliveries import current_deliveries, in_id_range
 from meterlake.operators.gold import HOUR, hourly_measures, trip_totals
 from meterlake.operators.rules import DEFAULT_RULES, TripRules
 from meterlake.operators.split import silver_trips
@@ -49,8 +49,8 @@ def merge_late_trips(
     if arrivals.isEmpty():
         return hourly
 
-    trips = rows_of_deliveries(delivered, arrivals.select("delivery_id"))
-    totals = trip_totals(silver_trips(trips, rules, keep=["delivery_id"]), "delivery_id", *HOUR)
+    trips = silver_trips(in_id_range(delivered, arrivals), rules, keep=["delivery_id"])
+    totals = trip_totals(trips, "delivery_id", *HOUR)
     # An upload without valid trips keeps one row without an hour, which marks it as merged.
     added = materialize(HOURLY_SUMS.project(arrivals.join(totals, "delivery_id", "left")), "sums")
     updated = sums.join(arrivals, "file_name", "anti").unionByName(added)

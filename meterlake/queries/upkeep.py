@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import deliveries, zone_history
 from meterlake.operators.rules import DEFAULT_MONTH, DEFAULT_RULES
-from meterlake.plans import backfill, delivery_load, landing, late_merge, refresh, replay, zone_merge
+from meterlake.plans import (
+    backfill,
+    delivery_load,
+    landing,
+    late_merge,
+    refresh,
+    replay,
+    zone_merge,
+)
 from meterlake.queries.inputs import silver
 from meterlake.queries.shared_sql import (
     ALL_MONTHS,

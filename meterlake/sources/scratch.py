@@ -53,6 +53,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return scratch_folder(rows.sparkSession, label).store(rows)
 
 
+@contextmanager
+def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for rows that are needed only for the duration of a block."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield folder.store(rows)
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in executor memory for the duration of a block."""

@@ -13,17 +13,15 @@ from meterlake.streaming.feed import start_job
 
 # A resend may correct the passengers, tip and total. A reversal differs in its fare.
 TRIP_IDENTITY = (*RIDE, "fare_amount")
+_DETAILS = {
+    "delivery_id": "bigint",
+    **trip_columns("passenger_count", "tip_amount", "total_amount"),
+}
 
 UNIQUE_TRIPS = Table(
     "unique_trips",
     "bronze/unique_trips",
-    {
-        **trip_columns(*TRIP_IDENTITY),
-        "delivery_id": "bigint",
-        **trip_columns("passenger_count", "tip_amount", "total_amount"),
-        "pickup_week": "bigint",
-        "batch_id": "bigint",
-    },
+    {**trip_columns(*TRIP_IDENTITY), **_DETAILS, "pickup_week": "bigint", "batch_id": "bigint"},
     partition_by=("pickup_week", "batch_id"),
 )
 
@@ -34,23 +32,27 @@ def start_deduplication(
     """Append the first copy of every trip to ``UNIQUE_TRIPS``.
 
     A repeat may come any time later, so no watermark could ever clear streaming state. The table
-    itself is the memory instead: a batch is checked against the stored weeks that it has pickups in.
+    itself is the memory instead: a batch is checked against the stored weeks of its pickups.
     """
     week = F.expr(f"coalesce(unix_date(CAST({PICKUP} AS DATE)) DIV 7, 0)")
-    same_trip = F.expr(" AND ".join(f"{name} <=> seen_{name}" for name in TRIP_IDENTITY))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         weeks = [number for (number,) in batch.select(week).distinct().collect()]
         seen = (
             lake.read_or_empty(UNIQUE_TRIPS)
             .where(F.col("pickup_week").isin(weeks) & (F.col("batch_id") < batch_id))
-            .selectExpr(*(f"{name} AS seen_{name}" for name in TRIP_IDENTITY))
+            .select(*TRIP_IDENTITY, "batch_id")
+        )
+        # One grouping does both checks, and collapses a much repeated trip inside each task.
+        unseen = (
+            batch.unionByName(seen, allowMissingColumns=True)
+            .groupBy(*TRIP_IDENTITY)
+            .agg(F.count("batch_id").alias("stored"), *(F.first(n).alias(n) for n in _DETAILS))
+            .where("stored = 0")
         )
-        unseen = batch.dropDuplicates(list(TRIP_IDENTITY)).join(seen, same_trip, "anti")
         lake.replace_partitions(
             UNIQUE_TRIPS, unseen.withColumns({"pickup_week": week, "batch_id": F.lit(batch_id)})
         )
 
-    stored_columns = [name for name in UNIQUE_TRIPS.columns if name in delivered.columns]
-    trips = delivered.withColumn("fare_amount", finite("fare_amount")).select(stored_columns)
-    return start_job(trips, store, lake, "deduplication", every)
+    trips = delivered.withColumn("fare_amount", finite("fare_amount"))
+    return start_job(trips.select(*TRIP_IDENTITY, *_DETAILS), store, lake, "deduplication", every)

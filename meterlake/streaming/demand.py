@@ -1,9 +1,12 @@
 """Streaming aggregates of valid trips.
 
 None has a watermark, so no trip is ever too late. State stays bounded all the same, because
-validation admits a single month and a fixed range of zones: run one job per month.
+validation admits a single month and a fixed range of zones: give each month a lake of its own.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,7 @@ from meterlake.operators.positioning import top_earning_zones
 from meterlake.operators.rules import DEFAULT_RULES, TripRules
 from meterlake.operators.split import silver_trips
 from meterlake.schemas import PICKUP
+from meterlake.session import overridden
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached
 from meterlake.sources.tables import GOLD_HOURLY, Table
@@ -58,16 +62,33 @@ BUSY_SPELLS = Table(
 )
 
 
+def _start_aggregate(
+    totals: DataFrame,
+    store: Callable[[DataFrame], object],
+    lake: Lake,
+    name: str,
+    every: str | None,
+    output_mode: str = "complete",
+) -> StreamingQuery:
+    spark = totals.sparkSession
+    settings = {
+        # Every state store commits a file per batch, so bounded state should not get thousands.
+        "spark.sql.shuffle.partitions": str(min(spark.sparkContext.defaultParallelism, 64)),
+        # Merging sessions within each input task sends a hot zone through the shuffle as a few.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    # A streaming query keeps the settings that it was started with.
+    with overridden(spark, settings):
+        return start_job(totals, lambda batch, _: store(batch), lake, name, every, output_mode)
+
+
 def start_hourly_demand(
     trips: DataFrame, lake: Lake, rules: TripRules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``LIVE_HOURLY`` equal to the hourly Gold table of all trips so far."""
-
-    def store(hourly: DataFrame, _batch_id: int) -> None:
-        lake.replace(LIVE_HOURLY, hourly.repartition(1))
-
+    store = partial(lake.replace, LIVE_HOURLY)
     hourly = gold_hourly_demand(silver_trips(trips, rules))
-    return start_job(hourly, store, lake, "hourly_demand", every, "complete")
+    return _start_aggregate(hourly, store, lake, "hourly_demand", every)
 
 
 def start_zone_leaderboard(
@@ -83,7 +104,7 @@ def start_zone_leaderboard(
     The state holds every zone, so one that drops off the board returns with its full totals.
     """
 
-    def store(totals: DataFrame, _batch_id: int) -> None:
+    def store(totals: DataFrame) -> None:
         with cached(totals):
             # State is committed as it is read, which a join to an empty lookup could skip.
             totals.count()
@@ -93,7 +114,7 @@ def start_zone_leaderboard(
     totals = trip_totals(silver_trips(trips, rules), "pickup_date", "pulocationid").select(
         "pickup_date", "pulocationid", "trip_count", "revenue_sum"
     )
-    return start_job(totals, store, lake, "zone_leaderboard", every, "complete")
+    return _start_aggregate(totals, store, lake, "zone_leaderboard", every)
 
 
 def start_sliding_demand(
@@ -109,7 +130,7 @@ def start_sliding_demand(
     A batch brings the new totals of the windows it changed, and only their weeks are rewritten.
     """
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
+    def store(changed: DataFrame) -> None:
         with cached(changed):
             weeks = [day for (day,) in changed.select("week_start").distinct().collect()]
             unchanged = (
@@ -130,7 +151,7 @@ def start_sliding_demand(
         "revenue_sum AS revenue",
         "trunc(CAST(window.start AS DATE), 'week') AS week_start",
     )
-    return start_job(windows, store, lake, "sliding_demand", every, "update")
+    return _start_aggregate(windows, store, lake, "sliding_demand", every, "update")
 
 
 def start_busy_spells(
@@ -144,10 +165,6 @@ def start_busy_spells(
 
     Spells are session windows, so a late trip that bridges two of them merges them.
     """
-
-    def store(spells: DataFrame, _batch_id: int) -> None:
-        lake.replace(BUSY_SPELLS, spells)
-
     spell = F.session_window(PICKUP, f"{gap_minutes} minutes")
     spells = trip_totals(silver_trips(trips, rules), "pulocationid", spell).selectExpr(
         "pulocationid AS location_id",
@@ -156,6 +173,4 @@ def start_busy_spells(
         "trip_count",
         "revenue_sum AS revenue",
     )
-    # Merging within each input task first sends a hot zone through the shuffle as a few spells.
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return start_job(spells, store, lake, "busy_spells", every, "complete", merge_early)
+    return _start_aggregate(spells, partial(lake.replace, BUSY_SPELLS), lake, "busy_spells", every)

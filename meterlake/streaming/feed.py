@@ -1,7 +1,7 @@
 """Trip files as a stream, and the running of streaming jobs."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.literals import sql_schema
 from meterlake.schemas import TRIP_COLUMNS
-from meterlake.session import overridden
 from meterlake.sources.files import Location
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import scratch_folder
@@ -37,7 +36,6 @@ def start_job(
     name: str,
     every: str | None,
     output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch of a stream, with its number, to ``store``.
 
@@ -46,14 +44,13 @@ def start_job(
     again with the same number and rows, so ``store`` must give the same tables when repeated.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with overridden(rows.sparkSession, settings or {}):
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .foreachBatch(store)
-            .option("checkpointLocation", f"{lake.root.path}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        rows.writeStream.outputMode(output_mode)
+        .foreachBatch(store)
+        .option("checkpointLocation", f"{lake.root.path}/checkpoints/{name}")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def replay(

@@ -17,6 +17,7 @@ from meterlake.plans.refresh import Outputs, require_reconciled
 from meterlake.schemas import DROPOFF, TRIP_COLUMNS
 from meterlake.session import side_by_side
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import temporary
 from meterlake.sources.tables import REJECTED, SILVER, Table
 from meterlake.streaming.feed import start_job
 
@@ -48,7 +49,7 @@ def _store_batch(lake: Lake, batch_id: int, outputs: Outputs) -> list[DataFrame]
 def start_validation(
     trips: DataFrame, lake: Lake, rules: TripRules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Split arriving trips into Silver and Rejected. A batch that doesn't reconcile stops the job."""
+    """Split arriving trips into Silver and Rejected, and stop at a batch that doesn't reconcile."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         outputs = [
@@ -90,12 +91,15 @@ def start_lateness_routing(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        routed = batch.join(landings, "delivery_id", "left").withColumn("lane", lane)
-        outputs = [
-            (ON_TIME_TRIPS, routed.where("lane = 'on_time'")),
-            (LATE_TRIPS, routed.where("lane <> 'on_time'")),
-        ]
-        _store_batch(lake, batch_id, outputs)
+        # The log grows without end. The part that one batch needs is usually fit to broadcast.
+        needed = landings.join(batch.select("delivery_id").distinct(), "delivery_id")
+        with temporary(needed, "landings") as landed:
+            routed = batch.join(landed, "delivery_id", "left").withColumn("lane", lane)
+            outputs = [
+                (ON_TIME_TRIPS, routed.where("lane = 'on_time'")),
+                (LATE_TRIPS, routed.where("lane <> 'on_time'")),
+            ]
+            _store_batch(lake, batch_id, outputs)
 
     return start_job(delivered, store, lake, "lateness_routing", every)
 

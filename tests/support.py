@@ -30,7 +30,8 @@ def _alike(left, right) -> bool:
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """Compare DataFrames or lists of tuples as multisets, allowing for noise in the last bits."""
-    actual, expected = (side if isinstance(side, list) else rows(side) for side in (actual, expected))
+    sides = (actual, expected)
+    actual, expected = (side if isinstance(side, list) else rows(side) for side in sides)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not ordered:
         actual, expected = sorted(actual, key=comparable), sorted(expected, key=comparable)
@@ -52,7 +53,8 @@ def valid_trips(data_dir: str) -> pd.DataFrame:
         data_dir,
         f"""WITH {TRIPS}
         SELECT origin, destination, pickup, dropoff, pickup_date, pickup_hour, pickup_dow, duration,
-            exact_duration, trip_distance, payment_type, fare_amount, total_amount, tip::DOUBLE AS tip
+            exact_duration, trip_distance, payment_type, fare_amount, total_amount,
+            tip::DOUBLE AS tip
         FROM valid""",
     )
     return pd.DataFrame(cursor.fetchall(), columns=[name for name, *_ in cursor.description])

@@ -35,7 +35,8 @@ def test_sums_and_means_of_thousandths_are_exact(spark, groups):
         key=[key for key, group in enumerate(groups) for _ in group],
         amount=[mills / 1000 for group in groups for mills in group],
     )
-    actual = amounts.groupBy("key").agg(money_sum("amount"), ratio(exact_sum("amount"), F.count("*")))
+    mean = ratio(exact_sum("amount"), F.count("*"))
+    actual = amounts.groupBy("key").agg(money_sum("amount"), mean)
     totals = [Fraction(sum(group), 1000) for group in groups]
     assert sorted(rows(actual)) == [
         (key, half_away(total, 2), half_away(total / len(groups[key]), 2))

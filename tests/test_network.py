@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterlake.network import travel_matrix
+from meterlake.network.chains import follow_chains
+from meterlake.network.daily import MOST_ZONES, broadcast_travel_matrix
 from meterlake.network.districts import dispatch_districts
 from meterlake.network.flows import zone_positioning_value
 from meterlake.network.handovers import Cells, match_taxis
@@ -153,9 +154,9 @@ def test_rebalancing_clears_every_surplus_and_no_cycle_would_make_it_cheaper(spa
 
 
 def test_too_many_zones_are_refused_before_any_broadcast(spark):
-    zones = spark.range(travel_matrix.MOST_ZONES + 1).toDF("location_id")
+    zones = spark.range(MOST_ZONES + 1).toDF("location_id")
     with pytest.raises(ValueError, match="zones"):
-        travel_matrix.broadcast_travel_matrix(link_frame(spark, [(1, 2, 60)]), zones)
+        broadcast_travel_matrix(link_frame(spark, [(1, 2, 60)]), zones)
 
 
 def largest_matching(options: list[list[int]]) -> int:
@@ -193,6 +194,18 @@ def test_handovers_on_counts_are_as_many_as_between_single_taxis(seed):
     assert handed.sum() == largest_matching([np.flatnonzero(row).tolist() for row in singles])
 
 
+@pytest.mark.parametrize("block_size", [1, 25, 1000])
+def test_chains_are_followed_within_and_across_blocks(spark, block_size):
+    large = 2**60
+    trips = spark.range(100).selectExpr(
+        f"{large} + id AS trip_id",
+        f"IF(id < 3, NULL, {large} + id - 3) AS earlier_id",
+        "IF(id < 3, id + 1, NULL) AS shift_id",
+        f"id DIV {block_size} AS block",
+    )
+    assert_same_rows(follow_chains(trips), [(large + n, n % 3 + 1, n // 3 + 1) for n in range(100)])
+
+
 def fleet_of_feasible_schedule(schedule, trips: list[tuple], drives: dict) -> dict:
     """Check that every trip is in one shift and every shift can be driven; count shifts by date."""
     placed = sorted(rows(schedule))
@@ -207,7 +220,8 @@ def fleet_of_feasible_schedule(schedule, trips: list[tuple], drives: dict) -> di
         assert chain[0][5:7] == [None, None]
         for (_, _, free_at, _, at, *_), (_, pickup, _, to, _, drive, idle, _) in pairwise(chain):
             assert drive == (0 if at == to else drives[at, to]) and idle >= 0
-            assert pickup.date() == day and (pickup - free_at) // timedelta(seconds=1) == drive + idle
+            assert pickup.date() == day
+            assert (pickup - free_at) // timedelta(seconds=1) == drive + idle
     return dict(fleet)
 
 
@@ -218,8 +232,10 @@ def test_the_schedule_places_every_trip_in_a_feasible_shift(spark, any_data):
         list(zip(trips.pickup, trips.dropoff, trips.origin, trips.destination)),
         {row[:2]: row[2] for row in rows(network.zone_shortest_travel_times(spark, any_data))},
     )
-    sizes = network.daily_fleet_size(spark, any_data).select("pickup_date", "fleet_size", "trip_count")
-    assert_same_rows(sizes, [(day, fleet[day], n) for day, n in Counter(trips.pickup_date).items()])
+    assert_same_rows(
+        network.daily_fleet_size(spark, any_data).select("pickup_date", "fleet_size", "trip_count"),
+        [(day, fleet[day], count) for day, count in Counter(trips.pickup_date).items()],
+    )
 
 
 def test_the_fleet_is_the_smallest_and_planning_by_the_minute_stays_feasible(spark):

@@ -21,7 +21,10 @@ REPORTS = [
 
 def executed(frame) -> str:
     """The plan as it finally ran, with nothing abbreviated."""
-    unabridged = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}
+    unabridged = {
+        "spark.sql.maxMetadataStringLength": "9999",
+        "spark.sql.debug.maxToStringFields": "99",
+    }
     with overridden(frame.sparkSession, unabridged):
         frame.toArrow()
         return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -42,7 +45,8 @@ def test_the_rules_reach_the_scan_and_unused_columns_stay_unread(spark, small_da
     [scan] = trip_scans(executed(demand.demand_by_hour(spark, small_data)))
     pushed, read = re.search(r"PushedFilters: \[(.*)\], ReadSchema: (.*)", scan).groups()
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2025-01-01" in pushed
-    assert "GreaterThan(fare_amount,0.0)" in pushed and "LessThanOrEqual(pulocationid,263)" in pushed
+    assert "GreaterThan(fare_amount,0.0)" in pushed
+    assert "LessThanOrEqual(pulocationid,263)" in pushed
     assert read.count(":") == 8
 
 
@@ -53,7 +57,8 @@ def test_the_split_needs_no_shuffle(spark, small_data):
 
 def test_a_month_of_silver_is_read_by_partition(spark, lake, small_data):
     stored = lake.replace(SILVER, inputs.silver(spark, small_data))
-    assert re.search(r"PartitionFilters: \[.*pickup_month", executed(stored.where("pickup_month = 2")))
+    plan = executed(stored.where("pickup_month = 2"))
+    assert re.search(r"PartitionFilters: \[[^]]*pickup_month", plan)
 
 
 def test_trips_are_aggregated_before_zone_names_are_joined(spark, small_data):

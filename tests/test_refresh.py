@@ -46,7 +46,8 @@ def refreshed(spark, inputs):
 def test_every_layer_is_queryable_by_name(spark, refreshed):
     expected = {"bronze_trips": 5, "bronze_lookup": 2, "quality_profile": 1, "silver_trips": 3}
     expected |= {"rejected_trips": 2, "gold_zone_performance": 2}
-    assert {name: spark.table(f"{refreshed.database}.{name}").count() for name in expected} == expected
+    for name, count in expected.items():
+        assert spark.table(f"{refreshed.database}.{name}").count() == count
     folders = {file.parts[-3:-1] for file in data_files(refreshed, SILVER)}
     assert folders == {("pickup_year=2025", "pickup_month=1")}
 
@@ -64,7 +65,8 @@ def test_exports_hold_the_reports_in_order(refreshed, tmp_path):
     assert {row[2:] for row in rows(totals)} == {(3, 40.5)}
     [file] = (tmp_path / "top_zones_by_volume").glob("*.csv")
     exported = csv.DictReader(file.read_text().splitlines())
-    assert [(row["zone"], row["trip_count"]) for row in exported] == [("Sq, Upper", "2"), ("B", "1")]
+    listed = [(row["zone"], row["trip_count"]) for row in exported]
+    assert listed == [("Sq, Upper", "2"), ("B", "1")]
 
 
 @pytest.mark.parametrize("table", [SILVER, REJECTED, GOLD_ZONES], ids=lambda table: table.name)

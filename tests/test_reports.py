@@ -124,7 +124,7 @@ def test_a_trip_ending_as_another_starts_does_not_overlap_it(spark):
 
 def test_a_dropoff_covers_a_pickup_at_the_same_instant(spark):
     trips = silver(spark, [trip(later(0), 10, (1, 2)), trip(later(10), 10, (2, 1))])
-    needed = fleet.zone_fleet_requirement(trips).select("location_id", "taxis_needed", "tightest_at")
+    needed = fleet.zone_fleet_requirement(trips).drop("service_date", "pickups", "dropoffs")
     assert_same_rows(needed, [(1, 1, later(0)), (2, 0, None)])
 
 
@@ -147,4 +147,6 @@ def test_a_revision_applies_from_its_very_instant(spark):
         frame(spark, [zone(10, "Old")], "bronze_lookup"),
         frame(spark, revisions, "zone_revisions"),
     )
-    assert_same_rows(report, [(10, None, "North", "Old", 1, 13.5), (10, 12, "North", "New", 2, 27.0)])
+    assert_same_rows(
+        report, [(10, None, "North", "Old", 1, 13.5), (10, 12, "North", "New", 2, 27.0)]
+    )

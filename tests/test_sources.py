@@ -27,8 +27,9 @@ from tests.support import assert_same_rows, data_files, duck, rows
 
 
 def test_files_of_different_layouts_are_read_as_one(spark, tmp_path):
+    counts = (2.0, 1.5, math.nan, 2.0**63)
     old = (
-        frame(spark, [trip(passenger_count=n) for n in (2.0, 1.5, math.nan, 2.0**63)], "archive_trips")
+        frame(spark, [trip(passenger_count=count) for count in counts], "archive_trips")
         .withColumn("pulocationid", F.col("pulocationid").cast("int"))
         .withColumnsRenamed({"pulocationid": "PULocationID", "file_month": "odd.name"})
     )
@@ -73,7 +74,8 @@ def test_odd_names_survive_landing_as_csv_and_landing_again_replaces(spark, lake
 def test_a_published_zone_file_is_read_whatever_its_header_and_line_ends(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_bytes(b'"LocationID","Borough","zone_name"\r\n1,"N/A","A ""B"", C"\r\n2,,x\r\n')
-    assert rows(scan_lookup(spark, str(path))) == [(1, "N/A", 'A "B", C', None), (2, None, "x", None)]
+    zones = scan_lookup(spark, str(path))
+    assert rows(zones) == [(1, "N/A", 'A "B", C', None), (2, None, "x", None)]
 
 
 def test_an_export_is_one_fully_quoted_file_in_report_order(spark, tmp_path):
@@ -121,7 +123,7 @@ def test_drift_ignores_case_and_does_not_take_nan_for_null(spark):
 
 
 def parsed_by_hand(line: str) -> tuple:
-    """Split at the commas outside quotes, then judge each field on its own."""
+    """Split at the commas outside quotes, then check each field on its own."""
     fields, quoted = [[]], False
     for character in line:
         quoted ^= character == '"'

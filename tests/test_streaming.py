@@ -80,9 +80,8 @@ def test_a_zone_returns_to_the_leaderboard_with_its_full_totals(spark, play):
 def test_sliding_windows_are_updated_in_place(play):
     new_year = datetime(2025, 1, 1)
     first = [trip(new_year), trip(later(60)), trip(later(600))]
-    *_, windows = play(
-        demand.start_sliding_demand, demand.SLIDING_DEMAND, first, [trip(minutes=0)], [trip(later(75))]
-    )
+    files = (first, [trip(minutes=0)], [trip(later(75))])
+    *_, windows = play(demand.start_sliding_demand, demand.SLIDING_DEMAND, *files)
     counts = {start: trips for _, start, _, trips, *_ in windows}
     assert len(windows) == 13 and sum(counts.values()) == 16
     assert [counts[later(minutes)] for minutes in (15, 30, 45, 60, 75)] == [1, 2, 2, 2, 1]
@@ -90,12 +89,11 @@ def test_sliding_windows_are_updated_in_place(play):
 
 
 def test_a_late_trip_joins_two_spells(play):
-    apart = [trip(later(0)), trip(later(20)), trip(later(30) + timedelta(microseconds=1))]
+    too_late = later(30) + timedelta(microseconds=1)
+    apart = [trip(later(0)), trip(later(20)), trip(too_late)]
     before, after = play(demand.start_busy_spells, demand.BUSY_SPELLS, apart, [trip(later(10))])
     assert len(before) == 3
-    assert_same_rows(
-        after, [(10, later(0), later(20), 3, 40.5), (10, apart[2][PICKUP], apart[2][PICKUP], 1, 13.5)]
-    )
+    assert_same_rows(after, [(10, later(0), later(20), 3, 40.5), (10, too_late, too_late, 1, 13.5)])
 
 
 def test_a_resend_is_a_repeat_and_a_reversal_is_not(play, lake):

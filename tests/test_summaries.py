@@ -70,6 +70,11 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_partitioning(spark, small
     assert set(rows(stratified_sample(trips, seed=1))) != set(sample)
 
 
+def test_too_narrow_a_margin_still_gives_the_lowest_tickets(spark, small_data):
+    trips = inputs.silver(spark, small_data)
+    assert_same_rows(stratified_sample(trips, 3, margin=0), stratified_sample(trips, 3, margin=999))
+
+
 def test_copies_of_a_trip_are_drawn_independently(spark):
     trips = [trip()] * 2000 + [trip(fare_amount=11 + n / 100) for n in range(2000)]
     drawn = stratified_sample(silver(spark, trips), one_in=10)

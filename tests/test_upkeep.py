@@ -132,7 +132,9 @@ def test_zone_revisions_give_the_same_table_in_any_order(spark, lake):
         zone_merge.start_zone_table(lake, frame(spark, [zone(1), zone(2)], "bronze_lookup"))
         for group in groups:
             merged = zone_merge.merge_zone_revisions(lake, frame(spark, group, "zone_revisions"))
-        assert_same_rows(merged, [(2, "North", "Plain", "Core", None), (3, "North", None, "Core", 1)])
+        assert_same_rows(
+            merged, [(2, "North", "Plain", "Core", None), (3, "North", None, "Core", 1)]
+        )
 
 
 @pytest.mark.parametrize("stop", ["none", "while appending", "while rewriting"])

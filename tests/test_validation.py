@@ -101,10 +101,8 @@ def test_rules_can_be_moved_and_extended(spark):
         extra=(Rule.requiring("extreme_fare", "fare_amount <= 1000"),),
     )
     leap_day = datetime(2024, 2, 29)
-    bronze = numbered(
-        spark,
-        [trip(leap_day, passenger_count=8, route=(500, 1)), trip(leap_day, fare_amount=1e4), trip()],
-    )
+    crowded = trip(leap_day, passenger_count=8, route=(500, 1))
+    bronze = numbered(spark, [crowded, trip(leap_day, fare_amount=1e4), trip()])
     assert outcomes(bronze, rules) == ["valid", "extreme_fare", "outside_february_2024"]
     profile = quality_profile(bronze, rules).first()
     assert (profile.extreme_fare, profile.outside_february_2024) == (1, 1)
