@@ -74,29 +74,7 @@ def shift_schedule(
         ).withColumn("trip_id", F.monotonically_increasing_id()),
         "ranked_trips",
     )
-
-    handovers = repeat_rows(runs, "taxis").withColumns(
-        {name: F.expr(f"{name} + copy") for name in ("pickup_rank", "dropoff_rank", "shift_id")}
-    )
-    previous = trips.selectExpr(
-        *_DROPOFF_CELL, "dropoff_rank", "trip_id AS earlier_id", f"{DROPOFF} AS free_at"
-    )
-    linked = materialize(
-        handovers.join(previous, [*_DROPOFF_CELL, "dropoff_rank"], "left")
-        .drop("dolocationid", "free_slot", "dropoff_rank")
-        .join(trips, [*_PICKUP_CELL, "pickup_rank"])
-        .select(
-            *_TRIP,
-            "trip_id",
-            "earlier_id",
-            "shift_id",
-            F.expr(f"xxhash64(pickup_date, (trips_before + pickup_rank) DIV {_BLOCK}) AS block"),
-            "fleet_size",
-            "empty_drive_seconds",
-            (whole_seconds("free_at", PICKUP) - F.col("empty_drive_seconds")).alias("idle_seconds"),
-        ),
-        "linked_trips",
-    )
+    linked = materialize(_link_trips(trips, runs), "linked_trips")
     chains = follow_chains(linked.select("trip_id", "earlier_id", "shift_id", "block"))
     return (
         linked.drop("shift_id")
@@ -191,3 +169,29 @@ def _plan_day(day: pd.DataFrame, ids: np.ndarray, seconds: np.ndarray) -> pd.Dat
         fleet_size=unserved.sum(),
         is_minimum=slot_seconds == 1,
     )
+
+
+def _link_trips(trips: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each ranked trip either the trip that its taxi served before, or a new shift."""
+    ranks = ("pickup_rank", "dropoff_rank", "shift_id")
+    singles = repeat_rows(runs, "taxis").withColumns({r: F.expr(f"{r} + copy") for r in ranks})
+    dropoff = [*_DROPOFF_CELL, "dropoff_rank"]
+    earlier = trips.selectExpr(*dropoff, "trip_id AS earlier_id", f"{DROPOFF} AS free_at")
+    # An outer join would send all of a date's openings, whose keys are null, to one task.
+    # The merge hints stop a broadcast of the runs, whose stored size hides how they multiply.
+    handovers = singles.where("shift_id IS NULL").join(earlier.hint("merge"), dropoff)
+    return (
+        handovers.unionByName(singles.where("shift_id IS NOT NULL"), allowMissingColumns=True)
+        .drop("dolocationid", "free_slot", "dropoff_rank")
+        .join(trips.hint("merge"), [*_PICKUP_CELL, "pickup_rank"])
+        .select(
+            *_TRIP,
+            "trip_id",
+            "earlier_id",
+            "shift_id",
+            F.expr(f"xxhash64(pickup_date, (trips_before + pickup_rank) DIV {_BLOCK}) AS block"),
+            "fleet_size",
+            "empty_drive_seconds",
+            (whole_seconds("free_at", PICKUP) - F.col("empty_drive_seconds")).alias("idle_seconds"),
+        )
+    )

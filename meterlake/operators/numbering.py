@@ -32,7 +32,8 @@ def repeat_rows(rows: DataFrame, times: str, run_length: int = _RUN_LENGTH) -> D
 
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy``, which counts equal rows from 0 and so makes every row distinct."""
-    return repeat_rows(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "copies")
+    # Renaming above the aggregate keeps it equal in both branches, which then share its shuffle.
+    return repeat_rows(rows.groupBy(*rows.columns).count().toDF(*rows.columns, "copies"), "copies")
 
 
 def number_within(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:

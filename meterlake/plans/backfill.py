@@ -60,32 +60,27 @@ def _note(month: Month) -> str:
     return f"backfill.{month.start}"
 
 
-def _stored_silver(lake: Lake) -> DataFrame:
-    return lake.read_or_empty(SILVER_HISTORY).withColumn(
-        "file_month", F.expr("make_date(pickup_year, pickup_month, 1)")
-    )
+def _by_month(silver: DataFrame) -> DataFrame:
+    return silver.withColumn("file_month", F.expr("make_date(pickup_year, pickup_month, 1)"))
 
 
 def _load_months(lake: Lake, trips: DataFrame, months: Sequence[Month], rules: TripRules) -> None:
     for month in months:
         lake.write_note(_note(month), {})
-    chosen = F.col("file_month").isin([month.start for month in months])
     by_file = [{"file_month": month.start} for month in months]
     by_pickup = [{"pickup_year": month.year, "pickup_month": month.number} for month in months]
 
-    bronze = trips.where(chosen)
+    bronze = trips.where(F.col("file_month").isin([month.start for month in months]))
     invalid = rejected_trips(bronze, rules, keep=_BY_FILE_MONTH)
-    side_by_side(
+    silver, rejected = side_by_side(
         lake.spark,
         lambda: lake.replace_partitions(SILVER_HISTORY, silver_trips(bronze, rules), by_pickup),
         lambda: lake.replace_partitions(REJECTED_HISTORY, invalid, by_file),
     )
 
-    silver, rejected = _stored_silver(lake).where(chosen), lake.read(REJECTED_HISTORY).where(chosen)
-    checks = lake.replace_partitions(
-        MONTHLY_RECONCILIATION, reconciliation(bronze, silver, rejected, _BY_FILE_MONTH), by_file
-    )
-    if failed := checks.where(chosen).where("reconciliation_status <> 'PASS'").first():
+    counts = reconciliation(bronze, _by_month(silver), rejected, _BY_FILE_MONTH)
+    checks = lake.replace_partitions(MONTHLY_RECONCILIATION, counts, by_file)
+    if failed := checks.where("reconciliation_status <> 'PASS'").first():
         raise RowCountError(f"Silver plus Rejected differs from Bronze: {failed.asDict()}")
 
     hourly = gold_hourly_demand(silver).withColumn("file_month", F.trunc("pickup_date", "month"))
@@ -97,7 +92,7 @@ def _load_months(lake: Lake, trips: DataFrame, months: Sequence[Month], rules: T
 def backfill_status(lake: Lake) -> DataFrame:
     """Per loaded month: its rows in each layer, its revenue and its trips per calendar day."""
     revenue = (
-        _stored_silver(lake)
+        _by_month(lake.read_or_empty(SILVER_HISTORY))
         .groupBy("file_month")
         .agg(money_sum("total_amount").alias("total_revenue"))
     )

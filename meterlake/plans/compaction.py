@@ -38,9 +38,7 @@ def compact(lake: Lake, table: Table = SILVER, file_bytes: int = TARGET_FILE_BYT
     )
     for found in before.where("small_files > 1").collect():
         partition = {key: found[key] for key in table.partition_by}
-        rows = lake.read(table)
-        for key, value in partition.items():
-            rows = rows.where(F.col(key) == value)
+        rows = lake.read_or_empty(table, [partition])
         files = min(math.ceil(found.bytes / file_bytes), found.files - 1)
         lake.rewrite(table, rows, [partition], expected_rows=found.rows, max_files=files)
 

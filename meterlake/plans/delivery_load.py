@@ -85,17 +85,14 @@ def _apply(
     outdated: list[int],
 ) -> None:
     """Add the rows of the uploads that stand, and take replaced ones out of the outdated loads."""
-    partitions = [{"load_id": number} for number in (*outdated, load_id)]
+    earlier = [{"load_id": number} for number in outdated]
+    partitions = [*earlier, {"load_id": load_id}]
 
     def update(table: Table, added: DataFrame) -> DataFrame:
         added = added.withColumn("load_id", F.lit(load_id))
         if not outdated:
             return lake.replace_partitions(table, added, partitions)
-        kept = (
-            lake.read_for_update(table)
-            .where(F.col("load_id").isin(outdated))
-            .join(changes, "delivery_id", "anti")
-        )
+        kept = lake.read_for_update(table, earlier).join(changes, "delivery_id", "anti")
         return lake.rewrite(table, added.unionByName(kept), partitions)
 
     standing = changes.where("stands").select("delivery_id", "file_month")

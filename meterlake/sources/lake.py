@@ -13,8 +13,9 @@ from meterlake.sources.files import Location
 from meterlake.sources.scratch import FreshFolder, scratch_folder
 from meterlake.sources.tables import Table
 
-# Values for some or all of a table's partition columns; a column left out matches any value.
-Partition = Mapping[str, object]
+# Each entry has values for some of a table's partition columns, and matches any value of the rest.
+# None stands for the whole table.
+Partitions = Sequence[Mapping[str, object]] | None
 
 
 class RowCountError(RuntimeError):
@@ -26,6 +27,7 @@ class Lake:
         self.spark = spark
         self.root = Location(spark, Location(spark, root).uri)
         self.database = database
+        self._registered = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -51,14 +53,15 @@ class Lake:
         """The table's stored rows. Needs no catalog entry, so it works in any session."""
         return self._scan(table, self.path(table))
 
-    def read_or_empty(self, table: Table) -> DataFrame:
-        """As ``read``, but a table that was never written has no rows."""
-        return self.read(table) if (self.root / table.folder).exists() else self._no_rows(table)
+    def read_or_empty(self, table: Table, partitions: Partitions = None) -> DataFrame:
+        """What is stored, if anything, of the table or some partitions. No others are listed."""
+        folders = self._folders(table, partitions)
+        return self._scan(table, self.path(table), folders) if folders else self._no_rows(table)
 
-    def read_for_update(self, table: Table) -> DataFrame:
+    def read_for_update(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """As ``read_or_empty``, for the job that owns the table: finishes a stopped rewrite."""
         self._finish_rewrite(table)
-        return self.read_or_empty(table)
+        return self.read_or_empty(table, partitions)
 
     def register(self, table: Table, path: str | None = None) -> None:
         """Make the table's folder, or files that lie elsewhere, queryable under its name.
@@ -83,6 +86,7 @@ class Lake:
         )
         if keys:
             catalog.recoverPartitions(name)
+        self._registered.add(table.name)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, files included, and return it as read back."""
@@ -91,15 +95,16 @@ class Lake:
         return self.read(table)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Sequence[Partition] = ()
+        self, table: Table, rows: DataFrame, partitions: Partitions = None
     ) -> DataFrame:
-        """Replace the partitions that the rows fall in, and empty the rest of ``partitions``.
+        """Replace the given partitions with rows that fall in them, and return them as read back.
 
-        Other partitions are not touched. Returns the whole table as read back.
+        One that gets no rows is emptied. If none are given, whichever partitions the rows fall in
+        are replaced, and the whole table is returned.
         """
         self._finish_rewrite(table)
-        self._overwrite(table, rows, partitions)
-        return self.read(table)
+        self._overwrite(table, rows, partitions or ())
+        return self.read_or_empty(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._finish_rewrite(table)
@@ -110,7 +115,7 @@ class Lake:
         self,
         table: Table,
         rows: DataFrame,
-        partitions: Sequence[Partition] | None = None,
+        partitions: Partitions = None,
         expected_rows: int | None = None,
         max_files: int | None = None,
     ) -> DataFrame:
@@ -118,8 +123,8 @@ class Lake:
 
         The new rows are first copied aside and, if ``expected_rows`` is given, counted. A stop
         before that leaves the table as it was. After a later stop, the next job to update the
-        table finishes the rewrite from the copy. ``partitions`` is as in ``replace_partitions``,
-        and ``max_files`` limits the files of each.
+        table finishes the rewrite from the copy. ``max_files`` limits each partition's files.
+        Returns what was replaced as read back.
         """
         copy = FreshFolder(self.root / "staging", table.name)
         try:
@@ -135,7 +140,7 @@ class Lake:
         self.write_note(f"{table.name}.rewrite", pending)
         self._finish_rewrite(table)
         copy.discard()
-        return self.read(table)
+        return self.read_or_empty(table, partitions)
 
     def read_note(self, name: str) -> dict:
         """What a job last noted about its progress. A note that was cut short counts as none."""
@@ -160,9 +165,7 @@ class Lake:
         if self.read_note(f"{table.name}.rewrite"):
             self.write_note(f"{table.name}.rewrite", {})
 
-    def _overwrite(
-        self, table: Table, rows: DataFrame, partitions: Sequence[Partition] | None
-    ) -> None:
+    def _overwrite(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
         # A dynamic overwrite skips partitions that get no rows. A flag that survives it shows one.
         flags = {
             folder: Location(self.spark, f"{folder}/_outdated")
@@ -177,17 +180,34 @@ class Lake:
             if flag.exists():
                 nothing = self._no_rows(table).drop(*table.partition_by)
                 nothing.write.save(folder, table.format, "overwrite", **table.options)
-        self.register(table)
-
-    def _folders(self, table: Table, partitions: Sequence[Partition]) -> list[str]:
+        if partitions and table.name in self._registered:
+            self._register_partitions(table, partitions)
+        else:
+            self.register(table)
+
+    def _register_partitions(self, table: Table, partitions: Partitions) -> None:
+        """Tell the catalog of these partitions, at a cost that doesn't grow with the table."""
+        clauses = []
+        for folder in self._folders(table, partitions):
+            levels = (level.split("=") for level in folder.split("/")[-len(table.partition_by) :])
+            values = ", ".join(f"{key} = {sql_text(value)}" for key, value in levels)
+            clauses.append(f"PARTITION ({values})")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _folders(self, table: Table, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return self.root.glob(table.folder)
         patterns = (
             "/".join(f"{key}={partition.get(key, '*')}" for key in table.partition_by)
             for partition in partitions
         )
         return [path for below in patterns for path in self.root.glob(f"{table.folder}/{below}")]
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        rows = self.spark.read.load(path, table.format, table.schema, **table.options)
+    def _scan(self, table: Table, path: str, folders: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.format(table.format).schema(table.schema)
+        rows = reader.options(**table.options, basePath=path).load(folders or path)
         return rows.selectExpr(*map(sql_name, table.columns))
 
     def _no_rows(self, table: Table) -> DataFrame:

@@ -5,14 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.literals import sql_name
 from meterlake.functions.wallclock import Month
 from meterlake.schemas import REQUIRED_COLUMNS, TRIP_COLUMNS
 
 
 def lower_case_names(rows: DataFrame) -> DataFrame:
     """The rows under lower-case column names. Publishers change the case between files."""
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    names = [name.lower() for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def conform_trips(raw: DataFrame) -> DataFrame:
@@ -27,17 +27,15 @@ def conform_trips(raw: DataFrame) -> DataFrame:
     missing = [name for name in REQUIRED_COLUMNS if name not in stored]
     if missing:
         raise ValueError(f"the trips lack required columns: {', '.join(missing)}")
-    return trips.selectExpr(
-        *(
-            f"{_converted(sql_name(name), stored.get(name), wanted)} AS {sql_name(name)}"
-            for name, wanted in (stored | TRIP_COLUMNS).items()
-        )
-    )
+    differing = {
+        name: F.expr(_converted(name, stored.get(name), wanted))
+        for name, wanted in TRIP_COLUMNS.items()
+        if stored.get(name) != wanted
+    }
+    return trips.withColumns(differing) if differing else trips
 
 
 def _converted(column: str, stored: str | None, wanted: str) -> str:
-    if stored == wanted:
-        return column
     if stored is None:
         return f"CAST(NULL AS {wanted})"
     converted = f"try_cast({column} AS {wanted})"

@@ -37,10 +37,10 @@ def start_deduplication(
     week = F.expr(f"coalesce(unix_date(CAST({PICKUP} AS DATE)) DIV 7, 0)")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        weeks = [number for (number,) in batch.select(week).distinct().collect()]
+        weeks = [{"pickup_week": number} for (number,) in batch.select(week).distinct().collect()]
         seen = (
-            lake.read_or_empty(UNIQUE_TRIPS)
-            .where(F.col("pickup_week").isin(weeks) & (F.col("batch_id") < batch_id))
+            lake.read_or_empty(UNIQUE_TRIPS, weeks)
+            .where(F.col("batch_id") < batch_id)
             .select(*TRIP_IDENTITY, "batch_id")
         )
         # One grouping does both checks, and collapses a much repeated trip inside each task.
@@ -49,10 +49,9 @@ def start_deduplication(
             .groupBy(*TRIP_IDENTITY)
             .agg(F.count("batch_id").alias("stored"), *(F.first(n).alias(n) for n in _DETAILS))
             .where("stored = 0")
+            .withColumns({"pickup_week": week, "batch_id": F.lit(batch_id)})
         )
-        lake.replace_partitions(
-            UNIQUE_TRIPS, unseen.withColumns({"pickup_week": week, "batch_id": F.lit(batch_id)})
-        )
+        lake.replace_partitions(UNIQUE_TRIPS, unseen, [{"batch_id": batch_id}])
 
     trips = delivered.withColumn("fare_amount", finite("fare_amount"))
     return start_job(trips.select(*TRIP_IDENTITY, *_DETAILS), store, lake, "deduplication", every)

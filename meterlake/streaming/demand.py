@@ -132,14 +132,11 @@ def start_sliding_demand(
 
     def store(changed: DataFrame) -> None:
         with cached(changed):
-            weeks = [day for (day,) in changed.select("week_start").distinct().collect()]
-            unchanged = (
-                lake.read_for_update(SLIDING_DEMAND)
-                .where(F.col("week_start").isin(weeks))
-                .join(changed, ["location_id", "window_start"], "anti")
-            )
+            weeks = [week.asDict() for week in changed.select("week_start").distinct().collect()]
+            stored = lake.read_for_update(SLIDING_DEMAND, weeks)
+            unchanged = stored.join(changed, ["location_id", "window_start"], "anti")
             rows = changed.unionByName(unchanged).repartition("week_start")
-            lake.rewrite(SLIDING_DEMAND, rows, [{"week_start": day} for day in weeks])
+            lake.rewrite(SLIDING_DEMAND, rows, weeks)
 
     windows = trip_totals(
         silver_trips(trips, rules), "pulocationid", F.window(PICKUP, length, slide)

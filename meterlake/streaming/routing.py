@@ -40,8 +40,8 @@ def _store_batch(lake: Lake, batch_id: int, outputs: Outputs) -> list[DataFrame]
     """Write a batch's share of each table, and return those shares as read back."""
 
     def write(table: Table, rows: DataFrame) -> DataFrame:
-        stored = lake.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
-        return stored.where(F.col("batch_id") == batch_id)
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        return lake.replace_partitions(table, numbered, [{"batch_id": batch_id}])
 
     return side_by_side(lake.spark, *(partial(write, *output) for output in outputs))
 

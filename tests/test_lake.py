@@ -37,7 +37,7 @@ def test_replacing_leaves_only_new_snappy_files_whatever_the_session_prefers(spa
 
 def test_a_named_partition_that_gets_no_rows_is_emptied(spark, lake):
     lake.replace(SPLIT, pairs(spark, (1, 10), (2, 20), (3, 30)))
-    lake.replace_partitions(SPLIT, pairs(spark, (2, 21), (4, 40)), [{"part": 2}, {"part": 3}])
+    lake.replace_partitions(SPLIT, pairs(spark, (2, 21), (4, 40)), [{"part": n} for n in (2, 3, 4)])
     assert_same_rows(lake.read(SPLIT), [(1, 10), (2, 21), (4, 40)])
     assert spark.table(lake.name(SPLIT)).count() == 3
 

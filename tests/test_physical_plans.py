@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from meterlake.operators.numbering import number_copies
 from meterlake.operators.split import rejected_trips
 from meterlake.queries import demand, dispatch, inputs, quality, revenue
 from meterlake.queries.catalog import QUERIES
@@ -55,6 +56,12 @@ def test_the_split_needs_no_shuffle(spark, small_data):
         assert "Exchange" not in executed(side)
 
 
+def test_numbering_copies_scans_and_shuffles_the_trips_once(spark, small_data):
+    trips = inputs.silver(spark, small_data).select("pulocationid", "fare_amount", "pickup_date")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(trip_scans(executed(number_copies(trips.toDF(*trips.columns))))) == 1
+
+
 def test_a_month_of_silver_is_read_by_partition(spark, lake, small_data):
     stored = lake.replace(SILVER, inputs.silver(spark, small_data))
     plan = executed(stored.where("pickup_month = 2"))
