@@ -66,7 +66,7 @@ def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
     """Rebuild Silver, Rejected and Gold from one month's files, or finish a stopped rebuild."""
     lake = _lake(spark, given)
     refresh.full_refresh(lake, given.trips, given.zones, _rules(given))
-    return refresh.lake_status(lake)
+    return refresh.lake_status(lake).join(refresh.table_sizes(lake), ["table_name", "row_count"])
 
 
 def _export(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -110,11 +110,13 @@ def _merge_zones(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def _replay(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Move the trips that lack only a passenger count from Rejected to Silver."""
+    """Move the trips that lack only a passenger count from Rejected to Silver, and redo Gold."""
     lake, original = _lake(spark, given), _rules(given)
     relaxed = replace(original, allow_missing_passengers=True)
     replay.replay_rejected(lake, scan_trips(spark, given.trips), relaxed, original)
-    return replay.recovered_demand(lake.read(SILVER), original).orderBy("pickup_hour")
+    silver = lake.read(SILVER)
+    refresh.store(lake, refresh.gold_outputs(silver, scan_lookup(spark, given.zones)))
+    return replay.recovered_demand(silver, original).orderBy("pickup_hour")
 
 
 def _compact(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -188,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_rules(_add(commands, "refresh", _refresh, "trips", "zones"))
     _add_month(_add(commands, "export", _export, "to"))
-    _add_rules(_add(commands, "replay", _replay, "trips"))
+    _add_rules(_add(commands, "replay", _replay, "trips", "zones"))
     _add_rules(_add(commands, "merge-late", _merge_late, "log", "trips"))
     _add_rules(_add(commands, "load-deliveries", _load_deliveries, "log", "trips"), one_month=False)
     _add(commands, "merge-zones", _merge_zones, "zones", "revisions")

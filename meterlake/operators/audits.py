@@ -7,7 +7,7 @@ times collapses inside each task instead of multiplying.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.exact import finite, money_sum, rounded
+from meterlake.functions.exact import count_sum, finite, money_sum, rounded
 from meterlake.operators.order_stats import lower_median
 from meterlake.operators.rules import DEFAULT_RULES, TripRules
 from meterlake.schemas import CHARGE_COLUMNS, DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
@@ -17,15 +17,21 @@ from meterlake.sources.scratch import materialize
 RIDE = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 
 
-def duplicate_trips(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """One row per record that occurs more than once, with the revenue its repeats add to Silver."""
+def _records(bronze: DataFrame, rules: TripRules) -> DataFrame:
+    """Each distinct record with its ``copies``, and ``valid_copies`` of those in Silver."""
     content = [
         finite(name).alias(name) if kind == "double" else name
         for name, kind in TRIP_COLUMNS.items()
     ]
+    return bronze.groupBy(*content).agg(
+        F.count("*").alias("copies"), F.count_if(rules.accepts()).alias("valid_copies")
+    )
+
+
+def duplicate_trips(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """One row per record that occurs more than once, with the revenue its repeats add to Silver."""
     return (
-        bronze.groupBy(*content)
-        .agg(F.count("*").alias("copies"), F.count_if(rules.accepts()).alias("valid_copies"))
+        _records(bronze, rules)
         .where("copies > 1")
         .selectExpr(
             *RIDE,
@@ -65,6 +71,38 @@ def fare_reversals(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
     )
 
 
+def net_revenue_by_hour(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Silver's trips and revenue per hour of day, less its repeats and its refunded trips.
+
+    The two audits cannot simply be added up, since a charge may be both repeated and reversed.
+    Here every record, charge or reversal, counts once, and reversals then cancel what is left.
+    """
+    rides = (
+        _records(bronze.where(rules.accepts() | F.expr("total_amount < 0")), rules)
+        .groupBy(*RIDE, F.abs("total_amount").alias("amount"))
+        .agg(
+            F.sum("valid_copies").alias("trips"),
+            F.expr("count_if(valid_copies > 0) AS charges"),
+            F.expr("least(count_if(valid_copies > 0), count_if(total_amount < 0)) AS refunded"),
+        )
+    )
+    parts = {
+        "gross": "trips",
+        "repeated": "trips - charges",
+        "refunded": "refunded",
+        "net": "charges - refunded",
+    }
+    return (
+        rides.where("trips > 0")
+        .groupBy(F.hour(PICKUP).cast("bigint").alias("pickup_hour"))
+        .agg(
+            *(count_sum(n).alias(f"{part}_trips") for part, n in parts.items()),
+            *(money_sum(f"amount * ({n})").alias(f"{part}_revenue") for part, n in parts.items()),
+        )
+        .orderBy("pickup_hour")
+    )
+
+
 def fare_outliers(silver: DataFrame, factor: float = 4) -> DataFrame:
     """The trips whose fare is more than ``factor`` times the exact median fare of their route."""
     usual = lower_median(silver, ROUTE, "fare_amount").withColumnsRenamed(

@@ -22,15 +22,15 @@ def landing_check(deliveries: DataFrame, delivered: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("listed"), "unlisted")
         .when(F.isnull("declared_rows"), "undeclared")
-        .when(F.col("difference") < 0, "short")
-        .when(F.col("difference") > 0, "over")
+        .when(F.expr("landed_rows < declared_rows"), "short")
+        .when(F.expr("landed_rows > declared_rows"), "over")
         .otherwise("match")
     )
     return (
         deliveries.selectExpr("delivery_id", "file_name", "declared_rows", "TRUE AS listed")
         .join(landed, "delivery_id", "full")
         .fillna(0, "landed_rows")
-        .withColumn("difference", F.expr("landed_rows - declared_rows"))
+        .withColumn("difference", F.try_subtract("landed_rows", "declared_rows"))
         .withColumn("status", status)
         .drop("listed")
     )

@@ -70,7 +70,8 @@ def _load_months(lake: Lake, trips: DataFrame, months: Sequence[Month], rules: T
     by_file = [{"file_month": month.start} for month in months]
     by_pickup = [{"pickup_year": month.year, "pickup_month": month.number} for month in months]
 
-    bronze = trips.where(F.col("file_month").isin([month.start for month in months]))
+    first_days = ", ".join(f"DATE '{month.start}'" for month in months)
+    bronze = trips.where(f"file_month IN ({first_days})")
     invalid = rejected_trips(bronze, rules, keep=_BY_FILE_MONTH)
     silver, rejected = side_by_side(
         lake.spark,

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.sources.files import rows_per_file
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import SILVER, Table
@@ -12,11 +13,10 @@ from meterlake.sources.tables import SILVER, Table
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def partition_files(stored: DataFrame, table: Table, small_below: int) -> DataFrame:
+def _partition_files(stored: DataFrame, table: Table, small_below: int) -> DataFrame:
     """Per partition of a table as read from the lake: its rows, files, small files and bytes."""
     return (
-        stored.groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
-        .count()
+        rows_per_file(stored, *table.partition_by)
         .groupBy(*table.partition_by)
         .agg(
             F.sum("count").alias("rows"),
@@ -34,7 +34,7 @@ def compact(lake: Lake, table: Table = SILVER, file_bytes: int = TARGET_FILE_BYT
     a shuffle, one partition at a time, and go only after their replacement has been counted.
     """
     before = materialize(
-        partition_files(lake.read_for_update(table), table, file_bytes // 2), "partition_files"
+        _partition_files(lake.read_for_update(table), table, file_bytes // 2), "partition_files"
     )
     for found in before.where("small_files > 1").collect():
         partition = {key: found[key] for key in table.partition_by}
@@ -42,7 +42,7 @@ def compact(lake: Lake, table: Table = SILVER, file_bytes: int = TARGET_FILE_BYT
         files = min(math.ceil(found.bytes / file_bytes), found.files - 1)
         lake.rewrite(table, rows, [partition], expected_rows=found.rows, max_files=files)
 
-    after = partition_files(lake.read(table), table, file_bytes // 2)
+    after = _partition_files(lake.read(table), table, file_bytes // 2)
     return before.selectExpr(*table.partition_by, "files AS files_before").join(
         after.selectExpr(*table.partition_by, "files AS files_after"), list(table.partition_by)
     )

@@ -21,7 +21,7 @@ from meterlake.operators.split import rejected_trips, silver_trips
 from meterlake.plans.landing import register_bronze
 from meterlake.session import side_by_side
 from meterlake.sources.csv_files import scan_lookup
-from meterlake.sources.files import files_fingerprint
+from meterlake.sources.files import files_fingerprint, rows_per_file
 from meterlake.sources.lake import Lake, RowCountError
 from meterlake.sources.tables import GOLD_HOURLY, GOLD_PAYMENTS, GOLD_ZONES, REJECTED, SILVER, Table
 from meterlake.sources.trips import scan_trips
@@ -125,7 +125,7 @@ def lake_status(lake: Lake, tables: Sequence[Table] = DERIVED_TABLES) -> DataFra
     """Per stored table: its rows, the trips they stand for, and the refresh run that wrote it."""
     written = lake.read_note(_NOTE).get("written", {})
     summaries = (
-        lake.read(table).agg(
+        lake.read_or_empty(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             count_sum("trip_count" if "trip_count" in table.columns else "1").alias("trips"),
@@ -134,3 +134,17 @@ def lake_status(lake: Lake, tables: Sequence[Table] = DERIVED_TABLES) -> DataFra
         for table in tables
     )
     return reduce(DataFrame.union, summaries)
+
+
+def table_sizes(lake: Lake, tables: Sequence[Table] = DERIVED_TABLES) -> DataFrame:
+    """Per stored table: its rows, and the files and bytes that a full scan of them reads."""
+    sizes = (
+        rows_per_file(lake.read(table)).agg(
+            F.lit(table.name).alias("table_name"),
+            count_sum("count").alias("row_count"),
+            F.count("*").alias("files"),
+            count_sum("file_size").alias("bytes"),
+        )
+        for table in tables
+    )
+    return reduce(DataFrame.union, sizes)

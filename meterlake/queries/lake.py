@@ -200,6 +200,14 @@ GROUP BY payment_type, meaning ORDER BY trip_count DESC, payment_type
 """
 
 
+def layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver and Gold, and compare the bytes that a question costs to ask of each."""
+    lake = Lake.scratch(spark)
+    valid = lake.replace(SILVER, silver(spark, data_dir))
+    refresh.store(lake, refresh.gold_outputs(valid, read_zones(spark, data_dir)))
+    return refresh.table_sizes(lake, (SILVER, GOLD_HOURLY, GOLD_ZONES, GOLD_PAYMENTS))
+
+
 def findings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold, export the five reports as CSV, and total each file as read back."""
     lake = Lake.scratch(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import audits, columns, quality, split
 from meterlake.queries.inputs import silver
-from meterlake.queries.shared_sql import FAULTS, TRIPS, decimal, finite, quotient
+from meterlake.queries.shared_sql import FAULTS, TRIPS, cents, decimal, finite, quotient
 from meterlake.schemas import CHARGE_COLUMNS, TRIP_COLUMNS
 from meterlake.sources.dataset import read_table, read_trips, read_zones
 
@@ -193,6 +193,30 @@ FROM trips WHERE total <> 0 GROUP BY {", ".join(audits.RIDE)}, amount HAVING rev
 """
 
 
+def net_revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each hour's trips and revenue once repeats and refunds are taken out."""
+    return audits.net_revenue_by_hour(read_trips(spark, data_dir))
+
+
+NET_REVENUE_BY_HOUR_SQL = f"""
+WITH {TRIPS},
+copies AS (
+    SELECT *, row_number() OVER (PARTITION BY {", ".join(_CONTENT)}) > 1 AS repeated FROM trips),
+settled AS (
+    SELECT *, NOT repeated AND row_number() OVER (ride ORDER BY is_valid DESC, repeated)
+        <= count(*) FILTER (total < 0 AND NOT repeated) OVER ride AS refunded
+    FROM copies WINDOW ride AS (PARTITION BY {", ".join(audits.RIDE)}, abs(total)))
+SELECT hour(pickup) AS pickup_hour, count(*) AS gross_trips,
+    count(*) FILTER (repeated) AS repeated_trips, count(*) FILTER (refunded) AS refunded_trips,
+    count(*) FILTER (NOT repeated AND NOT refunded) AS net_trips,
+    {cents("sum(total)")} AS gross_revenue,
+    {cents("sum(total) FILTER (repeated)")} AS repeated_revenue,
+    {cents("sum(total) FILTER (refunded)")} AS refunded_revenue,
+    {cents("sum(total) FILTER (NOT repeated AND NOT refunded)")} AS net_revenue
+FROM settled WHERE is_valid GROUP BY ALL ORDER BY ALL
+"""
+
+
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips that cost more than four times their route's median fare."""
     return audits.fare_outliers(silver(spark, data_dir))

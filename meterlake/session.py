@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = RLock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,15 +41,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the duration of a block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply session settings for the duration of a block, in one thread at a time."""
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for key, value in settings.items():
+            previous = spark.conf.get(key, None)
+            if previous is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, previous)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

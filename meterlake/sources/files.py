@@ -48,9 +48,9 @@ class Location:
             raise OSError(f"could not move {self.path} into {folder.path}")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The data files under a path, unread: path, modificationTime, length and partition values."""
-    return spark.read.format("binaryFile").load(path).drop("content")
+def rows_per_file(stored: DataFrame, *partition_by: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and row ``count`` of each file that a scan finds rows in."""
+    return stored.groupBy(*partition_by, "_metadata.file_path", "_metadata.file_size").count()
 
 
 def files_fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -45,9 +45,7 @@ class Lake:
     def exists(self, table: Table) -> bool:
         """Whether the table has data files, or a stopped rewrite that will bring them back."""
         files = "*=*/" * len(table.partition_by) + "part-*"
-        return bool(
-            self.root.glob(f"{table.folder}/{files}") or self.read_note(f"{table.name}.rewrite")
-        )
+        return bool(self.root.glob(f"{table.folder}/{files}") or self._pending_rewrite(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's stored rows. Needs no catalog entry, so it works in any session."""
@@ -126,6 +124,8 @@ class Lake:
         table finishes the rewrite from the copy. ``max_files`` limits each partition's files.
         Returns what was replaced as read back.
         """
+        if self._pending_rewrite(table):
+            raise RuntimeError(f"{table.name} is half rewritten; read it with read_for_update")
         copy = FreshFolder(self.root / "staging", table.name)
         try:
             self._writer(table, rows).save(copy.path)
@@ -153,8 +153,11 @@ class Lake:
     def write_note(self, name: str, note: Mapping) -> None:
         (self.root / f"notes/{name}.json").write_text(json.dumps(note, default=str))
 
+    def _pending_rewrite(self, table: Table) -> dict:
+        return self.read_note(f"{table.name}.rewrite")
+
     def _finish_rewrite(self, table: Table) -> None:
-        if pending := self.read_note(f"{table.name}.rewrite"):
+        if pending := self._pending_rewrite(table):
             copy = self._scan(table, f"{self.root.path}/staging/{pending['copy']}")
             if pending["max_files"]:
                 copy = copy.coalesce(pending["max_files"])
@@ -162,7 +165,7 @@ class Lake:
             self._forget_rewrite(table)
 
     def _forget_rewrite(self, table: Table) -> None:
-        if self.read_note(f"{table.name}.rewrite"):
+        if self._pending_rewrite(table):
             self.write_note(f"{table.name}.rewrite", {})
 
     def _overwrite(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:

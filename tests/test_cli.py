@@ -34,13 +34,16 @@ def run(spark, lake):
 def test_a_month_is_refreshed_replayed_compacted_and_exported(run, data, tmp_path):
     trips = ("--trips", f"{data}/bronze_trips.parquet", "--require", "dear", "fare_amount < 999")
     uploads = ("--log", f"{data}/deliveries.parquet", "--trips", f"{data}/delivered_trips.parquet")
-    assert run("silver_trips", "refresh", *trips, "--zones", f"{data}/zones.csv") == 1
-    assert run("silver_trips", "replay", *trips) == 2
+    zones = ("--zones", f"{data}/zones.csv")
+    assert run("silver_trips", "refresh", *trips, *zones) == 1
+    assert run("silver_trips", "replay", *trips, *zones) == 2
     assert run("silver_trips", "compact") == 2
     assert run("gold_hourly_demand_merged", "merge-late", *uploads) == 1
     assert run("silver_trips_delivered", "load-deliveries", *uploads) == 1
     run("gold_hourly_demand", "export", "--to", f"{tmp_path}/reports")
     assert len(list(tmp_path.glob("reports/*/*.csv"))) == 5
+    [boroughs] = tmp_path.glob("reports/borough_rollup/*.csv")
+    assert boroughs.read_text().splitlines()[1] == '"North","2","27.0","13.5"'
 
 
 def test_history_and_zones_are_maintained(run, data):

@@ -50,6 +50,8 @@ def test_a_stopped_rewrite_is_finished_once_by_the_next_update(spark, lake, part
     with pytest.raises(Stopped):
         StoppingLake(lake, SPLIT).rewrite(SPLIT, doubled, partitions)
     assert lake.read(SPLIT).count() == 1
+    with pytest.raises(RuntimeError, match="half rewritten"):
+        lake.rewrite(SPLIT, lake.read(SPLIT))
     assert_same_rows(lake.read_for_update(SPLIT), [(1, 20), (1, 22), (2, 40)])
     lake.append(SPLIT, pairs(spark, (2, 5)))
     assert lake.read_for_update(SPLIT).count() == 4

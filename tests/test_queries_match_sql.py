@@ -1,12 +1,13 @@
 """Every query that has a SQL statement beside it returns what DuckDB makes of that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from meterlake.queries import lake, streams, summaries
 from meterlake.queries.catalog import QUERIES
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, rows
 
 STATEMENTS = {
     name: statement
@@ -29,6 +30,7 @@ ORDERED = {
     "demand_by_hour_from_silver",
     "gold_payment_analysis",
     "hour_demand_rank",
+    "net_revenue_by_hour",
     "rejection_breakdown",
     "top_zones_by_revenue",
     "top_zones_by_volume",
@@ -36,8 +38,23 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, any_data):
+    """The selected queries' columns and rows. Several run at once, as none fills the cores."""
+
+    def answer(name):
+        result = QUERIES[name](spark, any_data)
+        return result.columns, rows(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        return {name: pool.submit(answer, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, any_data, name):
-    actual, expected = QUERIES[name](spark, any_data), duck(any_data, STATEMENTS[name])
-    assert actual.columns == [column for column, *_ in expected.description]
+def test_query_matches_its_sql(answers, any_data, name):
+    columns, actual = answers[name].result()
+    expected = duck(any_data, STATEMENTS[name])
+    assert columns == [column for column, *_ in expected.description]
     assert_same_rows(actual, expected.fetchall(), ordered=name in ORDERED)

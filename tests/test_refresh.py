@@ -7,7 +7,8 @@ import pytest
 
 from meterlake.operators.rules import TripRules
 from meterlake.plans.exports import export_reports
-from meterlake.plans.refresh import DERIVED_TABLES, full_refresh, lake_status
+from meterlake.plans.refresh import DERIVED_TABLES, full_refresh, lake_status, table_sizes
+from meterlake.queries.lake import layer_sizes
 from meterlake.sources.lake import Lake, RowCountError
 from meterlake.sources.tables import GOLD_HOURLY, GOLD_PAYMENTS, GOLD_ZONES, REJECTED, SILVER
 from tests.datasets import arrow, trip
@@ -52,6 +53,18 @@ def test_every_layer_is_queryable_by_name(spark, refreshed):
     assert folders == {("pickup_year=2025", "pickup_month=1")}
 
 
+def test_sizes_are_those_of_the_files(refreshed):
+    sizes = {name: (files, size) for name, _, files, size in rows(table_sizes(refreshed))}
+    for table in DERIVED_TABLES:
+        files = data_files(refreshed, table)
+        assert sizes[table.name] == (len(files), sum(file.stat().st_size for file in files))
+
+
+def test_gold_is_a_small_fraction_of_silver(spark, medium_data):
+    sizes = dict(rows(layer_sizes(spark, medium_data).select("table_name", "bytes")))
+    assert all(0 < sizes[table.name] < sizes[SILVER.name] / 20 for table in GOLD)
+
+
 def test_a_rerun_rebuilds_the_same_tables(refreshed, inputs):
     before = contents(refreshed)
     full_refresh(refreshed, *inputs)

@@ -88,6 +88,14 @@ def test_an_export_is_one_fully_quoted_file_in_report_order(spark, tmp_path):
     assert (tmp_path / "unrelated.txt").exists()
 
 
+@pytest.mark.parametrize(("zones", "body"), [([], ""), ([zone(1, None)], '"1",""\n')])
+def test_an_export_quotes_nulls_and_has_a_header_even_without_rows(spark, tmp_path, zones, body):
+    report = frame(spark, zones, "bronze_lookup").select("locationid", "zone")
+    assert_same_rows(export_csv(report, str(tmp_path), "zones"), report)
+    [file] = (tmp_path / "zones").glob("*.csv")
+    assert file.read_text() == '"locationid","zone"\n' + body
+
+
 def test_the_landing_report_lists_every_column(spark, any_data):
     expected = [
         (table, name, position, kind, *duck(any_data, counts).fetchall()[0])
