@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,15 +43,28 @@ _PATHS = {
 }
 _COMPACTABLE = {table.name: table for table in (SILVER, backfill.SILVER_HISTORY)}
 
-# Each streaming job, whether it reads uploads, and the option that names its fixed input.
+
+class _Stream(NamedTuple):
+    start: Callable
+    summary: str
+    paths: tuple[str, ...] = ()
+    reads_uploads: bool = False
+
+
 _STREAMS = {
-    "validate": (routing.start_validation, False, None),
-    "hourly": (demand.start_hourly_demand, False, None),
-    "leaderboard": (demand.start_zone_leaderboard, False, "zones"),
-    "sliding": (demand.start_sliding_demand, False, None),
-    "spells": (demand.start_busy_spells, False, None),
-    "dedup": (dedup.start_deduplication, True, None),
-    "lateness": (routing.start_lateness_routing, True, "log"),
+    "validate": _Stream(routing.start_validation, "Split trips into Silver and Rejected."),
+    "hourly": _Stream(demand.start_hourly_demand, "Keep hourly Gold current."),
+    "leaderboard": _Stream(
+        demand.start_zone_leaderboard, "Keep each day's 15 highest-earning zones.", ("zones",)
+    ),
+    "sliding": _Stream(demand.start_sliding_demand, "Keep each zone's demand of the past hour."),
+    "spells": _Stream(demand.start_busy_spells, "Keep each zone's unbroken spells of demand."),
+    "dedup": _Stream(
+        dedup.start_deduplication, "Store one copy of each uploaded trip.", reads_uploads=True
+    ),
+    "lateness": _Stream(
+        routing.start_lateness_routing, "Set late uploads aside.", ("log",), reads_uploads=True
+    ),
 }
 
 
@@ -125,15 +139,15 @@ def _compact(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
-    start, reads_uploads, fixed_input = _STREAMS[given.job]
-    columns = {"delivery_id": "bigint", **TRIP_COLUMNS} if reads_uploads else TRIP_COLUMNS
-    inputs = {} if reads_uploads else {"rules": _rules(given)}
-    if fixed_input == "zones":
+    job = _STREAMS[given.job]
+    columns = {"delivery_id": "bigint", **TRIP_COLUMNS} if job.reads_uploads else TRIP_COLUMNS
+    inputs = {} if job.reads_uploads else {"rules": _rules(given)}
+    if "zones" in job.paths:
         inputs["lookup"] = scan_lookup(spark, given.zones)
-    if fixed_input == "log":
+    if "log" in job.paths:
         inputs["deliveries"] = spark.read.parquet(given.log)
     trips = trip_stream(spark, given.inbox, sql_schema(columns))
-    start(trips, _lake(spark, given), every=given.every, **inputs).awaitTermination()
+    job.start(trips, _lake(spark, given), every=given.every, **inputs).awaitTermination()
 
 
 def _query(spark: SparkSession, given: Arguments) -> DataFrame | None:
@@ -141,20 +155,11 @@ def _query(spark: SparkSession, given: Arguments) -> DataFrame | None:
     return result.write.parquet(given.to) if given.to else result
 
 
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
-
-
 def _add(
-    commands,
-    name: str,
-    run: Callable,
-    *paths: str,
-    about: Callable | None = None,
-    lake: bool = True,
+    commands, name: str, run: Callable, *paths: str, summary: str = "", lake: bool = True
 ) -> argparse.ArgumentParser:
     """Add a command that requires the given paths and, by default, a lake."""
-    summary = _summary(about or run)
+    summary = summary or run.__doc__
     command = commands.add_parser(name, help=summary, description=summary)
     command.set_defaults(run=run)
     for path in paths:
@@ -207,16 +212,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("stream", help="Keep a table current while trip files arrive.")
     jobs = command.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, (start, reads_uploads, fixed_input) in _STREAMS.items():
-        job = _add(jobs, name, _stream, *filter(None, ("inbox", fixed_input)), about=start)
+    for name, stream in _STREAMS.items():
+        job = _add(jobs, name, _stream, "inbox", *stream.paths, summary=stream.summary)
         job.add_argument("--every", help="such as '15 minutes'; by default, catch up and end")
-        if not reads_uploads:
+        if not stream.reads_uploads:
             _add_rules(job)
 
     command = commands.add_parser("query", help="Run a ready-made query over a data folder.")
     names = command.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        named = _add(names, name, _query, "data", about=query, lake=False)
+        named = _add(names, name, _query, "data", summary=query.__doc__, lake=False)
         named.add_argument("--to", metavar="PATH", help="a new folder for the result as Parquet")
     return parser
 

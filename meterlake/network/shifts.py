@@ -2,7 +2,8 @@
 
 A taxi can take a trip if it can drive there empty from its last dropoff in time. Every such
 handover saves one taxi, so the smallest fleet is a maximum matching of dropoffs to pickups
-(Vazifeh et al., 2018). Within one zone the drive takes no time.
+(Vazifeh et al., 2018). Within one zone the drive takes no time. A shift is one vehicle's day, of
+any length, and each pickup date is planned on its own.
 
 The matching never sees trips. Spark counts them per zone and time slot, one task per date matches
 those counts, and Spark turns the matched counts back into chains of single trips. A date with up to

@@ -46,9 +46,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    medians = order_statistics(
-        histogram.where("value IS NOT NULL"), ["position"], "value", {"median_value": MEDIAN}
-    )
+    # With so few groups, very narrow bands cost little.
+    present = histogram.where("value IS NOT NULL")
+    medians = order_statistics(present, ["position"], "value", {"median_value": MEDIAN}, 1e-4)
     names = F.lit([name.lower() for name in whole + floating])
     counts = ["missing_count", "zero_count", "negative_count", "distinct_count"]
     return (

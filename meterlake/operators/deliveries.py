@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The upload that stands for each file name: the last to land, then the highest id."""
+    """The upload that stands for each file name: the last to land, then the highest id.
+
+    Spark applies the filter inside each task before the shuffle, so a much resent name is no skew.
+    """
     latest_first = Window.partitionBy("file_name").orderBy(
         F.desc("landed_at"), F.desc("delivery_id")
     )

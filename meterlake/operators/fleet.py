@@ -25,8 +25,9 @@ from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.schemas import DROPOFF, PICKUP
 from meterlake.sources.scratch import materialize
 
-# Divides an hour, so that no block straddles two hours or two dates.
-_BLOCK_SECONDS = 600
+# Both divide an hour, so that no block straddles two hours or two dates.
+_ZONE_BLOCK_SECONDS = 600
+_CITY_BLOCK_SECONDS = 60
 
 
 def trip_events(silver: DataFrame) -> DataFrame:
@@ -43,8 +44,9 @@ def _count_events(events: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def _with_block(instants: DataFrame) -> DataFrame:
-    return instants.withColumn("block", period_number("moment", _BLOCK_SECONDS))
+def _zone_instants(silver: DataFrame) -> DataFrame:
+    instants = _count_events(trip_events(silver), "location_id", "moment")
+    return instants.withColumn("block", period_number("moment", _ZONE_BLOCK_SECONDS))
 
 
 def _first_peak() -> tuple[Column, Column]:
@@ -65,8 +67,7 @@ def _block_peaks(instants: DataFrame, keys: Sequence[str], *totals: Column) -> D
     in_block = Window.partitionBy(*keys, "block").orderBy("moment")
     carried = F.sum(net).over(Window.partitionBy(*keys).orderBy("block")) - net
     return (
-        _with_block(instants)
-        .withColumn("balance", F.sum(net).over(in_block))
+        instants.withColumn("balance", F.sum(net).over(in_block))
         .groupBy(*keys, "block")
         .agg(
             F.sum("pickups").alias("pickups"),
@@ -105,6 +106,7 @@ def trips_in_progress(silver: DataFrame, month: Month = DEFAULT_MONTH) -> DataFr
     )
     instants = (
         _count_events(events, "moment")
+        .withColumn("block", period_number("moment", _CITY_BLOCK_SECONDS))
         .withColumn("hour", period_number("moment", 3600, month.start))
         .withColumn("hour_start", hour_start(month.start, "hour"))
     )
@@ -137,9 +139,8 @@ def zone_fleet_requirement(silver: DataFrame) -> DataFrame:
     That is the furthest its pickups run ahead of its dropoffs; ``tightest_at`` tells when.
     """
     day = ("location_id", "service_date")
-    instants = _count_events(trip_events(silver), "location_id", "moment")
     return (
-        _block_peaks(instants.withColumn("service_date", F.to_date("moment")), day)
+        _block_peaks(_zone_instants(silver).withColumn("service_date", F.to_date("moment")), day)
         .groupBy(*day)
         .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), *_first_peak())
         .selectExpr(
@@ -158,9 +159,7 @@ def next_pickup_wait(silver: DataFrame) -> DataFrame:
     This is a forward as-of join without a time limit. Every block is given the first pickup of
     the blocks after it as one more instant, and can then answer its dropoffs on its own.
     """
-    instants = materialize(
-        _with_block(_count_events(trip_events(silver), "location_id", "moment")), "zone_instants"
-    )
+    instants = materialize(_zone_instants(silver), "zone_instants")
     earliest_pickup = F.min(F.expr("IF(pickups > 0, moment, NULL)"))
     later_blocks = (
         Window.partitionBy("location_id")

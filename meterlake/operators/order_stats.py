@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 
 MEDIAN = Fraction(1, 2)
 
-# Bands of a logarithmic scale per factor of e, which makes each about 3% wide.
-_BANDS_PER_STEP = 32
-
 
 def order_statistics(
-    histogram: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Fraction]
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Fraction],
+    band_width: float = 0.03,
 ) -> DataFrame:
     """Per group of n values, the value at place ``ceil(position * n)`` in ascending order.
 
     ``histogram`` holds the keys, a non-null numeric value and its ``count``. The result holds the
     keys, the group's ``count`` and a column for each named position.
 
-    Values are counted by narrow band first. That tells which band holds a wanted place, and only
-    the distinct values in that band are then put in order.
+    Values are first counted by bands, each about ``band_width`` of its values wide. That tells
+    which band holds a wanted place, and only the distinct values in that band are put in order.
     """
     banded = histogram.withColumn(
-        "band", F.expr(f"floor(signum({value}) * {_BANDS_PER_STEP} * log1p(abs({value})))")
+        "band", F.expr(f"floor(signum({value}) * log1p(abs({value})) / {band_width})")
     )
     band = [*keys, "band"]
     places = {

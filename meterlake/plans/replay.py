@@ -18,7 +18,8 @@ def replay_rejected(
     """Move the trips that only the relaxed rules accept into Silver; return the reconciliation.
 
     ``relaxed`` must accept all that ``original`` does. Silver and Rejected end up as a full refresh
-    under the relaxed rules would leave them, however often this is stopped or repeated.
+    under the relaxed rules would leave them, however often this is stopped or repeated. Extra
+    rules may use only the columns that Rejected keeps. Gold is for the caller to rebuild.
     """
     side_by_side(
         lake.spark,

@@ -23,6 +23,8 @@ class RowCountError(RuntimeError):
 
 
 class Lake:
+    """Reads, writes and registers the tables under ``root``, and keeps the notes of its jobs."""
+
     def __init__(self, spark: SparkSession, root: str, database: str = "trip_lake"):
         self.spark = spark
         self.root = Location(spark, Location(spark, root).uri)
@@ -105,9 +107,14 @@ class Lake:
         return self.read_or_empty(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to the table. A stop may leave only some of them added."""
         self._finish_rewrite(table)
-        self._writer(table, rows).mode("append").save(self.path(table))
-        self.register(table)
+        if (self.root / f"{table.folder}/_temporary").exists():
+            # A killed write left task output here, which Hadoop would commit along with ours.
+            self.rewrite(table, self.read(table).union(table.project(rows)))
+        else:
+            self._writer(table, rows).mode("append").save(self.path(table))
+            self.register(table)
 
     def rewrite(
         self,

@@ -64,6 +64,15 @@ def test_replacing_a_table_cancels_a_stopped_rewrite(spark, lake):
     assert rows(lake.read_for_update(FLAT)) == [(3, 30)]
 
 
+@pytest.mark.parametrize("write", [Lake.append, Lake.replace_partitions, Lake.replace])
+def test_task_output_that_a_killed_job_left_behind_is_never_published(spark, lake, write):
+    lake.replace(SPLIT, pairs(spark, (1, 10)))
+    leftover = f"{lake.path(SPLIT)}/_temporary/0/task_202501010000_0001_m_000000"
+    SPLIT.project(pairs(spark, (9, 90))).write.partitionBy("part").parquet(leftover)
+    write(lake, SPLIT, pairs(spark, (2, 20)))
+    assert_same_rows(lake.read(SPLIT), [(2, 20)] if write is Lake.replace else [(1, 10), (2, 20)])
+
+
 def test_a_rewrite_with_the_wrong_row_count_changes_nothing(spark, lake):
     stored = lake.replace(FLAT, pairs(spark, (1, 10), (2, 20)))
     files = data_files(lake, FLAT)
