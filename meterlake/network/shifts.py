@@ -22,9 +22,9 @@ from meterlake.functions.wallclock import exact_seconds, whole_seconds
 from meterlake.network.chains import follow_chains
 from meterlake.network.daily import broadcast_travel_matrix, plan_each_date
 from meterlake.network.handovers import Cells, match_taxis
-from meterlake.operators.numbering import number_copies, number_within, repeat_rows
+from meterlake.operators.numbering import number_copies, number_within, repeat_rows, spread
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import materialize, temporary
 
 EXACT_UP_TO = 50_000
 
@@ -66,16 +66,12 @@ def shift_schedule(
     The gap since the shift's previous trip is split into ``empty_drive_seconds`` and
     ``idle_seconds``, both null for its first trip.
     """
-    slotted = materialize(number_copies(_with_slots(silver, exact_up_to)), "slotted_trips")
-    runs = materialize(_plan_runs(slotted, travel_times), "runs")
-    # The ids only tie rows together below, and are fixed by being stored.
-    trips = materialize(
-        number_within(
-            slotted, {"pickup_rank": _PICKUP_CELL, "dropoff_rank": _DROPOFF_CELL}
-        ).withColumn("trip_id", F.monotonically_increasing_id()),
-        "ranked_trips",
-    )
-    linked = materialize(_link_trips(trips, runs), "linked_trips")
+    with (
+        temporary(number_copies(_with_slots(silver, exact_up_to)), "slotted_trips") as slotted,
+        temporary(_plan_runs(slotted, travel_times), "runs") as runs,
+        temporary(_rank_trips(slotted), "ranked_trips") as trips,
+    ):
+        linked = materialize(_link_trips(trips, runs), "linked_trips")
     chains = follow_chains(linked.select("trip_id", "earlier_id", "shift_id", "block"))
     return (
         linked.drop("shift_id")
@@ -113,6 +109,7 @@ def _with_slots(silver: DataFrame, exact_up_to: int) -> DataFrame:
 
 
 def _plan_runs(slotted: DataFrame, travel_times: DataFrame) -> DataFrame:
+    """Count the trips into cells of a zone and a slot, and plan each date on those counts."""
     cells = materialize(
         slotted.selectExpr(
             "pickup_date",
@@ -130,6 +127,7 @@ def _plan_runs(slotted: DataFrame, travel_times: DataFrame) -> DataFrame:
 
 
 def _plan_day(day: pd.DataFrame, ids: np.ndarray, seconds: np.ndarray) -> pd.DataFrame:
+    """Match one date's cells, and deal each cell's trips out to its runs in order."""
     slot_seconds = day.slot_seconds.iloc[0]
     day = day.assign(zone=ids.searchsorted(day.location_id)).sort_values(["slot", "zone"])
     needed, freed = (
@@ -172,10 +170,17 @@ def _plan_day(day: pd.DataFrame, ids: np.ndarray, seconds: np.ndarray) -> pd.Dat
     )
 
 
+def _rank_trips(slotted: DataFrame) -> DataFrame:
+    """Number the trips within their two cells. The result must be stored, which fixes the ids."""
+    ranked = number_within(slotted, {"pickup_rank": _PICKUP_CELL, "dropoff_rank": _DROPOFF_CELL})
+    return ranked.withColumn("trip_id", F.monotonically_increasing_id())
+
+
 def _link_trips(trips: DataFrame, runs: DataFrame) -> DataFrame:
     """Give each ranked trip either the trip that its taxi served before, or a new shift."""
     ranks = ("pickup_rank", "dropoff_rank", "shift_id")
-    singles = repeat_rows(runs, "taxis").withColumns({r: F.expr(f"{r} + copy") for r in ranks})
+    singles = repeat_rows(spread(runs), "taxis")
+    singles = singles.withColumns({rank: F.expr(f"{rank} + copy") for rank in ranks})
     dropoff = [*_DROPOFF_CELL, "dropoff_rank"]
     earlier = trips.selectExpr(*dropoff, "trip_id AS earlier_id", f"{DROPOFF} AS free_at")
     # An outer join would send all of a date's openings, whose keys are null, to one task.

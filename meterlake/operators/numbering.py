@@ -13,19 +13,21 @@ _RUN_LENGTH = 100_000
 _PARTS = 1024
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are about to multiply out to a fixed number of tasks, however few they are."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *rows.columns)
+
+
 def repeat_rows(rows: DataFrame, times: str, run_length: int = _RUN_LENGTH) -> DataFrame:
     """Replace a count column, at least 1, by that many rows with ``copy`` numbered from 0.
 
     A count above ``run_length`` is cut into runs that are dealt out to many tasks first. Other
     rows are not shuffled.
     """
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     short = rows.where(f"{times} <= {run_length}").withColumn("run_start", F.lit(0).cast("bigint"))
-    long = (
-        rows.where(f"{times} > {run_length}")
-        .withColumn("run_start", F.expr(f"explode(sequence(0L, {times} - 1, {run_length}L))"))
-        .repartition(spread, *rows.columns, "run_start")
-    )
+    starts = F.expr(f"explode(sequence(0L, {times} - 1, {run_length}L))")
+    long = spread(rows.where(f"{times} > {run_length}").withColumn("run_start", starts))
     copies = F.expr(f"sequence(run_start, least(run_start + {run_length}, {times}) - 1)")
     return short.union(long).withColumn("copy", F.explode(copies)).drop(times, "run_start")
 

@@ -86,14 +86,13 @@ def _apply(
 ) -> None:
     """Add the rows of the uploads that stand, and take replaced ones out of the outdated loads."""
     earlier = [{"load_id": number} for number in outdated]
-    partitions = [*earlier, {"load_id": load_id}]
 
     def update(table: Table, added: DataFrame) -> DataFrame:
-        added = added.withColumn("load_id", F.lit(load_id))
-        if not outdated:
-            return lake.replace_partitions(table, added, partitions)
-        kept = lake.read_for_update(table, earlier).join(changes, "delivery_id", "anti")
-        return lake.rewrite(table, added.unionByName(kept), partitions)
+        if earlier:
+            kept = lake.read_for_update(table, earlier).join(changes, "delivery_id", "anti")
+            lake.rewrite(table, kept, earlier)
+        numbered = added.withColumn("load_id", F.lit(load_id))
+        return lake.replace_partitions(table, numbered, [{"load_id": load_id}])
 
     standing = changes.where("stands").select("delivery_id", "file_month")
     bronze = in_id_range(delivered, standing).join(standing, "delivery_id")
@@ -102,7 +101,7 @@ def _apply(
         partial(update, DELIVERED_SILVER, silver_trips(bronze, rules, keep=["delivery_id"])),
         partial(update, DELIVERED_REJECTED, rejected_trips(bronze, rules, keep=["delivery_id"])),
     )
-    require_reconciled(bronze, *(rows.where(F.col("load_id") == load_id) for rows in stored))
+    require_reconciled(bronze, *stored)
 
 
 def _note(load_id: int) -> str:

@@ -11,6 +11,7 @@ from meterlake.operators.demand import demand_by_hour
 from meterlake.operators.payments import payment_summary
 from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.operators.zones import borough_rollup, top_zones_by_revenue, top_zones_by_volume
+from meterlake.plans.refresh import require_finished
 from meterlake.session import side_by_side
 from meterlake.sources.csv_files import export_csv
 from meterlake.sources.lake import Lake
@@ -22,6 +23,7 @@ def export_reports(lake: Lake, folder: str, month: Month = DEFAULT_MONTH) -> Dat
 
     Returns the rows, trips and revenue of each file as read back, as control totals.
     """
+    require_finished(lake)
     hourly, zones, payments = map(lake.read, (GOLD_HOURLY, GOLD_ZONES, GOLD_PAYMENTS))
 
     def export(

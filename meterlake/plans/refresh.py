@@ -90,6 +90,12 @@ def full_refresh(
     return result
 
 
+def require_finished(lake: Lake) -> None:
+    """Raise if a refresh has begun and not ended, since Gold may then be a mix of old and new."""
+    if lake.read_note(_NOTE).get("resumable_for"):
+        raise RuntimeError("a refresh of this lake is unfinished; run it again first")
+
+
 class _Run:
     """One attempt at a refresh. It notes each finished table, for the next attempt to keep."""
 

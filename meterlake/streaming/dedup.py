@@ -8,6 +8,7 @@ from meterlake.functions.exact import finite
 from meterlake.operators.audits import RIDE
 from meterlake.schemas import PICKUP, trip_columns
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import temporary
 from meterlake.sources.tables import Table
 from meterlake.streaming.feed import start_job
 
@@ -32,26 +33,24 @@ def start_deduplication(
     """Append the first copy of every trip to ``UNIQUE_TRIPS``.
 
     A repeat may come any time later, so no watermark could ever clear streaming state. The table
-    itself is the memory instead: a batch is checked against the stored weeks of its pickups.
+    itself is the memory instead: a batch is checked against the stored weeks of its pickups. That
+    reads those weeks' keys once per batch, so a few large batches cost less than many small ones.
     """
-    week = F.expr(f"coalesce(unix_date(CAST({PICKUP} AS DATE)) DIV 7, 0)")
+    week = F.expr(f"coalesce(unix_date(CAST({PICKUP} AS DATE)) DIV 7, 0)").alias("pickup_week")
+    same_trip = F.expr(" AND ".join(f"{name} <=> seen_{name}" for name in TRIP_IDENTITY))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        weeks = [{"pickup_week": number} for (number,) in batch.select(week).distinct().collect()]
-        seen = (
-            lake.read_or_empty(UNIQUE_TRIPS, weeks)
-            .where(F.col("batch_id") < batch_id)
-            .select(*TRIP_IDENTITY, "batch_id")
-        )
-        # One grouping does both checks, and collapses a much repeated trip inside each task.
-        unseen = (
-            batch.unionByName(seen, allowMissingColumns=True)
-            .groupBy(*TRIP_IDENTITY)
-            .agg(F.count("batch_id").alias("stored"), *(F.first(n).alias(n) for n in _DETAILS))
-            .where("stored = 0")
-            .withColumns({"pickup_week": week, "batch_id": F.lit(batch_id)})
-        )
-        lake.replace_partitions(UNIQUE_TRIPS, unseen, [{"batch_id": batch_id}])
-
-    trips = delivered.withColumn("fare_amount", finite("fare_amount"))
-    return start_job(trips.select(*TRIP_IDENTITY, *_DETAILS), store, lake, "deduplication", every)
+        with temporary(batch.dropDuplicates(list(TRIP_IDENTITY)), "arrived_trips") as arrived:
+            weeks = [row.asDict() for row in arrived.select("pickup_week").distinct().collect()]
+            # Narrowing the stored trips first lets a small batch be broadcast to them.
+            repeats = (
+                lake.read_or_empty(UNIQUE_TRIPS, weeks)
+                .where(F.col("batch_id") < batch_id)
+                .selectExpr(*(f"{name} AS seen_{name}" for name in TRIP_IDENTITY))
+                .join(arrived, same_trip, "semi")
+            )
+            new = arrived.join(repeats, same_trip, "anti").withColumn("batch_id", F.lit(batch_id))
+            lake.replace_partitions(UNIQUE_TRIPS, new, [{"batch_id": batch_id}])
+
+    trips = delivered.select(*RIDE, finite("fare_amount").alias("fare_amount"), *_DETAILS, week)
+    return start_job(trips, store, lake, "deduplication", every)

@@ -20,6 +20,7 @@ from meterlake.network.paths import shortest_travel_times
 from meterlake.network.shifts import daily_fleet_size, shift_schedule
 from meterlake.queries import network
 from meterlake.schemas import DROPOFF, PICKUP
+from meterlake.session import side_by_side
 from tests.datasets import MONDAY, silver, trip
 from tests.support import assert_same_rows, rows, valid_trips
 
@@ -227,13 +228,19 @@ def fleet_of_feasible_schedule(schedule, trips: list[tuple], drives: dict) -> di
 
 def test_the_schedule_places_every_trip_in_a_feasible_shift(spark, any_data):
     trips = valid_trips(any_data)
+    schedule, times, sizes = side_by_side(
+        spark,
+        lambda: network.taxi_shift_schedule(spark, any_data),
+        lambda: network.zone_shortest_travel_times(spark, any_data),
+        lambda: network.daily_fleet_size(spark, any_data),
+    )
     fleet = fleet_of_feasible_schedule(
-        network.taxi_shift_schedule(spark, any_data),
+        schedule,
         list(zip(trips.pickup, trips.dropoff, trips.origin, trips.destination)),
-        {row[:2]: row[2] for row in rows(network.zone_shortest_travel_times(spark, any_data))},
+        {row[:2]: row[2] for row in rows(times)},
     )
     assert_same_rows(
-        network.daily_fleet_size(spark, any_data).select("pickup_date", "fleet_size", "trip_count"),
+        sizes.select("pickup_date", "fleet_size", "trip_count"),
         [(day, fleet[day], count) for day, count in Counter(trips.pickup_date).items()],
     )
 

@@ -87,6 +87,8 @@ def test_a_restart_redoes_only_what_a_stop_left_unfinished(lake, inputs, refresh
     with pytest.raises(Stopped):
         full_refresh(StoppingLake(lake, table), *inputs)
     assert table in GOLD or not any(map(lake.exists, GOLD))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        export_reports(lake, f"{lake.root.path}/exports")
 
     full_refresh(lake, *inputs)
     assert contents(lake) == contents(refreshed)
