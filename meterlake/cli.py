@@ -80,7 +80,7 @@ def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
     """Rebuild Silver, Rejected and Gold from one month's files, or finish a stopped rebuild."""
     lake = _lake(spark, given)
     refresh.full_refresh(lake, given.trips, given.zones, _rules(given))
-    return refresh.lake_status(lake).join(refresh.table_sizes(lake), ["table_name", "row_count"])
+    return refresh.lake_status(lake).join(refresh.table_sizes(lake), "table_name")
 
 
 def _export(spark: SparkSession, given: Arguments) -> DataFrame:

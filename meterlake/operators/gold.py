@@ -58,7 +58,10 @@ def gold_hourly_demand(silver: DataFrame) -> DataFrame:
 
 
 def gold_zone_performance(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Trips, revenue and means per pickup zone. Zones that the lookup lacks are left out."""
+    """Trips, revenue and means per pickup zone. Zones that the lookup lacks are left out.
+
+    The lookup's ids should be unique: one that it lists twice gets two rows with all its trips.
+    """
     return with_zone_names(trip_totals(silver, "pulocationid"), lookup).select(
         "borough",
         "zone",

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources.files import rows_per_file
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import SILVER, Table
@@ -13,36 +12,30 @@ from meterlake.sources.tables import SILVER, Table
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def _partition_files(stored: DataFrame, table: Table, small_below: int) -> DataFrame:
-    """Per partition of a table as read from the lake: its rows, files, small files and bytes."""
-    return (
-        rows_per_file(stored, *table.partition_by)
-        .groupBy(*table.partition_by)
-        .agg(
-            F.sum("count").alias("rows"),
-            F.count("*").alias("files"),
-            F.count_if(F.col("file_size") < small_below).alias("small_files"),
-            F.sum("file_size").alias("bytes"),
-        )
-    )
-
-
 def compact(lake: Lake, table: Table = SILVER, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition that has several files under half of ``file_bytes`` into fewer files.
 
     Returns every partition with its ``files_before`` and ``files_after``. Files are merged without
     a shuffle, one partition at a time, and go only after their replacement has been counted.
+    Partitions that need no work are not read.
     """
+    lake.finish_rewrite(table)
+    keys = list(table.partition_by)
     before = materialize(
-        _partition_files(lake.read_for_update(table), table, file_bytes // 2), "partition_files"
+        lake.files(table)
+        .groupBy(keys)
+        .agg(
+            F.count("*").alias("files_before"),
+            F.count_if(F.col("length") < file_bytes / 2).alias("small_files"),
+            F.sum("length").alias("bytes"),
+        ),
+        "partition_files",
     )
     for found in before.where("small_files > 1").collect():
-        partition = {key: found[key] for key in table.partition_by}
-        rows = lake.read_or_empty(table, [partition])
-        files = min(math.ceil(found.bytes / file_bytes), found.files - 1)
-        lake.rewrite(table, rows, [partition], expected_rows=found.rows, max_files=files)
-
-    after = _partition_files(lake.read(table), table, file_bytes // 2)
-    return before.selectExpr(*table.partition_by, "files AS files_before").join(
-        after.selectExpr(*table.partition_by, "files AS files_after"), list(table.partition_by)
-    )
+        partition = [{key: found[key] for key in keys}]
+        rows = lake.read_or_empty(table, partition)
+        files = min(math.ceil(found.bytes / file_bytes), found.files_before - 1)
+        lake.rewrite(table, rows, partition, expected_rows=rows.count(), max_files=files)
+
+    after = lake.files(table).groupBy(keys).agg(F.count("*").alias("files_after"))
+    return before.select(*keys, "files_before").join(after, keys)

@@ -21,7 +21,7 @@ from meterlake.operators.split import rejected_trips, silver_trips
 from meterlake.plans.landing import register_bronze
 from meterlake.session import side_by_side
 from meterlake.sources.csv_files import scan_lookup
-from meterlake.sources.files import files_fingerprint, rows_per_file
+from meterlake.sources.files import files_fingerprint
 from meterlake.sources.lake import Lake, RowCountError
 from meterlake.sources.tables import GOLD_HOURLY, GOLD_PAYMENTS, GOLD_ZONES, REJECTED, SILVER, Table
 from meterlake.sources.trips import scan_trips
@@ -143,13 +143,12 @@ def lake_status(lake: Lake, tables: Sequence[Table] = DERIVED_TABLES) -> DataFra
 
 
 def table_sizes(lake: Lake, tables: Sequence[Table] = DERIVED_TABLES) -> DataFrame:
-    """Per stored table: its rows, and the files and bytes that a full scan of them reads."""
+    """Per stored table: the files and bytes that a full scan of it reads."""
     sizes = (
-        rows_per_file(lake.read(table)).agg(
+        lake.files(table).agg(
             F.lit(table.name).alias("table_name"),
-            count_sum("count").alias("row_count"),
             F.count("*").alias("files"),
-            count_sum("file_size").alias("bytes"),
+            count_sum("length").alias("bytes"),
         )
         for table in tables
     )

@@ -46,8 +46,17 @@ class Lake:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has data files, or a stopped rewrite that will bring them back."""
-        files = "*=*/" * len(table.partition_by) + "part-*"
-        return bool(self.root.glob(f"{table.folder}/{files}") or self._pending_rewrite(table))
+        if self._pending_rewrite(table):
+            return True
+        return (self.root / table.folder).exists() and not self.files(table).isEmpty()
+
+    def files(self, table: Table) -> DataFrame:
+        """The ``length`` and partition values of each data file, from the listing alone."""
+        values = (
+            f"CAST(regexp_extract(path, '.*/{key}=([^/]*)') AS {table.columns[key]}) AS {key}"
+            for key in table.partition_by
+        )
+        return self.spark.read.load(self.path(table), "binaryFile").selectExpr("length", *values)
 
     def read(self, table: Table) -> DataFrame:
         """The table's stored rows. Needs no catalog entry, so it works in any session."""
@@ -60,7 +69,7 @@ class Lake:
 
     def read_for_update(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """As ``read_or_empty``, for the job that owns the table: finishes a stopped rewrite."""
-        self._finish_rewrite(table)
+        self.finish_rewrite(table)
         return self.read_or_empty(table, partitions)
 
     def register(self, table: Table, path: str | None = None) -> None:
@@ -102,13 +111,13 @@ class Lake:
         One that gets no rows is emptied. If none are given, whichever partitions the rows fall in
         are replaced, and the whole table is returned.
         """
-        self._finish_rewrite(table)
+        self.finish_rewrite(table)
         self._overwrite(table, rows, partitions or ())
         return self.read_or_empty(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table. A stop may leave only some of them added."""
-        self._finish_rewrite(table)
+        self.finish_rewrite(table)
         if (self.root / f"{table.folder}/_temporary").exists():
             # A killed write left task output here, which Hadoop would commit along with ours.
             self.rewrite(table, self.read(table).union(table.project(rows)))
@@ -145,10 +154,19 @@ class Lake:
             raise
         pending = {"copy": copy.name, "partitions": partitions, "max_files": max_files}
         self.write_note(f"{table.name}.rewrite", pending)
-        self._finish_rewrite(table)
+        self.finish_rewrite(table)
         copy.discard()
         return self.read_or_empty(table, partitions)
 
+    def finish_rewrite(self, table: Table) -> None:
+        """Put the copy of a rewrite that is under way, or was stopped, in the table's place."""
+        if pending := self._pending_rewrite(table):
+            copy = self._scan(table, f"{self.root.path}/staging/{pending['copy']}")
+            if pending["max_files"]:
+                copy = copy.coalesce(pending["max_files"])
+            self._overwrite(table, copy, pending["partitions"])
+            self._forget_rewrite(table)
+
     def read_note(self, name: str) -> dict:
         """What a job last noted about its progress. A note that was cut short counts as none."""
         note = self.root / f"notes/{name}.json"
@@ -163,14 +181,6 @@ class Lake:
     def _pending_rewrite(self, table: Table) -> dict:
         return self.read_note(f"{table.name}.rewrite")
 
-    def _finish_rewrite(self, table: Table) -> None:
-        if pending := self._pending_rewrite(table):
-            copy = self._scan(table, f"{self.root.path}/staging/{pending['copy']}")
-            if pending["max_files"]:
-                copy = copy.coalesce(pending["max_files"])
-            self._overwrite(table, copy, pending["partitions"])
-            self._forget_rewrite(table)
-
     def _forget_rewrite(self, table: Table) -> None:
         if self._pending_rewrite(table):
             self.write_note(f"{table.name}.rewrite", {})

@@ -15,12 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs spend their time planning and compiling, not running.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
+            # Each query runs on several data folders, and need not be compiled for each.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.ui.explainMode": "simple",
             # A zone with clock changes, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

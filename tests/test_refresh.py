@@ -54,7 +54,7 @@ def test_every_layer_is_queryable_by_name(spark, refreshed):
 
 
 def test_sizes_are_those_of_the_files(refreshed):
-    sizes = {name: (files, size) for name, _, files, size in rows(table_sizes(refreshed))}
+    sizes = {name: (files, size) for name, files, size in rows(table_sizes(refreshed))}
     for table in DERIVED_TABLES:
         files = data_files(refreshed, table)
         assert sizes[table.name] == (len(files), sum(file.stat().st_size for file in files))

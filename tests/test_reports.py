@@ -8,9 +8,11 @@ from fractions import Fraction
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from meterlake.functions.exact import money_sum
 from meterlake.operators import audits, demand, fleet, gold, payments, zones
 from meterlake.operators.order_stats import MEDIAN, order_statistics
 from meterlake.operators.zone_history import zone_revenue_as_of
+from meterlake.queries import inputs
 from tests.datasets import MONDAY, frame, revision, silver, trip, zone
 from tests.support import assert_same_rows, rows
 
@@ -27,6 +29,22 @@ def zone_table(spark, revenues):
     return gold.gold_zone_performance(silver(spark, trips + [trip(route=(99, 1))]), lookup)
 
 
+def test_every_view_of_silver_adds_up_to_the_same_trips_and_revenue(spark, small_data):
+    trips, hourly = inputs.silver(spark, small_data), inputs.hourly_gold(spark, small_data)
+    expected = rows(trips.agg(F.count("*"), money_sum("total_amount")))
+    for table in (hourly, inputs.zone_gold(spark, small_data), gold.gold_payment_analysis(trips)):
+        assert rows(table.agg(F.sum("trip_count"), money_sum("total_revenue"))) == expected
+    direct = demand.demand_by_hour_from_silver(trips)
+    assert rows(demand.demand_by_hour(hourly).select(direct.columns)) == rows(direct)
+
+
+def test_trips_count_once_for_each_lookup_row_of_their_zone(spark):
+    trips = silver(spark, [trip(route=(n, 1)) for n in (1, 2, 3)])
+    lookup = frame(spark, [zone(1), zone(1), zone(2, borough="South")], "bronze_lookup")
+    rollup = zones.borough_rollup(gold.gold_zone_performance(trips, lookup))
+    assert rows(rollup) == [("North", 2, 27.0, 13.5), ("South", 1, 13.5, 13.5)]
+
+
 def test_tied_hours_share_a_rank_and_the_earlier_is_the_peak(spark):
     hourly = gold.gold_hourly_demand(silver(spark, [trip(later(m)) for m in (0, 0, 60, 60, 120)]))
     assert rows(demand.hour_demand_rank(hourly)) == [(8, 2, 1), (9, 2, 1), (10, 1, 3)]
