@@ -50,6 +50,10 @@ def number_within(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> Da
         before = F.sum("count").over(Window.partitionBy(*keys).orderBy("part")) - F.col("count")
         starts = dealt.groupBy(*keys, "part").count().select(*keys, "part", before.alias(name))
         in_part = F.row_number().over(Window.partitionBy(*keys, "part").orderBy(*rows.columns))
-        number = F.col(name) + in_part - 1
-        numbered = numbered.join(starts, [*keys, "part"]).withColumn(name, number)
+        # Numbering first leaves the rows partitioned and sorted as the join needs them.
+        numbered = (
+            numbered.withColumn("in_part", in_part)
+            .join(starts, [*keys, "part"])
+            .withColumn(name, F.expr(f"{name} + in_part - 1"))
+        )
     return numbered.select(*rows.columns, *groupings)

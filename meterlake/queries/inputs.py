@@ -19,8 +19,10 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current month's Gold table by date and hour."""
     return gold_hourly_demand(silver(spark, data_dir))
 
 
 def zone_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current month's Gold table by pickup zone."""
     return gold_zone_performance(silver(spark, data_dir), read_zones(spark, data_dir))

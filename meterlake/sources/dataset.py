@@ -26,6 +26,7 @@ def read_trips(spark: SparkSession, data_dir: str, name: str = "bronze_trips") -
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup."""
     return read_table(spark, data_dir, "bronze_lookup")
 
 
