@@ -109,7 +109,7 @@ def _load_deliveries(spark: SparkSession, given: Arguments) -> DataFrame:
 def _merge_late(spark: SparkSession, given: Arguments) -> DataFrame:
     """Merge late uploads into an hourly table that starts from the lake's Silver."""
     lake = _lake(spark, given)
-    if not lake.exists(late_merge.MERGED_HOURLY):
+    if given.afresh or not lake.exists(late_merge.MERGED_HOURLY):
         late_merge.start_hourly_table(lake, lake.read(SILVER))
     log, delivered = spark.read.parquet(given.log), scan_trips(spark, given.trips)
     return late_merge.merge_late_trips(lake, log, delivered, _rules(given))
@@ -118,7 +118,7 @@ def _merge_late(spark: SparkSession, given: Arguments) -> DataFrame:
 def _merge_zones(spark: SparkSession, given: Arguments) -> DataFrame:
     """Apply revisions to a stored zone dimension that starts from the zone CSV."""
     lake = _lake(spark, given)
-    if not lake.exists(zone_merge.LATEST_ZONE_VERSIONS):
+    if given.afresh or not lake.exists(zone_merge.LATEST_ZONE_VERSIONS):
         zone_merge.start_zone_table(lake, scan_lookup(spark, given.zones))
     return zone_merge.merge_zone_revisions(lake, spark.read.parquet(given.revisions))
 
@@ -196,9 +196,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_rules(_add(commands, "refresh", _refresh, "trips", "zones"))
     _add_month(_add(commands, "export", _export, "to"))
     _add_rules(_add(commands, "replay", _replay, "trips", "zones"))
-    _add_rules(_add(commands, "merge-late", _merge_late, "log", "trips"))
     _add_rules(_add(commands, "load-deliveries", _load_deliveries, "log", "trips"), one_month=False)
-    _add(commands, "merge-zones", _merge_zones, "zones", "revisions")
+
+    command = _add(commands, "merge-late", _merge_late, "log", "trips")
+    command.add_argument("--afresh", action="store_true", help="start over, as after a refresh")
+    _add_rules(command)
+
+    command = _add(commands, "merge-zones", _merge_zones, "zones", "revisions")
+    command.add_argument("--afresh", action="store_true", help="start over from the zone CSV")
 
     command = _add(commands, "backfill", _backfill)
     command.add_argument(

@@ -6,7 +6,7 @@ makes a sum ten times slower and lets one absurd amount overflow the job. These
 the decimal answer with double arithmetic alone.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A sum and a division leave a relative error of a few 2**-53. Scaling up by slightly more lifts a
@@ -20,17 +20,17 @@ def finite(column: str) -> Column:
     return F.expr(f"IF(abs({column}) < double('inf'), {column}, NULL)")
 
 
-def exact_sum(amount: str, over: WindowSpec | None = None) -> Column:
+def exact_sum(amount: str, over: str | None = None) -> Column:
     """The sum of a column or SQL expression, the same for any partitioning or row order.
 
     Each amount is split into whole cents and a remainder in units of 1e-8. Whole numbers add up
-    in a double without error until 2**53, which is 90 trillion dollars.
+    in a double without error until 2**53, which is 90 trillion dollars. ``over`` is a SQL window
+    definition, if the sum is to run over one.
     """
-    cents = F.sum(F.expr(f"rint(({amount}) * 100)"))
-    remainder = F.sum(F.expr(f"rint((({amount}) - rint(({amount}) * 100) / 100) * 1e8)"))
-    if over is not None:
-        cents, remainder = cents.over(over), remainder.over(over)
-    return (cents + remainder / 1e6) / 100
+    window = "" if over is None else f" OVER ({over})"
+    cents = f"rint(({amount}) * 100)"
+    remainder = f"rint((({amount}) - {cents} / 100) * 1e8)"
+    return F.expr(f"(sum({cents}){window} + sum({remainder}){window} / 1e6) / 100")
 
 
 def rounded(value: Column, places: int = 2) -> Column:

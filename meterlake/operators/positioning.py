@@ -59,14 +59,15 @@ def airport_share_by_hour(silver: DataFrame, lookup: DataFrame) -> DataFrame:
         .when(F.col("to_airport"), "to_airport")
         .otherwise("city")
     )
-    hour = Window.partitionBy("pickup_hour")
+    hour_trips = F.sum("trip_count").over(Window.partitionBy("pickup_hour"))
+    hour_revenue = exact_sum("revenue_sum", over="PARTITION BY pickup_hour")
     return trip_totals(marked, "pickup_hour", direction.alias("direction")).select(
         "pickup_hour",
         "direction",
         "trip_count",
         F.expr("revenue_sum / trip_count AS revenue_per_trip"),
-        percent("trip_count", F.sum("trip_count").over(hour)).alias("pct_of_hour_trips"),
-        percent("revenue_sum", exact_sum("revenue_sum", over=hour)).alias("pct_of_hour_revenue"),
+        percent("trip_count", hour_trips).alias("pct_of_hour_trips"),
+        percent("revenue_sum", hour_revenue).alias("pct_of_hour_revenue"),
     )
 
 

@@ -31,12 +31,12 @@ def revenue_concentration(
 
     Zones tied with the last one of a cut are all included.
     """
-    richest_first = Window.orderBy(F.desc("total_revenue"))
+    richest_first = "ORDER BY total_revenue DESC"
     return (
         zones.select(
-            F.row_number().over(richest_first).cast("bigint").alias("zones_included"),
+            F.expr(f"bigint(row_number() OVER ({richest_first})) AS zones_included"),
             exact_sum("total_revenue", over=richest_first).alias("included"),
-            exact_sum("total_revenue", over=Window.partitionBy()).alias("overall"),
+            exact_sum("total_revenue", over="").alias("overall"),
         )
         .where(F.col("zones_included").isin(*cuts))
         .select("zones_included", percent("included", "overall", 1).alias("pct_of_total_revenue"))

@@ -46,11 +46,14 @@ def test_a_month_is_refreshed_replayed_compacted_and_exported(run, data, tmp_pat
     assert boroughs.read_text().splitlines()[1] == '"North","2","27.0","13.5"'
 
 
-def test_history_and_zones_are_maintained(run, data):
+def test_history_and_zones_are_maintained(run, data, tmp_path):
     file = ("--file", "2025-01", f"{data}/bronze_trips.parquet")
     assert run("silver_trips_history", "backfill", *file) == 2
     zones = ("--zones", f"{data}/zones.csv", "--revisions", f"{data}/zone_revisions.parquet")
     assert run("zones", "merge-zones", *zones) == 2
+    (tmp_path / "zones.csv").write_text("id,borough,zone,area\n")
+    assert run("zones", "merge-zones", *zones) == 2
+    assert run("zones", "merge-zones", *zones, "--afresh") == 1
 
 
 def test_streams_catch_up_and_end(run, data, tmp_path):
