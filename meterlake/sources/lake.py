@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlake.functions.literals import sql_name, sql_text
 from meterlake.sources.files import Location
-from meterlake.sources.scratch import FreshFolder, scratch_folder
+from meterlake.sources.scratch import FreshFolder, ScratchSpace, scratch_folder
 from meterlake.sources.tables import Table
 
 # Each entry has values for some of a table's partition columns, and matches any value of the rest.
@@ -33,8 +33,9 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's scratch folder, with a database of its own."""
+        """A new, empty lake with a database of its own. Both go when the program ends."""
         folder = scratch_folder(spark, "lake")
+        ScratchSpace.of(spark).databases.append(folder.name)
         return cls(spark, folder.path, folder.name)
 
     def path(self, table: Table) -> str:

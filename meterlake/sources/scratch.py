@@ -1,18 +1,28 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Every executor can reach that folder, so what is stored there outlives the loss of any of them.
+Each application works in a new folder below it, which is removed when the program ends.
 """
 
+import atexit
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
+from threading import RLock
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.literals import sql_name
 from meterlake.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
+_LOCK = RLock()
+_SPACES: dict[str, "ScratchSpace"] = {}
 
 
 class FreshFolder(Location):
@@ -31,17 +41,69 @@ class FreshFolder(Location):
         self._system.delete(self._path, True)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
-    """A new folder under ``<spark.checkpoint.dir>/meterlake/<application id>``."""
+class ScratchSpace:
+    """The owner of one application's scratch folders and databases."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = FreshFolder(Location(spark, _shared_folder(spark)), "meterlake")
+        self.databases: list[str] = []
+        self.package_shipped = False
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "ScratchSpace":
+        """The space of the session's application, which is cleared when the program ends."""
+        application = spark.sparkContext.applicationId
+        with _LOCK:
+            if application not in _SPACES:
+                _SPACES[application] = cls(spark)
+                atexit.register(_SPACES[application]._clear_at_exit)
+            return _SPACES[application]
+
+    def clear(self) -> None:
+        """Remove everything, when the application has no more use for the library or its results.
+
+        Databases can be dropped only while Spark runs, so call this before ``spark.stop()``.
+        """
+        try:
+            while self.databases and self.spark.sparkContext._jsc is not None:
+                self.spark.sql(f"DROP DATABASE IF EXISTS {sql_name(self.databases.pop())} CASCADE")
+        finally:
+            self.root.discard()
+
+    def _clear_at_exit(self) -> None:
+        with suppress(Py4JError, ConnectionError):  # the JVM may have ended first
+            self.clear()
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-"))
-        shared = context.getCheckpointDir()
-    parent = f"{shared.rstrip('/')}/meterlake/{context.applicationId}"
-    return FreshFolder(Location(spark, parent), label)
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+    return (shared or tempfile.gettempdir()).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
+    """A new folder in the application's scratch space."""
+    return FreshFolder(ScratchSpace.of(spark).root, label)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the application's Python workers import this package without having it installed."""
+    space = ScratchSpace.of(spark)
+    with _LOCK:
+        if space.package_shipped:
+            return
+        package, content = Path(__file__).parents[1], io.BytesIO()
+        if package.is_dir():  # otherwise it was submitted as an archive, which Spark ships itself
+            with zipfile.ZipFile(content, "w") as archive:
+                for module in package.rglob("*.py"):
+                    archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+            target = space.root / f"{space.root.name}.zip"
+            target.write_bytes(content.getvalue())
+            spark.sparkContext.addPyFile(target.uri)
+        space.package_shipped = True
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
