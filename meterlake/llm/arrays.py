@@ -9,6 +9,11 @@ def bit_width(values: np.ndarray) -> int:
     return int(values.max(initial=0)).bit_length()
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The values in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys, and where each came from. Equal keys keep their order."""
     index_bits = len(keys).bit_length()

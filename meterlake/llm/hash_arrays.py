@@ -22,9 +22,9 @@ import numpy as np
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from meterlake.llm.arrays import places_by_value, sort_tuples
+from meterlake.llm.arrays import narrow, places_by_value, sort_tuples
 
-_HEADER_FIELDS = 7
+_HEADER_FIELDS = 8
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ class HashTable:
     ) -> None:
         """Store a record, a column of ``records``, for each key. A retried task may do so again."""
         order, first = sort_tuples(records)
-        values = records[:, order[first]].astype(np.int64)
+        values = narrow(records[:, order[first]])
         codes = np.empty(len(keys), np.min_scalar_type(values.shape[1]))
         codes[order] = first.cumsum() - 1
         bits = max(1, (len(keys) // 8).bit_length())
@@ -59,42 +59,34 @@ class HashTable:
         buckets, tags = _split_keys(keys[order], bits, tag_bytes)
         sizes = np.bincount(buckets, minlength=1 << bits)
         directory = np.append(0, sizes.cumsum()).astype(np.uint32)
-        header = np.array([bits, sizes.max(), len(keys), tag_bytes, codes.itemsize, *values.shape])
+        widths = (values.itemsize, tag_bytes, codes.itemsize)
+        header = np.array([bits, sizes.max(), len(keys), *values.shape, *widths])
         arrays = (header, values, tags, directory, codes[order])
-        _publish(f"{self.folder}/{shard}.bin", (array.tobytes() for array in arrays))
+        aligned = (array.tobytes() + bytes(-array.nbytes % 8) for array in arrays)
+        _publish(f"{self.folder}/{shard}.bin", aligned)
 
     def records(self, keys: np.ndarray) -> np.ndarray:
         """The record of each key as a column; zeros for one that is absent."""
         records = np.zeros((self.fields, len(keys)), np.int64)
-        for _, shard, asked, places in self._matches(keys):
-            records[:, asked] = shard.values.take(shard.codes[places], axis=1)
-        return records
-
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        """A small number for each key that no other key has; -1 for one that is absent."""
-        numbers = np.full(len(keys), -1)
-        for index, _, asked, places in self._matches(keys):
-            numbers[asked] = places * self.shards + index
-        return numbers
-
-    def _matches(self, keys: np.ndarray):
         for index, asked in places_by_value(self.shard_of(keys)):
             shard = _open_shard(f"{self.folder}/{index}.bin")
             if len(shard.tags):
                 found, places = shard.find(keys[asked])
-                yield index, shard, asked[found], places[found]
+                records[:, asked[found]] = shard.values.take(shard.codes[places[found]], axis=1)
+        return records
 
 
 class _Shard:
     def __init__(self, memory: mmap.mmap):
         def next_array(kind: str, length: int) -> np.ndarray:
             array = np.frombuffer(memory, kind, length, memory.tell())
-            memory.seek(memory.tell() + array.nbytes)
+            memory.seek(memory.tell() + array.nbytes + -array.nbytes % 8)
             return array
 
         header = next_array("i8", _HEADER_FIELDS).tolist()
-        self.bits, self.largest_bucket, size, tag_bytes, code_bytes, fields, distinct = header
-        self.values = next_array("i8", fields * distinct).reshape(fields, distinct)
+        self.bits, self.largest_bucket, size, fields, distinct, *widths = header
+        value_bytes, tag_bytes, code_bytes = widths
+        self.values = next_array(f"u{value_bytes}", fields * distinct).reshape(fields, distinct)
         self.tags = next_array(f"u{tag_bytes}", size)
         self.directory = next_array("u4", (1 << self.bits) + 1)
         self.codes = next_array(f"u{code_bytes}", size)

@@ -95,9 +95,9 @@ class KneserNeyModel:
     def _score_texts(self, texts: pa.Array) -> pa.StructArray:
         words = split_words(texts, lower=True)
         keys, codes = ngram_counts.token_keys(words), ngram_counts.token_codes(words)
-        [counts] = self.vocabulary.records(keys)
+        counts, ids = self.vocabulary.records(keys)
         mass = self.train_tokens + BASELINE_PSEUDOCOUNT * (self.distinct_tokens + 1)
-        tokens = ngram_counts.padded_tokens(words, self.vocabulary.numbers(keys), len(self.tables))
+        tokens = ngram_counts.padded_tokens(words, ids, len(self.tables))
         lengths = words.counts + 1
 
         def per_text(values: np.ndarray) -> np.ndarray:

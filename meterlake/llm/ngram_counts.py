@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from meterlake.llm.arrays import places_by_value, ranges, sort_tuples
+from meterlake.llm.arrays import narrow, places_by_value, ranges, sort_tuples
 from meterlake.llm.hash_arrays import HashTable, scramble
 from meterlake.llm.texts import Words, as_objects, chunks, split_words, whole_text
+from meterlake.session import overridden
 from meterlake.sources.scratch import temporary
 
 # A record holds the n-gram's adjusted count. Below the highest order it also describes the n-gram
 # as a context: the sum of its followers' counts, and how many have 1, 2, and 3 or more.
 CONTEXT_FIELDS = 4
-BEGIN, UNKNOWN = 0, 1
+UNKNOWN, BEGIN, FIRST_ID = 0, 1, 2
 _END = b" "  # which no word can be
 _CHUNK_BYTES = 1 << 22
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BLOCKS = "shard long, block binary, tally array<long>"
 _BLOCK_SCHEMA = pa.schema(
@@ -38,16 +40,25 @@ _BLOCK_SCHEMA = pa.schema(
 
 
 def count_vocabulary(docs: DataFrame, folder: str, shard_size: int) -> tuple[HashTable, int, int]:
-    """Store each token's count. Returns the table and the numbers of all and of distinct tokens."""
+    """Store each token's count and id. Returns that table, and how many tokens and ids there are.
+
+    Frequent tokens get small ids, which is what lets blocks of n-grams compress.
+    """
     partial_counts = _texts(docs).mapInArrow(_count_tokens, "key long, count long")
     totals = partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
-    with temporary(totals, "vocabulary") as counts:
+    with (
+        overridden(docs.sparkSession, _FREE_SHUFFLE_FILES),
+        temporary(totals, "vocabulary") as counts,
+    ):
         tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-        table = HashTable(folder, max(1, math.ceil(distinct / shard_size)), 1)
+        table = HashTable(folder, max(1, math.ceil(distinct / shard_size)), fields=2)
 
         def store(rows: pa.Table) -> pa.Table:
-            keys, values = (rows[name].drop_null().to_numpy() for name in ("key", "count"))
-            table.write_shard(rows["shard"][0].as_py(), keys.view(np.uint64), values[None], 8)
+            shard = rows["shard"][0].as_py()
+            ranked = rows.drop_null().sort_by([("count", "descending"), ("key", "ascending")])
+            ids = FIRST_ID + shard + table.shards * np.arange(len(ranked))
+            records = np.stack([ranked["count"].to_numpy(), ids])
+            table.write_shard(shard, ranked["key"].to_numpy().view(np.uint64), records, 8)
             return rows.select(["shard"])[:1]
 
         dealt = counts.withColumn("shard", F.pmod("key", F.lit(table.shards)))
@@ -66,7 +77,8 @@ def count_ngrams(
     for order in range(len(tables), 0, -1):
         grouped = _by_shard(blocks, tables[order - 1])
         blocks = grouped.applyInArrow(_shard_summer(tables, order), _BLOCKS)
-    sums = blocks.select(F.posexplode("tally")).groupBy("pos").sum("col").collect()
+    with overridden(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        sums = blocks.select(F.posexplode("tally")).groupBy("pos").sum("col").collect()
     tally = np.array([total for _, total in sorted(sums)]).reshape(-1, 4)
     return tally[1:], tally[0]
 
@@ -81,12 +93,12 @@ def token_codes(words: Words) -> np.ndarray:
     return np.insert(words.codes, words.counts.cumsum(), len(words.distinct))
 
 
-def padded_tokens(words: Words, numbers: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def padded_tokens(words: Words, id_of: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids with ``order - 1`` begin markers before each text, and where the tokens stand."""
     lengths = words.counts + 1
     places = ranges(np.cumsum(lengths + order - 1) - lengths, lengths)
     ids = np.full(places[-1] + 1, BEGIN)
-    ids[places] = numbers[token_codes(words)] + UNKNOWN + 1
+    ids[places] = id_of[token_codes(words)]
     return ids, places
 
 
@@ -131,8 +143,8 @@ def _highest_order(
 ) -> Iterator[pa.RecordBatch]:
     order = len(tables)
     for words in _word_chunks(batches):
-        ids, places = padded_tokens(words, vocabulary.numbers(token_keys(words)), order)
-        grams = _narrow(ids)[places - np.arange(order)[::-1, None]]
+        ids, places = padded_tokens(words, vocabulary.records(token_keys(words))[1], order)
+        grams = narrow(ids)[places - np.arange(order)[::-1, None]]
         yield _deal(tables[-1], *_sum_by_gram(grams, np.ones((1, len(places)), np.uint8)))
 
 
@@ -168,16 +180,12 @@ def _shard_summer(tables: Sequence[HashTable], order: int):
     return sum_shard
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
 def _sum_by_gram(grams: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams, which are columns, in sorted order, and the sums of their records."""
     order, first = sort_tuples(grams)
     last = np.flatnonzero(np.roll(first, -1))
     running = (field[order].cumsum(dtype=np.int64)[last] for field in records)
-    sums = np.stack([_narrow(np.diff(totals, prepend=0)) for totals in running])
+    sums = np.stack([narrow(np.diff(totals, prepend=0)) for totals in running])
     return grams.take(order[last], axis=1), sums
 
 
@@ -186,19 +194,30 @@ def _deal(table: HashTable, grams: np.ndarray, records: np.ndarray) -> pa.Record
     missing = np.zeros((table.fields - len(records), grams.shape[1]), np.uint8)
     matrix = np.vstack([grams, records, missing])
     compressor = zstandard.ZstdCompressor(level=1)
-    blocks = {}
-    for shard, places in places_by_value(table.shard_of(_keys(grams))):
-        # Bytes of the same significance stand together, which lets sorted ids compress.
-        planes = matrix.take(places, axis=1).view(np.uint8).reshape(-1, matrix.itemsize).T
-        blocks[shard] = bytes([matrix.itemsize]) + compressor.compress(planes.tobytes())
+    blocks = {
+        shard: _pack(matrix.take(places, axis=1), compressor)
+        for shard, places in places_by_value(table.shard_of(_keys(grams)))
+    }
     columns = [list(blocks), list(blocks.values()), [None] * len(blocks)]
     return pa.record_batch(columns, schema=_BLOCK_SCHEMA)
 
 
+def _pack(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Compress each byte position of each row on its own, the sorted first row as differences."""
+    matrix[0, 1:] = np.diff(matrix[0])
+    planes = matrix.view(np.uint8).reshape(*matrix.shape, -1).transpose(2, 0, 1).copy()
+    stream, parts = compressor.compressobj(matrix.nbytes), [bytes([matrix.itemsize])]
+    for plane in planes.reshape(-1, matrix.shape[1]):
+        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
+
+
 def _unpack(blocks: list[bytes], height: int) -> np.ndarray:
     decompressor = zstandard.ZstdDecompressor()
     parts = [np.empty((height, 0), np.uint8)]
     for block in blocks:
         planes = np.frombuffer(decompressor.decompress(block[1:]), np.uint8).reshape(block[0], -1)
-        parts.append(np.stack(planes, axis=1).view(f"u{block[0]}").reshape(height, -1))
+        matrix = np.stack(planes, axis=1).view(f"u{block[0]}").reshape(height, -1)
+        matrix[0] = matrix[0].cumsum()
+        parts.append(matrix)
     return np.hstack(parts)

@@ -7,9 +7,10 @@ import pytest
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from meterlake.llm import hash_arrays, ngram_counts
+from meterlake.llm import hash_arrays
 from meterlake.llm.hash_arrays import HashTable, scramble
 from meterlake.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts
+from meterlake.llm.ngram_counts import BEGIN, FIRST_ID, UNKNOWN
 from meterlake.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, words_of
 from tests.support import comparable, rows
@@ -96,8 +97,8 @@ def test_a_stored_model_gives_probabilities_that_add_up_to_one(spark, tmp_path):
     trained = KneserNeyModel.train(docs, folder=str(tmp_path / "a model"))
     model = KneserNeyModel.load(spark, str(tmp_path / "a model"))
     assert model == trained
-    choices = range(ngram_counts.UNKNOWN, ngram_counts.UNKNOWN + model.distinct_tokens + 1)
-    for context in [(0, 0), (0, 3), (4, 3), (1, 5), (5, 1)]:
+    choices = [UNKNOWN, *range(FIRST_ID, FIRST_ID + model.distinct_tokens)]
+    for context in [(BEGIN, BEGIN), (BEGIN, 3), (4, 3), (UNKNOWN, 5), (5, UNKNOWN)]:
         ids = np.array([(*context, choice) for choice in choices]).ravel()
         assert model.probabilities(ids, np.arange(2, len(ids), 3)).sum() == pytest.approx(1)
 
