@@ -27,7 +27,7 @@ _PIECES = regex.compile(
 )
 # The bytes with which a white space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 1_000_000, 32
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 640_000, 32
 _CHUNK_BYTES = 1 << 22
 _GONE = -1
 

@@ -34,12 +34,16 @@ def word_count(text: Column) -> Column:
 def map_texts(
     docs: DataFrame, function: Callable[[pa.Array], pa.Array], kind: str, chunk_bytes: int = 1 << 19
 ) -> Column:
-    """A column that ``function`` computes from Arrow arrays of the texts as UTF-8 bytes."""
+    """A column that ``function`` computes from Arrow arrays of the texts as UTF-8 bytes.
+
+    Each chunk's results go back at once, so a worker never holds those of a whole batch.
+    """
     ship_package(docs.sparkSession)
 
     @F.arrow_udf(kind)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, chunks(texts, chunk_bytes))
 
     # Marked so only to keep the optimizer from running it once more for each filter on its result.
     return over_texts.asNondeterministic()(whole_text().cast("binary"))
