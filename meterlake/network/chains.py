@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from meterlake.sources.scratch import scratch_folder
+from meterlake.sources.scratch import materialize
 
 _NONE = -1
 _CHAINS = "trip_id bigint, earlier_id bigint, shift_id bigint, position bigint"
@@ -16,6 +16,7 @@ def follow_chains(trips: DataFrame) -> DataFrame:
     A chain's first trip has the ``shift_id``; each other has the ``earlier_id`` of the one before.
     Pointer jumping doubles how far back a trip points with every step. It first runs in memory
     within each ``block``, which must be small enough for that, and then by joins across blocks.
+    Those rewrite only the trips that have not reached the start of their chain.
     """
 
     def jump_within(block: pd.DataFrame) -> pd.DataFrame:
@@ -28,19 +29,19 @@ def follow_chains(trips: DataFrame) -> DataFrame:
                 column[inside] = column[target]
         return pd.DataFrame(np.column_stack([ids, earlier, shift, position]))
 
-    stored = scratch_folder(trips.sparkSession, "chains")
-    chains = stored.store(
+    chains = materialize(
         trips.selectExpr("trip_id", "earlier_id", "shift_id", "1L AS position", "block")
         .fillna(_NONE)
         .groupBy("block")
-        .applyInPandas(jump_within, _CHAINS)
+        .applyInPandas(jump_within, _CHAINS),
+        "chains",
     )
-    while not (pointing := chains.where(f"earlier_id <> {_NONE}")).isEmpty():
+    latest = chains
+    while not (pointing := latest.where(f"earlier_id <> {_NONE}")).isEmpty():
         targets = chains.toDF("earlier_id", "next_target", "target_shift", "skipped")
         advanced = pointing.join(targets, "earlier_id").selectExpr(
             "trip_id", "next_target", "target_shift", "position + skipped"
         )
-        previous, stored = stored, scratch_folder(trips.sparkSession, "chains")
-        chains = stored.store(chains.where(f"earlier_id = {_NONE}").union(advanced))
-        previous.discard()
+        latest = materialize(advanced.toDF(*chains.columns), "chains")
+        chains = chains.where(f"earlier_id = {_NONE}").union(latest)
     return chains.drop("earlier_id")

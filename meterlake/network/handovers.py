@@ -1,102 +1,123 @@
-"""Matching one day's dropoffs to later pickups, on counts of taxis per zone and time slot."""
+"""The empty moves between zones that let the fewest taxis serve a day, planned on counts alone.
+
+This is a minimum flow through a grid of zones and time slots, so its size and method are the same
+for any number of trips. Borrowing from the nearest zone gives a good plan, and augmenting paths
+then retire taxis until no path is left, which proves the fleet the smallest.
+"""
 
-from bisect import bisect_right
 from collections import Counter
-from typing import NamedTuple
 
 import numpy as np
 
 
-class Cells(NamedTuple):
-    """Numbers of ``taxis`` per ``zone`` index and time ``slot``, in ascending order of slot."""
+def plan_moves(balance: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The taxis that start in each zone, and the moves as rows of origin, slot, target and taxis.
 
-    zone: np.ndarray
-    slot: np.ndarray
-    taxis: np.ndarray
+    ``balance`` holds each zone's dropoffs less its pickups up to each slot, and ``drive`` the whole
+    slots, at least 1, that it takes from zone to zone.
+    """
+    slots = balance.shape[1]
+    drive = np.minimum(drive, slots + 1).astype(np.int64)
+    np.fill_diagonal(drive, slots + 1)
+    waiting, moves = _borrow_nearest(np.diff(balance, prepend=0), drive)
+    # Paths that can carry many taxis come first, so their number hardly grows with the fleet.
+    for power in reversed(range(int(waiting[:, 0].max()).bit_length())):
+        while (rerouted := _retire_taxis(waiting, moves, drive, 1 << power)) is not None:
+            moves = rerouted
+    return waiting[:, 0], moves.T
 
 
-def match_taxis(freed: Cells, needed: Cells, drive: np.ndarray, exact: bool) -> Counter:
-    """How many taxis of each freed cell go on to serve each needed cell, by pair of indices.
+def _borrow_nearest(change: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A first plan: the taxis waiting in each zone before each slot and at last, and the moves."""
+    zones, slots = change.shape
+    waiting, started = np.zeros((2, zones, slots + 1), np.int64)
+    # The first slot in which a taxi could leave a zone without having been missed there since.
+    free_from, moves = np.zeros(zones, np.int64), []
+    for slot in range(slots):
+        left = waiting[:, slot + 1]
+        left[:] = waiting[:, slot] + change[:, slot]
+        free_from[left <= 0] = slot + 1
+        for zone in np.flatnonzero(left < 0):
+            short, left[zone], leave = -left[zone], 0, slot - drive[:, zone]
+            while short and (in_time := free_from <= leave).any():
+                origin = np.where(in_time, leave, -1).argmax()
+                idle = waiting[origin, leave[origin] + 1 : slot + 2]
+                taxis = min(short, spare := idle.min())
+                idle -= taxis
+                short -= taxis
+                moves.append((origin, leave[origin], zone, taxis))
+                if taxis == spare:
+                    free_from[origin] = slot + 1 - idle[::-1].argmin()
+            started[zone, slot] = short
+    # A taxi that starts later may as well have waited since midnight.
+    waiting += started[:, ::-1].cumsum(axis=1)[:, ::-1]
+    return waiting, np.array(moves, np.int64).reshape(-1, 4).T.copy()
 
-    ``drive`` holds the slots it takes from zone to zone. Nearest-taxi dispatch comes close to the
-    most handovers possible, and with ``exact``, augmenting paths find the rest.
-    """
-    spare, unserved = freed.taxis.copy(), needed.taxis.copy()
-    handovers = _dispatch_nearest(freed, needed, drive, spare, unserved)
-    while exact and _augment(freed, needed, drive, spare, unserved, handovers):
-        pass
-    return +handovers
 
+def _retire_taxis(
+    waiting: np.ndarray, moves: np.ndarray, drive: np.ndarray, least: int
+) -> np.ndarray | None:
+    """Hand work on along chains of swaps, from taxis that start the day to those that end it idle.
 
-def _dispatch_nearest(
-    freed: Cells, needed: Cells, drive: np.ndarray, spare: np.ndarray, unserved: np.ndarray
-) -> Counter:
-    """Serve pickups in time order, each from the nearest zone that has a taxi in time."""
-    handovers = Counter()
-    waiting = [np.flatnonzero(freed.zone == zone).tolist() for zone in range(len(drive))]
-    earliest = np.array([freed.slot[cells[0]] if cells else np.inf for cells in waiting], float)
-    for need, (zone, slot) in enumerate(zip(needed.zone, needed.slot)):
-        leave_by = slot - drive[:, zone]
-        while unserved[need] and (in_time := earliest <= leave_by).any():
-            origin = np.where(in_time, leave_by, -np.inf).argmax()
-            cells = waiting[origin]
-            # The last taxi that is in time goes, since those freed earlier can reach further.
-            place = bisect_right(cells, leave_by[origin], key=freed.slot.item) - 1
-            free = cells[place]
-            handovers[free, need] = taxis = min(spare[free], unserved[need])
-            spare[free] -= taxis
-            unserved[need] -= taxis
-            if not spare[free]:
-                del cells[place]
-                earliest[origin] = freed.slot[cells[0]] if cells else np.inf
-    return handovers
+    Updates ``waiting`` and returns the new moves, or None if no chain can carry ``least`` taxis.
+    """
+    reach, steps = _search_backwards(waiting, moves, drive, least)
+    if (reach[-1] >= 0).all():
+        return None
+    added = Counter()
+    for start in np.flatnonzero(reach[-1] < 0):
+        zone, at, taxis, stays, legs = start, -1, waiting[start, 0], [], []
+        while taxis and zone >= 0:
+            entry, source, source_slot, cancelled = steps[(reach[:, zone] <= at).argmax()][:, zone]
+            stay = waiting[zone, min(at, entry) + 1 : max(at, entry) + 1]
+            stays.append((stay, np.sign(at - entry)))
+            legs.append((cancelled, (source, source_slot, zone)))
+            if at < entry:
+                taxis = min(taxis, stay.min())
+            if cancelled >= 0:
+                taxis = min(taxis, moves[3, cancelled])
+            zone, at = source, source_slot
+        if not taxis:
+            continue
+        for stay, sign in stays:
+            stay += sign * taxis
+        for cancelled, move in legs[:-1]:
+            if cancelled >= 0:
+                moves[3, cancelled] -= taxis
+            else:
+                added[move] += taxis
+    new = np.array([(*move, taxis) for move, taxis in added.items()], np.int64).reshape(-1, 4)
+    return np.hstack([moves.compress(moves[3] > 0, axis=1), new.T])
 
 
-def _augment(
-    freed: Cells,
-    needed: Cells,
-    drive: np.ndarray,
-    spare: np.ndarray,
-    unserved: np.ndarray,
-    handovers: Counter,
-) -> bool:
-    """Serve more pickups by passing taxis along chains of swaps; tell whether any could be.
+def _search_backwards(
+    waiting: np.ndarray, moves: np.ndarray, drive: np.ndarray, least: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The earliest slot in which each zone can spare ``least`` taxis, after 0, 1, 2... swaps.
 
-    A breadth-first search leads from unserved pickups to the taxis that could take them, on to the
-    pickups those taxis have now, and so forth until it finds taxis that have none.
+    Spare taxis can drive on, or stand in for a move's, which frees those where they set out. If as
+    many were waiting there anyway, they have been spare since earlier; -1 means since midnight.
+    Each step says how it reached each zone: the slot of entry, the zone and slot it came from, and
+    the move that it cancels, or -1 if it makes a new one.
     """
-    givers, takers = np.array(list(+handovers), dtype=np.int64).reshape(-1, 2).T
-    could_serve, served_by = np.full(len(spare), -1), np.full(len(unserved), -1)
-    seen = unserved > 0
-    frontier = np.flatnonzero(seen)
-    while len(frontier):
-        # A taxi that can make any of a zone's pickups can make its latest.
-        latest = np.full(len(drive), -1)
-        np.maximum.at(latest, needed.zone[frontier], frontier)
-        latest = latest[latest >= 0]
-        drives = drive[:, needed.zone[latest]]
-        leave_by = needed.slot[latest] - drives
-        reached = (could_serve < 0) & (freed.slot <= leave_by.max(axis=1)[freed.zone])
-        origins = freed.zone[reached]
-        in_time = freed.slot[reached, None] <= leave_by[origins]
-        could_serve[reached] = latest[np.where(in_time, drives[origins], np.inf).argmin(axis=1)]
-        onward = reached[givers] & ~seen[takers]
-        frontier = takers[onward]
-        served_by[frontier] = givers[onward]
-        seen[frontier] = True
-
-    idle = np.flatnonzero((could_serve >= 0) & (spare > 0))
-    for first in idle:
-        need, taxis = could_serve[first], spare[first]
-        gained, given_up = [(first, need)], []
-        while taxis and (free := served_by[need]) >= 0:
-            given_up.append((free, need))
-            taxis = min(taxis, handovers[free, need])
-            need = could_serve[free]
-            gained.append((free, need))
-        if taxis := min(taxis, unserved[need]):
-            handovers.update(dict.fromkeys(gained, taxis))
-            handovers.subtract(dict.fromkeys(given_up, taxis))
-            spare[first] -= taxis
-            unserved[need] -= taxis
-    return len(idle) > 0
+    zones, end = np.arange(len(waiting)), waiting.shape[1] - 1
+    spare_since = np.maximum.accumulate(np.where(waiting < least, np.arange(end + 1), -1), axis=1)
+    origins, leaves, targets, taxis = moves
+    arrivals, useful = leaves + drive[origins, targets], np.flatnonzero(taxis >= least)
+    reach = [spare_since[:, end]]
+    steps = [np.tile([[end], [-1], [-1], [-1]], len(zones))]
+    improved = zones
+    while len(improved):
+        known = reach[-1]
+        source = improved[(known[improved, None].clip(0) + drive[improved]).argmin(axis=0)]
+        set_out = known[source].clip(0)
+        step = np.stack([set_out + drive[source, zones], source, set_out, np.full_like(zones, -1)])
+        useful = useful[leaves[useful] < known[origins[useful]]]
+        replaceable = useful[arrivals[useful] >= known[targets[useful]]]
+        np.minimum.at(step[0], origins[replaceable], leaves[replaceable])
+        best = replaceable[leaves[replaceable] == step[0, origins[replaceable]]]
+        step[1:, origins[best]] = targets[best], arrivals[best], best
+        reach.append(np.minimum(known, spare_since[zones, step[0].clip(max=end)]))
+        steps.append(step)
+        improved = np.flatnonzero(reach[-1] < known)
+    return np.array(reach), steps

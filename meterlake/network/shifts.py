@@ -1,81 +1,97 @@
 """Chaining each day's trips into the shifts of as few taxis as possible.
 
-A taxi can take a trip if it can drive there empty from its last dropoff in time. Every such
-handover saves one taxi, so the smallest fleet is a maximum matching of dropoffs to pickups
-(Vazifeh et al., 2018). Within one zone the drive takes no time. A shift is one vehicle's day, of
-any length, and each pickup date is planned on its own.
-
-The matching never sees trips. Spark counts them per zone and time slot, one task per date matches
-those counts, and Spark turns the matched counts back into chains of single trips. A date with up to
-``exact_up_to`` trips is planned to the second, for the smallest fleet. A busier one is planned to
-the minute by nearest-taxi dispatch, which bounds its task at two rows per zone and minute and costs
-a few percent more taxis. Times are always rounded against the taxi, so every shift is feasible.
+A taxi can take a trip if it can drive there empty from its last dropoff in time (Vazifeh et al.,
+2018). Within one zone the drive takes no time. A shift is one vehicle's day, of any length, and
+each pickup date is planned on its own, always by the same method on the same grid of time slots.
+Times are rounded against the taxi, so every shift is feasible, and no smaller fleet fits the grid.
+
+Spark matches the taxis. Every zone is a queue, and windows number those who join it and those who
+leave it: the n-th to leave is the n-th to have joined. A solver only says how many taxis must start
+in or move between zones for no queue to run dry, from one count per zone and slot at most.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.exact import count_sum
 from meterlake.functions.wallclock import exact_seconds, whole_seconds
 from meterlake.network.chains import follow_chains
 from meterlake.network.daily import broadcast_travel_matrix, plan_each_date
-from meterlake.network.handovers import Cells, match_taxis
-from meterlake.operators.numbering import number_copies, number_within, repeat_rows, spread
+from meterlake.network.handovers import plan_moves
+from meterlake.network.links import PAIR
+from meterlake.operators.numbering import repeat_rows
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.scratch import materialize, temporary
 
-EXACT_UP_TO = 50_000
+SLOT_SECONDS = 60
 
-# How many of a date's consecutive trips one task may chain.
+_DAY_SECONDS = 86_400
+# How many of a date's consecutive legs one task may chain.
 _BLOCK = 2_000_000
-
-_TRIP = ("pickup_date", PICKUP, DROPOFF, *ROUTE)
-_PICKUP_CELL = ("pickup_date", "pulocationid", "due_slot")
-_DROPOFF_CELL = ("pickup_date", "dolocationid", "free_slot")
-
-# A run of a pickup cell's trips, numbered from pickup_rank. Either the taxis of a dropoff cell
-# serve them, numbered from dropoff_rank, or they open shifts, numbered from shift_id.
-_RUNS = (
-    "pickup_date date, pulocationid bigint, due_slot bigint, pickup_rank bigint, taxis bigint, "
-    "dolocationid bigint, free_slot bigint, dropoff_rank bigint, empty_drive_seconds bigint, "
-    "shift_id bigint, trips_before bigint, fleet_size bigint, is_minimum boolean"
+_QUEUE = ("pickup_date", "location_id")
+
+# A leg takes a taxi from one zone's queue in its due_slot, and gives it to another in its
+# free_slot. It is a trip, an empty move, or the start of a shift, which takes no taxi. The plan
+# has the last two kinds, in runs of equal legs.
+_PLAN = (
+    "pickup_date date, pulocationid bigint, due_slot bigint, dolocationid bigint, "
+    "free_slot bigint, taxis bigint, shift_id bigint, seconds bigint, trip_count bigint"
 )
 
 
 def daily_fleet_size(
-    silver: DataFrame, travel_times: DataFrame, exact_up_to: int = EXACT_UP_TO
+    silver: DataFrame, travel_times: DataFrame, slot_seconds: int = SLOT_SECONDS
 ) -> DataFrame:
-    """Per date: the taxis that serve all its trips, and how long they drive empty to do so."""
+    """Per date: the fewest taxis that serve all its trips, and their planned empty driving."""
     return (
-        _plan_runs(_with_slots(silver, exact_up_to), travel_times)
-        .groupBy("pickup_date", "fleet_size", "is_minimum")
+        _plan(_with_slots(silver, slot_seconds), travel_times, slot_seconds)
+        .groupBy("pickup_date")
         .agg(
-            F.sum("taxis").alias("trip_count"),
-            count_sum("taxis * empty_drive_seconds").alias("empty_drive_seconds"),
+            count_sum("IF(shift_id IS NULL, 0, taxis)").alias("fleet_size"),
+            F.max("trip_count").alias("trip_count"),
+            count_sum("taxis * seconds").alias("empty_drive_seconds"),
         )
     )
 
 
 def shift_schedule(
-    silver: DataFrame, travel_times: DataFrame, exact_up_to: int = EXACT_UP_TO
+    silver: DataFrame, travel_times: DataFrame, slot_seconds: int = SLOT_SECONDS
 ) -> DataFrame:
     """Every trip with its ``shift_id``, from 1 to its date's ``fleet_size``, and its ``position``.
 
     The gap since the shift's previous trip is split into ``empty_drive_seconds`` and
-    ``idle_seconds``, both null for its first trip.
+    ``idle_seconds``, both null for its first trip. ``travel_times`` must be the shortest ones.
     """
-    with (
-        temporary(number_copies(_with_slots(silver, exact_up_to)), "slotted_trips") as slotted,
-        temporary(_plan_runs(slotted, travel_times), "runs") as runs,
-        temporary(_rank_trips(slotted), "ranked_trips") as trips,
-    ):
-        linked = materialize(_link_trips(trips, runs), "linked_trips")
+    trips = _with_slots(silver, slot_seconds)
+    plan = materialize(_plan(trips, travel_times, slot_seconds), "plan")
+    planned = repeat_rows(plan.drop("seconds", "trip_count"), "taxis")
+    planned = planned.withColumn("shift_id", F.expr("shift_id + copy")).drop("copy")
+    legs = trips.unionByName(planned, allowMissingColumns=True)
+    # Storing the legs fixes their parts, each no larger than one task's input, and their order.
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    with temporary(legs.withColumns(places), "legs") as legs:
+        linked = materialize(_link_legs(legs), "linked_legs")
     chains = follow_chains(linked.select("trip_id", "earlier_id", "shift_id", "block"))
+
+    in_shift = Window.partitionBy("pickup_date", "shift_id").orderBy("position")
+    drives = travel_times.select(*PAIR, "seconds").toDF("came_from", "pulocationid", "seconds")
+    fleets = plan.where("shift_id IS NOT NULL").groupBy("pickup_date")
+    drive = F.expr("IF(free_at IS NULL, NULL, IF(came_from = pulocationid, 0, seconds))")
     return (
-        linked.drop("shift_id")
+        linked.where(F.col(PICKUP).isNotNull())
+        .drop("shift_id")
         .join(chains, "trip_id")
+        .withColumns(
+            {
+                "position": F.row_number().over(in_shift).cast("bigint"),
+                "free_at": F.lag(DROPOFF).over(in_shift),
+                "came_from": F.coalesce(F.lag("dolocationid").over(in_shift), "pulocationid"),
+            }
+        )
+        .join(drives, ["came_from", "pulocationid"], "left")
+        .join(fleets.agg(F.sum("taxis").alias("fleet_size")), "pickup_date")
         .select(
             "pickup_date",
             "shift_id",
@@ -83,121 +99,126 @@ def shift_schedule(
             PICKUP,
             DROPOFF,
             *ROUTE,
-            "empty_drive_seconds",
-            "idle_seconds",
+            drive.alias("empty_drive_seconds"),
+            (whole_seconds("free_at", PICKUP) - drive).alias("idle_seconds"),
             "fleet_size",
         )
     )
 
 
-def _with_slots(silver: DataFrame, exact_up_to: int) -> DataFrame:
-    """The trips with the slot by which each needs a taxi, and the one from which it frees it."""
-    slot_lengths = materialize(
-        silver.groupBy("pickup_date").agg(
-            F.expr(f"IF(count(*) <= {exact_up_to}, 1, 60) AS slot_seconds")
-        ),
-        "slot_lengths",
-    )
+def _with_slots(silver: DataFrame, slot_seconds: int) -> DataFrame:
+    """The trips as legs. Those that end after the date's last slot all end in one more."""
+    if slot_seconds < 1 or _DAY_SECONDS % slot_seconds:
+        raise ValueError("a day must be a whole number of slots")
     day_start = "CAST(pickup_date AS TIMESTAMP_NTZ)"
-    slot = F.col("slot_seconds")
-    return silver.join(slot_lengths, "pickup_date").select(
-        *_TRIP,
-        slot,
-        F.floor(whole_seconds(day_start, PICKUP) / slot).alias("due_slot"),
-        F.ceil(F.ceil(exact_seconds(day_start, DROPOFF)).cast("bigint") / slot).alias("free_slot"),
+    free_at = F.least(F.ceil(exact_seconds(day_start, DROPOFF)).cast("bigint"), F.lit(_DAY_SECONDS))
+    return silver.select(
+        "pickup_date",
+        PICKUP,
+        DROPOFF,
+        *ROUTE,
+        F.floor(whole_seconds(day_start, PICKUP) / slot_seconds).alias("due_slot"),
+        F.ceil(free_at / slot_seconds).alias("free_slot"),
     )
 
 
-def _plan_runs(slotted: DataFrame, travel_times: DataFrame) -> DataFrame:
-    """Count the trips into cells of a zone and a slot, and plan each date on those counts."""
-    cells = materialize(
-        slotted.selectExpr(
+def _queue_counts(legs: DataFrame, *finer: str) -> DataFrame:
+    """The taxis that legs have ``given`` to and ``taken`` from each queue in each slot."""
+    return (
+        legs.selectExpr(
             "pickup_date",
-            "slot_seconds",
-            "stack(2, TRUE, pulocationid, due_slot, FALSE, dolocationid, free_slot) "
-            "AS (is_pickup, location_id, slot)",
+            *finer,
+            "stack(2, dolocationid, free_slot, 1, 0, pulocationid, due_slot, 0, 1) "
+            "AS (location_id, slot, given, taken)",
         )
-        .where("slot * slot_seconds < 86400")
-        .groupBy("pickup_date", "slot_seconds", "is_pickup", "location_id", "slot")
-        .agg(F.count("*").alias("taxis")),
-        "cells",
+        .groupBy(*_QUEUE, "slot", *finer)
+        .agg(F.sum("given").alias("given"), F.sum("taken").alias("taken"))
     )
-    travel = broadcast_travel_matrix(travel_times, cells)
-    return plan_each_date(cells, lambda day: _plan_day(day, *travel.value), _RUNS, match_taxis)
-
 
-def _plan_day(day: pd.DataFrame, ids: np.ndarray, seconds: np.ndarray) -> pd.DataFrame:
-    """Match one date's cells, and deal each cell's trips out to its runs in order."""
-    slot_seconds = day.slot_seconds.iloc[0]
-    day = day.assign(zone=ids.searchsorted(day.location_id)).sort_values(["slot", "zone"])
-    needed, freed = (
-        Cells(*side[list(Cells._fields)].to_numpy(dtype=np.int64).T)
-        for side in (day[day.is_pickup], day[~day.is_pickup])
-    )
-    seconds = np.where(np.eye(len(ids)), 0, seconds)
-    matched = match_taxis(freed, needed, np.ceil(seconds / slot_seconds), exact=slot_seconds == 1)
-
-    rows = [(*cells, taxis) for cells, taxis in matched.items()]
-    free, need, taxis = np.array(rows, dtype=np.int64).reshape(-1, 3).T
-    handovers = pd.DataFrame(
-        {
-            "need": need,
-            "taxis": taxis,
-            "dolocationid": ids[freed.zone[free]],
-            "free_slot": freed.slot[free],
-            "dropoff_rank": pd.Series(taxis).groupby(free).cumsum() - taxis,
-            "empty_drive_seconds": seconds[freed.zone[free], needed.zone[need]],
-        },
-        dtype="Int64",
-    )
-    unserved = needed.taxis.copy()
-    np.subtract.at(unserved, need, taxis)
-    first_shift = unserved.cumsum() - unserved + 1
-    openings = pd.DataFrame(
-        {"need": range(len(unserved)), "taxis": unserved, "shift_id": first_shift}, dtype="Int64"
-    )
 
-    runs = pd.concat([handovers, openings[unserved > 0]], ignore_index=True)
-    need = runs.pop("need").to_numpy(dtype=np.int64)
-    return runs.assign(
-        pickup_date=day.pickup_date.iloc[0],
-        pulocationid=ids[needed.zone[need]],
-        due_slot=needed.slot[need],
-        pickup_rank=runs.taxis.groupby(need).cumsum() - runs.taxis,
-        trips_before=(needed.taxis.cumsum() - needed.taxis)[need],
-        fleet_size=unserved.sum(),
-        is_minimum=slot_seconds == 1,
+def _plan(trips: DataFrame, travel_times: DataFrame, slot_seconds: int) -> DataFrame:
+    """Net each zone's dropoffs against its own pickups, and plan each date on what remains."""
+    balance = F.sum(F.expr("given - taken")).over(Window.partitionBy(*_QUEUE).orderBy("slot"))
+    cells = _queue_counts(trips).select(*_QUEUE, "slot", "taken", balance.alias("balance"))
+    cells = materialize(cells, "cells")
+    travel = broadcast_travel_matrix(travel_times, cells)
+    return plan_each_date(
+        cells, lambda day: _plan_day(day, slot_seconds, *travel.value), _PLAN, plan_moves
     )
 
 
-def _rank_trips(slotted: DataFrame) -> DataFrame:
-    """Number the trips within their two cells. The result must be stored, which fixes the ids."""
-    ranked = number_within(slotted, {"pickup_rank": _PICKUP_CELL, "dropoff_rank": _DROPOFF_CELL})
-    return ranked.withColumn("trip_id", F.monotonically_increasing_id())
-
-
-def _link_trips(trips: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give each ranked trip either the trip that its taxi served before, or a new shift."""
-    ranks = ("pickup_rank", "dropoff_rank", "shift_id")
-    singles = repeat_rows(spread(runs), "taxis")
-    singles = singles.withColumns({rank: F.expr(f"{rank} + copy") for rank in ranks})
-    dropoff = [*_DROPOFF_CELL, "dropoff_rank"]
-    earlier = trips.selectExpr(*dropoff, "trip_id AS earlier_id", f"{DROPOFF} AS free_at")
-    # An outer join would send all of a date's openings, whose keys are null, to one task.
-    # The merge hints stop a broadcast of the runs, whose stored size hides how they multiply.
-    handovers = singles.where("shift_id IS NULL").join(earlier.hint("merge"), dropoff)
-    return (
-        handovers.unionByName(singles.where("shift_id IS NOT NULL"), allowMissingColumns=True)
-        .drop("dolocationid", "free_slot", "dropoff_rank")
-        .join(trips.hint("merge"), [*_PICKUP_CELL, "pickup_rank"])
-        .select(
-            *_TRIP,
-            "trip_id",
-            "earlier_id",
-            "shift_id",
-            F.expr(f"xxhash64(pickup_date, (trips_before + pickup_rank) DIV {_BLOCK}) AS block"),
-            "fleet_size",
-            "empty_drive_seconds",
-            (whole_seconds("free_at", PICKUP) - F.col("empty_drive_seconds")).alias("idle_seconds"),
-        )
+def _plan_day(
+    day: pd.DataFrame, slot_seconds: int, ids: np.ndarray, seconds: np.ndarray
+) -> pd.DataFrame:
+    slots = _DAY_SECONDS // slot_seconds
+    grid = day.pivot(index="slot", columns="location_id", values="balance")
+    balance = grid.reindex(index=range(slots), columns=ids).ffill().fillna(0).to_numpy(np.int64).T
+    drive = np.ceil(seconds / slot_seconds).clip(1)
+    starting, moves = plan_moves(balance, drive)
+
+    origin, slot, target, taxis = moves.T
+    moved = {
+        "pulocationid": ids[origin],
+        "due_slot": slot,
+        "dolocationid": ids[target],
+        "free_slot": slot + drive[origin, target],
+        "taxis": taxis,
+        "seconds": seconds[origin, target],
+    }
+    # A start takes its turn in the queue after the last slot, where it displaces nobody.
+    started = {
+        "pulocationid": ids,
+        "due_slot": slots,
+        "dolocationid": ids,
+        "free_slot": -1,
+        "taxis": starting,
+        "shift_id": starting.cumsum() - starting + 1,
+    }
+    runs = pd.concat([pd.DataFrame(kind, dtype="Int64") for kind in (started, moved)])
+    dated = runs.assign(pickup_date=day.pickup_date.iloc[0], trip_count=day.taken.sum())
+    return dated[dated.taxis > 0]
+
+
+def _link_legs(legs: DataFrame) -> DataFrame:
+    """Number each leg by its turn in the queue that it joins, and in the one that it leaves.
+
+    The first number is its ``trip_id``, so the second is the ``earlier_id`` of its taxi's last leg.
+    """
+    counts = materialize(_queue_counts(legs, "part"), "queue_counts")
+
+    def before(name: str, window: Window):
+        return F.sum(name).over(window) - F.col(name)
+
+    in_queue = Window.partitionBy(*_QUEUE).orderBy("slot", "part")
+    in_day = Window.partitionBy("pickup_date")
+    # Every date, and within it every queue, has a range of numbers of its own.
+    queue_end = F.sum(F.expr("given + taken")).over(in_day.orderBy("location_id"))
+    first = F.expr("shiftleft(bigint(unix_date(pickup_date)) + 1000000, 40)") - queue_end
+    turns = counts.withColumn("first", first).select(
+        *_QUEUE,
+        "slot",
+        "part",
+        (F.col("first") + before("given", in_queue)).alias("trip_id"),
+        (F.col("first") + before("taken", in_queue)).alias("earlier_id"),
+        before("given", in_day.orderBy("slot", "location_id", "part")).alias("legs_before"),
+    )
+    turns = materialize(turns, "turns")
+
+    def numbered(rows: DataFrame, zone: str, slot: str, *numbers: str) -> DataFrame:
+        cell = ["pickup_date", zone, slot, "part"]
+        rank = F.row_number().over(Window.partitionBy(*cell).orderBy("place")) - 1
+        starts = turns.select(*_QUEUE, "slot", "part", *numbers).toDF(*cell, *numbers)
+        ranked = rows.withColumn("rank", rank).join(starts, cell)
+        return ranked.withColumns({name: F.col(name) + F.col("rank") for name in numbers})
+
+    legs = numbered(legs, "dolocationid", "free_slot", "trip_id", "legs_before")
+    return numbered(legs, "pulocationid", "due_slot", "earlier_id").selectExpr(
+        "pickup_date",
+        PICKUP,
+        DROPOFF,
+        *ROUTE,
+        "trip_id",
+        "IF(shift_id IS NULL, earlier_id, NULL) AS earlier_id",
+        "shift_id",
+        f"xxhash64(pickup_date, legs_before DIV {_BLOCK}) AS block",
     )

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
+from math import ceil
 from statistics import median_low
 
 import numpy as np
@@ -14,7 +15,7 @@ from meterlake.network.chains import follow_chains
 from meterlake.network.daily import MOST_ZONES, broadcast_travel_matrix
 from meterlake.network.districts import dispatch_districts
 from meterlake.network.flows import zone_positioning_value
-from meterlake.network.handovers import Cells, match_taxis
+from meterlake.network.handovers import plan_moves
 from meterlake.network.links import PAIR
 from meterlake.network.paths import shortest_travel_times
 from meterlake.network.shifts import daily_fleet_size, shift_schedule
@@ -176,23 +177,34 @@ def largest_matching(options: list[list[int]]) -> int:
     return sum(place(item, set()) for item in range(len(options)))
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_handovers_on_counts_are_as_many_as_between_single_taxis(seed):
+def shortest(times: np.ndarray) -> np.ndarray:
+    np.fill_diagonal(times, 0)
+    for via in range(len(times)):
+        times = np.minimum(times, times[:, [via]] + times[via])
+    return times
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_moves_on_counts_save_as_many_taxis_as_matching_single_ones(seed):
     rng = np.random.default_rng(seed)
     freed, needed = (
-        Cells(rng.integers(6, size=25), np.sort(rng.integers(40, size=25)), rng.integers(1, 5, 25))
-        for _ in range(2)
+        np.stack([rng.integers(6, size=25), rng.integers(40, size=25)]).repeat(taxis, axis=1)
+        for taxis in rng.integers(1, 9, (2, 25))
     )
-    drive = rng.choice([0, 2, 5, 12, 25, np.inf, np.inf], (6, 6))
-    in_time = freed.slot[:, None] + drive[np.ix_(freed.zone, needed.zone)] <= needed.slot
-
-    handed = np.zeros(in_time.shape, dtype=int)
-    for cells, taxis in match_taxis(freed, needed, drive, exact=True).items():
-        handed[cells] = taxis
-    assert not handed[~in_time].any()
-    assert (handed.sum(1) <= freed.taxis).all() and (handed.sum(0) <= needed.taxis).all()
-    singles = in_time.repeat(freed.taxis, axis=0).repeat(needed.taxis, axis=1)
-    assert handed.sum() == largest_matching([np.flatnonzero(row).tolist() for row in singles])
+    drive = shortest(rng.choice([1, 2, 5, 12, 25, np.inf, np.inf, np.inf], (6, 6)))
+    change = np.zeros((6, 40), dtype=int)
+    np.add.at(change, tuple(freed), 1)
+    np.add.at(change, tuple(needed), -1)
+
+    starting, moves = plan_moves(change.cumsum(axis=1), drive)
+    for origin, slot, target, taxis in moves:
+        assert slot >= 0 and taxis > 0
+        change[origin, slot] -= taxis
+        change[target, slot + int(drive[origin, target])] += taxis
+    assert starting.min() >= 0 and (starting[:, None] + change.cumsum(axis=1)).min() >= 0
+    in_time = freed[1][:, None] + drive[np.ix_(freed[0], needed[0])] <= needed[1]
+    handovers = largest_matching([np.flatnonzero(row).tolist() for row in in_time])
+    assert starting.sum() == needed.shape[1] - handovers
 
 
 @pytest.mark.parametrize("block_size", [1, 25, 1000])
@@ -245,27 +257,31 @@ def test_the_schedule_places_every_trip_in_a_feasible_shift(spark, any_data):
     )
 
 
-def test_the_fleet_is_the_smallest_and_planning_by_the_minute_stays_feasible(spark):
+@pytest.mark.parametrize("slot_seconds, copies", [(1, 1), (60, 400)])
+def test_the_fleet_is_the_smallest_on_its_grid_at_any_volume(spark, slot_seconds, copies):
     rng = random.Random(3)
-    drives = {(a, b): rng.randrange(60, 1500) for a in range(1, 7) for b in range(1, 7) if a != b}
+    seconds = shortest(np.random.default_rng(3).integers(60, 1500, (6, 6))).tolist()
+    drives = {(a + 1, b + 1): seconds[a][b] for a in range(6) for b in range(6) if a != b}
     made_up = [
         trip(MONDAY + timedelta(minutes=rng.uniform(0, 90)), rng.uniform(0.01, 20), route)
         for route in rng.choices(list(drives), k=100)
     ] + [trip(route=(1, 2))] * 30
     trips = [(t[PICKUP], t[DROPOFF], t["pulocationid"], t["dolocationid"]) for t in made_up]
+    slot = timedelta(seconds=slot_seconds)
     can_follow = [
         [
             number
             for number, (pickup, _, to, _) in enumerate(trips)
-            if dropoff + timedelta(seconds=drives.get((at, to), 0)) <= pickup
+            if ceil((dropoff - MONDAY) / slot) + ceil(drives.get((at, to), 0) / slot_seconds)
+            <= (pickup - MONDAY) // slot
         ]
         for _, dropoff, _, at in trips
     ]
-    smallest = len(trips) - largest_matching(can_follow)
+    # Repeating every trip multiplies the largest matching, and so the smallest fleet, exactly.
+    smallest = copies * (len(trips) - largest_matching(can_follow))
 
-    valid = silver(spark, made_up)
+    valid = silver(spark, made_up).selectExpr("*", f"explode(sequence(1, {copies}))")
     times = link_frame(spark, [(*pair, seconds) for pair, seconds in drives.items()])
-    exact = daily_fleet_size(valid, times).first()
-    assert (exact.fleet_size, exact.is_minimum) == (smallest, True)
-    coarse = fleet_of_feasible_schedule(shift_schedule(valid, times, exact_up_to=0), trips, drives)
-    assert smallest <= coarse[MONDAY.date()] <= 1.25 * smallest
+    assert daily_fleet_size(valid, times, slot_seconds).first().fleet_size == smallest
+    schedule = shift_schedule(valid, times, slot_seconds)
+    assert fleet_of_feasible_schedule(schedule, trips * copies, drives) == {MONDAY.date(): smallest}
