@@ -1,8 +1,8 @@
-"""Linear models that learn one effect for each level of a few factors of a trip.
+"""Linear models with an effect for each level of a few factors, and a slope for each measure.
 
-All inputs are categories or narrow bands, so trips with the same levels merge into one weighted
-cell. The trips are scanned once, and MLlib fits the cells, whose number doesn't grow with theirs.
-The fitted effects become a plain column expression, so scoring builds no feature vectors.
+Trips with the same levels and similar measures merge into one weighted cell, and MLlib fits the
+cells, whose number doesn't grow with the trips'. No value is capped: wild ones lose their weight
+under a robust loss. The fit becomes a plain column expression, so scoring builds no vectors.
 """
 
 from collections.abc import Callable, Mapping
@@ -22,22 +22,20 @@ from meterlake.functions.wallclock import WEEKEND, midnight
 from meterlake.schemas import PICKUP
 from meterlake.sources.scratch import temporary
 
-# Factors, as SQL that gives a Silver row a whole number. Vendor codes are not validated, and are
-# folded to keep their number bounded.
+# Factors, as SQL that gives a Silver row a whole number.
 PICKUP_ZONE = "pulocationid"
 HOUR_OF_DAY = "pickup_hour"
 HOUR_AND_DAY_TYPE = f"pickup_hour + IF(pickup_dow IN {WEEKEND}, 24, 0)"
-VENDOR = "coalesce(pmod(vendorid, 64), -1)"
+VENDOR = f"coalesce(vendorid, {1 - 2**63})"
+
+# Measures, as SQL on a logarithmic scale. The offset stands for what a trip of no length takes.
+LOG_DISTANCE = "ln(trip_distance + 0.25)"
+LOG_FARE = "ln(fare_amount + 1)"
 
 LEAST_SQUARES = partial(LinearRegression, solver="normal", standardization=False)
 LOGISTIC = partial(GeneralizedLinearRegression, family="binomial", tol=0.01)
 
 
-def distance_band(per_doubling: int) -> str:
-    """The factor of distance on a logarithmic scale. Open outer bands tame a wild odometer."""
-    return f"floor({per_doubling} * log2(least(greatest(trip_distance, 0.1), 25)))"
-
-
 def split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The trips picked up before a day, to learn from, and the others, to test on."""
     return trips.where(f"{PICKUP} < {midnight(day)}"), trips.where(f"{PICKUP} >= {midnight(day)}")
@@ -45,14 +43,17 @@ def split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept and, for each factor, the effect of each level."""
+    """An intercept, the effect of each level of each factor, and the slope of each measure."""
 
     intercept: float
     effects: Mapping[str, Mapping[int, float]]
+    slopes: Mapping[str, float]
 
     def score(self) -> Column:
         """The sum of a trip's effects. A level that training never met has none."""
         total = F.lit(self.intercept)
+        for measure, slope in self.slopes.items():
+            total += slope * F.expr(measure)
         for factor, by_level in self.effects.items():
             levels, effects = (array_literal(np.array(side)) for side in zip(*by_level.items()))
             effect = F.try_element_at(F.map_from_arrays(levels, effects), F.expr(factor))
@@ -63,6 +64,7 @@ class AdditiveModel:
 def fit_additive(
     trips: DataFrame,
     factors: tuple[str, ...],
+    measures: tuple[str, ...],
     estimator: Callable[..., Estimator],
     target: str,
     weight: str = "1",
@@ -76,9 +78,16 @@ def fit_additive(
         [f"{stage}_{number}" for number in range(len(factors))]
         for stage in ("level", "index", "flags")
     )
-    merged = trips.groupBy(*(F.expr(sql).alias(name) for sql, name in zip(factors, levels))).agg(
-        F.expr(f"sum(({target}) * ({weight})) / sum({weight}) AS label"),
+    means = {f"measure_{number}": sql for number, sql in enumerate(measures)}
+    merged = trips.groupBy(
+        *(F.expr(sql).alias(name) for sql, name in zip(factors, levels)),
+        *(F.expr(f"floor(2 * {sql}) AS {name}_band") for name, sql in means.items()),
+    ).agg(
         F.expr(f"double(sum({weight})) AS weight"),
+        *(
+            F.expr(f"sum(({sql}) * ({weight})) / sum({weight}) AS {name}")
+            for name, sql in {"label": target, **means}.items()
+        ),
     )
     with temporary(merged, "cells") as cells:
         (total,) = cells.agg(F.sum("weight")).first()
@@ -88,7 +97,7 @@ def fit_additive(
             StringIndexer(inputCols=levels, outputCols=indices, handleInvalid="keep"),
             # The category that this drops is the one that the indexer keeps for unseen levels.
             OneHotEncoder(inputCols=indices, outputCols=flags),
-            VectorAssembler(inputCols=flags, outputCol="features"),
+            VectorAssembler(inputCols=[*flags, *means], outputCol="features"),
             estimator(weightCol="weight", regParam=prior_weight / total),
         ]
         indexer, *_, fitted = Pipeline(stages=stages).fit(cells).stages
@@ -98,4 +107,32 @@ def fit_additive(
         factor: {int(level): next(coefficients) for level in seen}
         for factor, seen in zip(factors, indexer.labelsArray)
     }
-    return AdditiveModel(fitted.intercept, effects)
+    return AdditiveModel(fitted.intercept, effects, dict(zip(measures, coefficients)))
+
+
+def fit_robustly(
+    trips: DataFrame,
+    factors: tuple[str, ...],
+    measures: tuple[str, ...],
+    target: str,
+    guess: str,
+    scale: float,
+    weight: str = "1",
+    prior_weight: float = 2,
+    passes: int = 2,
+) -> AdditiveModel | None:
+    """As ``fit_additive`` under a Cauchy loss, by least squares reweighted in each of a few scans.
+
+    A trip that misses the last fit, at first the SQL ``guess``, by ``scale`` counts half.
+    """
+    expected, model = F.expr(guess), None
+    for _ in range(passes):
+        trust = F.expr(weight) / (1 + ((F.expr(target) - expected) / scale) ** 2)
+        trusted = trips.withColumn("trust", trust).where("trust > 0")
+        model = fit_additive(
+            trusted, factors, measures, LEAST_SQUARES, target, "trust", prior_weight
+        )
+        if model is None:
+            break
+        expected = model.score()
+    return model

@@ -1,28 +1,28 @@
 """How long a trip will keep a taxi occupied, from what is known when it starts."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.models.additive import (
-    HOUR_AND_DAY_TYPE,
-    LEAST_SQUARES,
-    PICKUP_ZONE,
-    distance_band,
-    fit_additive,
-)
+from meterlake.models.additive import HOUR_AND_DAY_TYPE, LOG_DISTANCE, PICKUP_ZONE, fit_robustly
 
-_FACTORS = (distance_band(6), HOUR_AND_DAY_TYPE, PICKUP_ZONE)
+_FACTORS = (HOUR_AND_DAY_TYPE, PICKUP_ZONE)
 
-# A meter stopped at once, or left running for days, teaches no more than these bounds do.
-_LOG_MINUTES = "ln(least(greatest(trip_minutes, 1), 180))"
+# Durations are cut to whole seconds, so half a second is given back.
+_LOG_MINUTES = "ln(trip_minutes + 1 / 120)"
+_FIVE_MINUTES_A_MILE = f"ln(5) + {LOG_DISTANCE}"
 
 
 def predict_minutes(training: DataFrame, trips: DataFrame) -> DataFrame:
-    """The trips with ``predicted_minutes``; none if there is nothing to learn from.
+    """The trips with finite, positive ``predicted_minutes``; none without training trips.
 
-    Distance, hour and pickup zone each multiply the duration by a learned factor.
+    The duration grows as a power of the distance, times a factor each for the hour and the zone.
     """
-    model = fit_additive(training, _FACTORS, LEAST_SQUARES, _LOG_MINUTES)
+    model = fit_robustly(
+        training, _FACTORS, (LOG_DISTANCE,), _LOG_MINUTES, _FIVE_MINUTES_A_MILE, scale=0.5
+    )
     if model is None:
         return trips.limit(0).withColumn("predicted_minutes", F.lit(None).cast("double"))
-    return trips.withColumn("predicted_minutes", F.exp(model.score()))
+    minutes = F.least(F.exp(model.score()) + sys.float_info.min, F.lit(sys.float_info.max))
+    return trips.withColumn("predicted_minutes", minutes)

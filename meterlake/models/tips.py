@@ -9,37 +9,43 @@ from meterlake.functions.exact import exact_sum
 from meterlake.functions.labels import CARD, CASH
 from meterlake.models.additive import (
     HOUR_OF_DAY,
-    LEAST_SQUARES,
+    LOG_DISTANCE,
+    LOG_FARE,
     LOGISTIC,
     PICKUP_ZONE,
     VENDOR,
-    distance_band,
     fit_additive,
+    fit_robustly,
     split_at,
 )
 
 TIP_RECORDED = f"payment_type = {CARD} AND tip_amount IS NOT NULL"
 
-_FACTORS = (PICKUP_ZONE, HOUR_OF_DAY, VENDOR, distance_band(2))
-
-# Tips follow the fare only so far: a fare beyond this is a meter fault, and nobody tips on it.
-_TIPPED_FARE = "least(fare_amount, 150)"
+_FACTORS = (PICKUP_ZONE, HOUR_OF_DAY, VENDOR)
 
 
 def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
     """The trips with their ``tip_probability``; none if there is nothing to learn from."""
-    model = fit_additive(training, _FACTORS, LOGISTIC, "int(tip_amount > 0)")
+    measures = (LOG_DISTANCE, LOG_FARE)
+    model = fit_additive(training, _FACTORS, measures, LOGISTIC, "int(tip_amount > 0)")
     if model is None:
         return trips.limit(0).withColumn("tip_probability", F.lit(None).cast("double"))
     return trips.withColumn("tip_probability", 1 / (1 + F.exp(-model.score())))
 
 
-def predict_tips(training: DataFrame, trips: DataFrame) -> DataFrame:
-    """The trips with ``predicted_tip``, a learned share of the fare; 0 without training trips."""
-    observed = f"least(greatest(tip_amount / {_TIPPED_FARE}, 0), 2)"
-    model = fit_additive(training, _FACTORS, LEAST_SQUARES, observed, _TIPPED_FARE, prior_weight=50)
+def predict_tips(training: DataFrame, trips: DataFrame, large_fare: float = 100) -> DataFrame:
+    """The trips with ``predicted_tip``, a learned share of the fare; 0 without training trips.
+
+    Tips grow in proportion to ordinary fares, and with the logarithm of those far beyond
+    ``large_fare``, which are mostly meter faults.
+    """
+    basis = f"{large_fare} * ln(1 + fare_amount / {large_fare})"
+    observed = f"try_divide(tip_amount, {basis})"
+    model = fit_robustly(
+        training, _FACTORS, (LOG_DISTANCE,), observed, "0.2", scale=2, weight=basis, prior_weight=50
+    )
     share = F.greatest(model.score(), F.lit(0.0)) if model else F.lit(0.0)
-    return trips.withColumn("predicted_tip", share * F.expr(_TIPPED_FARE))
+    return trips.withColumn("predicted_tip", share * F.expr(basis))
 
 
 def cash_tip_estimate(silver: DataFrame, holdout_from: date) -> DataFrame:

@@ -13,7 +13,7 @@ from meterlake.models.clusters import zone_demand_clusters
 from meterlake.models.duration import predict_minutes
 from meterlake.models.fares import fare_elasticities
 from meterlake.models.forecast import zone_demand_forecast
-from meterlake.models.tips import predict_tipping, predict_tips
+from meterlake.models.tips import TIP_RECORDED, predict_tipping, predict_tips
 from meterlake.queries import inputs, models
 from meterlake.queries.models import LAST_WEEK
 from tests.datasets import MONDAY, silver, trip
@@ -198,3 +198,20 @@ def test_planted_meter_faults_are_flagged_and_named(spark, medium_data):
         planted = scores[scores.vendorid == vendor]
         assert planted.is_anomaly.mean() > 0.9
         assert (planted.main_signal == signal).mean() > 0.9
+
+
+def test_predictions_keep_rising_with_distance_and_fare(spark, medium_data):
+    known = inputs.silver(spark, medium_data)
+    far = silver(spark, [trip(trip_distance=miles) for miles in (25.0, 60.0, 120.0, 1e300)])
+    dear = silver(spark, [trip(fare_amount=fare) for fare in (150.0, 300.0, 600.0, 1e300)])
+    minutes = predict_minutes(known, far).select("trip_distance", "predicted_minutes")
+    tips = predict_tips(known.where(TIP_RECORDED), dear).select("fare_amount", "predicted_tip")
+    for predictions in (minutes, tips):
+        values = np.array(sorted(rows(predictions)))[:, 1]
+        assert np.isfinite(values).all() and (values[1:] > 1.2 * values[:-1]).all()
+
+
+def test_every_vendor_has_an_effect_of_its_own(spark):
+    trips = silver(spark, [trip(vendorid=1), trip(vendorid=65, tip_amount=0.0)] * 100)
+    chances = dict(rows(predict_tipping(trips, trips).select("vendorid", "tip_probability")))
+    assert chances[1] > 0.8 and chances[65] < 0.2
