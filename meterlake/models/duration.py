@@ -9,8 +9,8 @@ from meterlake.models.additive import HOUR_AND_DAY_TYPE, LOG_DISTANCE, PICKUP_ZO
 
 _FACTORS = (HOUR_AND_DAY_TYPE, PICKUP_ZONE)
 
-# Durations are cut to whole seconds, so half a second is given back.
-_LOG_MINUTES = "ln(trip_minutes + 1 / 120)"
+# Durations are cut to whole seconds, so one of 0 stands for half a second.
+_LOG_MINUTES = "ln(IF(trip_minutes > 0, trip_minutes, 1 / 120))"
 _FIVE_MINUTES_A_MILE = f"ln(5) + {LOG_DISTANCE}"
 
 
