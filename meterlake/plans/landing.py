@@ -1,16 +1,19 @@
 """Landing raw files in the Bronze layer. Nothing is filtered here."""
 
 from dataclasses import replace
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.literals import sql_name
 from meterlake.operators.zone_lines import parse_zone_lines
 from meterlake.schemas import TRIP_COLUMNS, ZONE_COLUMNS
 from meterlake.session import side_by_side
 from meterlake.sources.lake import Lake
+from meterlake.sources.layouts import parquet_layouts
 from meterlake.sources.tables import BRONZE_LOOKUP, BRONZE_TRIPS, Table
-from meterlake.sources.trips import lower_case_names
+from meterlake.sources.trips import conversion, lower_case_names
 
 BRONZE_HISTORY = Table(
     "bronze_trips_history",
@@ -39,9 +42,30 @@ def land_bronze(lake: Lake, trips: DataFrame, lookup: DataFrame) -> None:
 
 
 def register_bronze(lake: Lake, trips_path: str, lookup_path: str) -> None:
-    """Make trip and zone files queryable by name where they lie, without copying them."""
-    lake.register(_as_delivered(lake.spark.read.parquet(trips_path)), trips_path)
+    """Make trip and zone files queryable by name where they lie, without copying them.
+
+    If the trip files disagree on a column's type, each layout gets a table of its own, and the
+    trips' name goes to a view that brings them all to the current one.
+    """
     lake.register(BRONZE_LOOKUP, lookup_path)
+    layouts = parquet_layouts(lake.spark, trips_path)
+    tables = [_as_delivered(layout.rows) for layout in layouts]
+    if len(layouts) == 1:
+        lake.register(tables[0], trips_path)
+        return
+    wanted = {name: kind for table in tables for name, kind in table.columns.items()} | TRIP_COLUMNS
+    selects = []
+    for number, (table, layout) in enumerate(zip(tables, layouts), start=1):
+        part = table.variant(f"layout_{number}")
+        folder = commonprefix(layout.paths).rpartition("/")[0] + "/"
+        names = ",".join(path.removeprefix(folder) for path in layout.paths)
+        lake.register(part, f"{folder}{{{names}}}")
+        columns = (
+            f"{conversion(sql_name(name), part.columns.get(name), kind)} AS {sql_name(name)}"
+            for name, kind in wanted.items()
+        )
+        selects.append(f"SELECT {', '.join(columns)} FROM {lake.name(part)}")
+    lake.register_view(BRONZE_TRIPS, " UNION ALL ".join(selects))
 
 
 def land_months(lake: Lake, trips: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.wallclock import Month
 from meterlake.schemas import REQUIRED_COLUMNS, TRIP_COLUMNS
+from meterlake.sources.layouts import parquet_layouts
 
 
 def lower_case_names(rows: DataFrame) -> DataFrame:
@@ -28,14 +29,15 @@ def conform_trips(raw: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"the trips lack required columns: {', '.join(missing)}")
     differing = {
-        name: F.expr(_converted(name, stored.get(name), wanted))
+        name: F.expr(conversion(name, stored.get(name), wanted))
         for name, wanted in TRIP_COLUMNS.items()
         if stored.get(name) != wanted
     }
     return trips.withColumns(differing) if differing else trips
 
 
-def _converted(column: str, stored: str | None, wanted: str) -> str:
+def conversion(column: str, stored: str | None, wanted: str) -> str:
+    """SQL for a column in the wanted type, given the type it is stored in, if it is stored."""
     if stored is None:
         return f"CAST(NULL AS {wanted})"
     converted = f"try_cast({column} AS {wanted})"
@@ -46,8 +48,9 @@ def _converted(column: str, stored: str | None, wanted: str) -> str:
 
 
 def scan_trips(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read Parquet trips. Each path is a file or a folder with a layout of its own."""
-    return combine_layouts(*(conform_trips(spark.read.parquet(path)) for path in paths))
+    """Read Parquet trips from files and folders, whatever mix of layouts they hold."""
+    layouts = (layout for path in paths for layout in parquet_layouts(spark, path))
+    return combine_layouts(*(conform_trips(layout.rows) for layout in layouts))
 
 
 def combine_layouts(*trips: DataFrame) -> DataFrame:
