@@ -1,6 +1,7 @@
 """Merging the small files that frequent loads leave in a partitioned table."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +11,47 @@ from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import SILVER, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
+_GROUPS_AT_ONCE = 16
 
 
 def compact(lake: Lake, table: Table = SILVER, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that has several files under half of ``file_bytes`` into fewer files.
+    """Merge each partition's files of under half of ``file_bytes``, and leave the others unread.
 
-    Returns every partition with its ``files_before`` and ``files_after``. Files are merged without
-    a shuffle, one partition at a time, and go only after their replacement has been counted.
-    Partitions that need no work are not read.
+    Returns every partition with its ``files_before`` and ``files_after``.
     """
     lake.finish_rewrite(table)
     keys = list(table.partition_by)
-    before = materialize(
-        lake.files(table)
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("files_before"),
-            F.count_if(F.col("length") < file_bytes / 2).alias("small_files"),
-            F.sum("length").alias("bytes"),
-        ),
-        "partition_files",
-    )
-    for found in before.where("small_files > 1").collect():
-        partition = [{key: found[key] for key in keys}]
-        rows = lake.read_or_empty(table, partition)
-        files = min(math.ceil(found.bytes / file_bytes), found.files_before - 1)
-        lake.rewrite(table, rows, partition, expected_rows=rows.count(), max_files=files)
-
+    files = materialize(lake.files(table), "files")
+    merge_small_files(lake, table, files, keys, file_bytes)
+    before = files.groupBy(keys).agg(F.count("*").alias("files_before"))
     after = lake.files(table).groupBy(keys).agg(F.count("*").alias("files_after"))
-    return before.select(*keys, "files_before").join(after, keys)
+    return before.join(after, keys)
+
+
+def merge_small_files(
+    lake: Lake,
+    table: Table,
+    files: DataFrame,
+    keys: Sequence[str],
+    file_bytes: int = TARGET_FILE_BYTES,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Merge the small ones among some of ``lake.files``, within each group of equal ``keys``.
+
+    Groups are merged side by side and without a shuffle. The merged files are written once, in the
+    form that ``arrange`` gives their rows, and counted before they replace the old ones.
+    """
+    groups = (
+        files.where(F.col("length") < file_bytes / 2)
+        .groupBy(*keys)
+        .agg(F.collect_list("path").alias("paths"), F.sum("length").alias("bytes"))
+        .where("size(paths) > 1")
+        .collect()
+    )
+    for start in range(0, len(groups), _GROUPS_AT_ONCE):
+        old, merged = [], []
+        for group in groups[start : start + _GROUPS_AT_ONCE]:
+            fewer = min(math.ceil(group.bytes / file_bytes), len(group.paths) - 1)
+            merged.append(arrange(lake.read_files(table, group.paths).coalesce(fewer)))
+            old += group.paths
+        lake.swap_files(table, old, merged, expected_rows=lake.read_files(table, old).count())

@@ -1,10 +1,11 @@
 """Loading uploaded trip files run by run, with a resent file replacing its earlier version.
 
 Each run is a numbered load and owns one partition of Silver, Rejected and a ledger of the uploads
-it has seen. It rewrites only those earlier loads that hold an upload it replaces.
+it has seen. Of earlier loads it rewrites only the files that hold an upload it replaces.
 """
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from meterlake.operators.deliveries import current_deliveries, in_id_range
 from meterlake.operators.rules import OWN_MONTH_RULES, TripRules
 from meterlake.operators.split import rejected_trips, silver_trips
 from meterlake.plans.refresh import require_reconciled
+from meterlake.schemas import REQUIRED_COLUMNS
 from meterlake.session import side_by_side
-from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import temporary
+from meterlake.sources.lake import Lake, Partitions
+from meterlake.sources.scratch import cached, temporary
 from meterlake.sources.tables import REJECTED, SILVER, Table
 from meterlake.sources.trips import with_file_month
 
@@ -89,19 +91,40 @@ def _apply(
 
     def update(table: Table, added: DataFrame) -> DataFrame:
         if earlier:
-            kept = lake.read_for_update(table, earlier).join(changes, "delivery_id", "anti")
-            lake.rewrite(table, kept, earlier)
+            _remove_uploads(lake, table, earlier, changes.select("delivery_id"))
         numbered = added.withColumn("load_id", F.lit(load_id))
         return lake.replace_partitions(table, numbered, [{"load_id": load_id}])
 
     standing = changes.where("stands").select("delivery_id", "file_month")
-    bronze = in_id_range(delivered, standing).join(standing, "delivery_id")
-    stored = side_by_side(
-        lake.spark,
-        partial(update, DELIVERED_SILVER, silver_trips(bronze, rules, keep=["delivery_id"])),
-        partial(update, DELIVERED_REJECTED, rejected_trips(bronze, rules, keep=["delivery_id"])),
+    joined = in_id_range(delivered, standing).join(standing, "delivery_id")
+    if not rules.extra:  # a caller's own rules may read any column
+        joined = joined.select("delivery_id", "file_month", *REQUIRED_COLUMNS)
+    with cached(joined) as bronze:
+        stored = side_by_side(
+            lake.spark,
+            partial(update, DELIVERED_SILVER, silver_trips(bronze, rules, ["delivery_id"])),
+            partial(update, DELIVERED_REJECTED, rejected_trips(bronze, rules, ["delivery_id"])),
+        )
+        require_reconciled(bronze, *stored)
+
+
+def _remove_uploads(lake: Lake, table: Table, loads: Partitions, uploads: DataFrame) -> None:
+    """Rewrite, without the uploads, just those files of the loads that hold rows of them."""
+    affected = (
+        lake.read_for_update(table, loads)
+        .select(F.input_file_name().alias("file"), "delivery_id")
+        .groupBy("file", "delivery_id")
+        .count()
+        .join(uploads.withColumn("goes", F.lit(True)), "delivery_id", "left")
+        .groupBy("file")
+        .agg(F.bool_or("goes").alias("affected"), count_sum("IF(goes, 0, count)").alias("staying"))
+        .where("affected")
+        .collect()
     )
-    require_reconciled(bronze, *stored)
+    if affected:
+        paths = [unquote(row.file) for row in affected]
+        kept = lake.read_files(table, paths).join(uploads, "delivery_id", "anti")
+        lake.swap_files(table, paths, [kept], expected_rows=sum(row.staying for row in affected))
 
 
 def _note(load_id: int) -> str:

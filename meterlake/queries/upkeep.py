@@ -90,9 +90,11 @@ def incremental_delivery_load(spark: SparkSession, data_dir: str, runs: int = 3)
     delivered = read_trips(spark, data_dir, "delivered_trips")
     shares = [run / runs for run in range(1, runs + 1)]
     (cutoffs,) = log.agg(F.percentile_approx("landed_at", shares).cast("array<string>")).first()
-    for cutoff in cutoffs or ():
+    # The cutoffs are approximate, so the last run takes the whole log.
+    for cutoff in (cutoffs or [])[:-1]:
         landed = log.where(f"landed_at <= TIMESTAMP_NTZ '{cutoff}'")
         delivery_load.load_deliveries(lake, landed, delivered)
+    delivery_load.load_deliveries(lake, log, delivered)
     return delivery_load.delivery_status(lake)
 
 

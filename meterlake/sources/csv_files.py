@@ -14,6 +14,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# For reading only. With a null marker that no text is, a bare empty field is null and "" is empty.
+EXACT_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\ufdd0"}
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -23,7 +25,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def scan_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read the zone CSV: id, borough, zone and service zone, whatever its header calls them."""
-    return scan_csv(spark, path, sql_schema(ZONE_COLUMNS))
+    return spark.read.schema(sql_schema(ZONE_COLUMNS)).options(**EXACT_CSV_OPTIONS).csv(path)
 
 
 def export_csv(report: DataFrame, folder: str, name: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """A lake: tables stored under one root folder and queryable by name in one catalog database.
 
-Tables are plain folders that Spark's own writer replaces. One job at a time may write a table.
+Tables are plain folders that Spark's own writer replaces. Single files that are swapped out of one
+are kept under ``retired``. One job at a time may write a table.
 """
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlake.functions.literals import sql_name, sql_text
+from meterlake.session import side_by_side
 from meterlake.sources.files import Location
 from meterlake.sources.scratch import FreshFolder, ScratchSpace, scratch_folder
 from meterlake.sources.tables import Table
@@ -52,17 +55,22 @@ class Lake:
         return (self.root / table.folder).exists() and not self.files(table).isEmpty()
 
     def files(self, table: Table) -> DataFrame:
-        """The ``length`` and partition values of each data file, from the listing alone."""
+        """The ``path``, ``length`` and partition values of each data file, from the listing."""
         values = (
             f"CAST(regexp_extract(path, '.*/{key}=([^/]*)') AS {table.columns[key]}) AS {key}"
             for key in table.partition_by
         )
-        return self.spark.read.load(self.path(table), "binaryFile").selectExpr("length", *values)
+        listing = self.spark.read.load(self.path(table), "binaryFile")
+        return listing.selectExpr("path", "length", *values)
 
     def read(self, table: Table) -> DataFrame:
         """The table's stored rows. Needs no catalog entry, so it works in any session."""
         return self._scan(table, self.path(table))
 
+    def read_files(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows of some of the table's data files."""
+        return self._scan(table, self.path(table), paths)
+
     def read_or_empty(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """What is stored, if anything, of the table or some partitions. No others are listed."""
         folders = self._folders(table, partitions)
@@ -78,15 +86,7 @@ class Lake:
 
         An earlier entry of that name is replaced. Its files stay where they are.
         """
-        name, catalog = self.name(table), self.spark.catalog
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} "
-            f"LOCATION {sql_text(f'{self.root.path}/warehouse')}"
-        )
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; replacing it would lose data")
-            self.spark.sql(f"DROP TABLE {name}")
+        name = self._vacate(table)
         options = ", ".join(f"{sql_text(key)} {sql_text(v)}" for key, v in table.options.items())
         keys = ", ".join(map(sql_name, table.partition_by))
         location = Location(self.spark, path).uri if path else self.path(table)
@@ -95,9 +95,13 @@ class Lake:
             f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {sql_text(location)}"
         )
         if keys:
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(name)
         self._registered.add(table.name)
 
+    def register_view(self, table: Table, query: str) -> None:
+        """As ``register``, for rows that a SQL query puts together."""
+        self.spark.sql(f"CREATE VIEW {self._vacate(table)} AS {query}")
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, files included, and return it as read back."""
         self._forget_rewrite(table)
@@ -132,41 +136,76 @@ class Lake:
         rows: DataFrame,
         partitions: Partitions = None,
         expected_rows: int | None = None,
-        max_files: int | None = None,
     ) -> DataFrame:
         """Replace the table, or some partitions, with rows that derive from the table itself.
 
         The new rows are first copied aside and, if ``expected_rows`` is given, counted. A stop
         before that leaves the table as it was. After a later stop, the next job to update the
-        table finishes the rewrite from the copy. ``max_files`` limits each partition's files.
-        Returns what was replaced as read back.
+        table finishes the rewrite from the copy, as it does if the table then holds other than the
+        copy's number of rows. Returns what was replaced as read back.
         """
         if self._pending_rewrite(table):
             raise RuntimeError(f"{table.name} is half rewritten; read it with read_for_update")
         copy = FreshFolder(self.root / "staging", table.name)
         try:
             self._writer(table, rows).save(copy.path)
-            if expected_rows is not None:
-                found = self._scan(table, copy.path).count()
-                if found != expected_rows:
-                    raise RowCountError(f"{table.name}: rewrote {found} of {expected_rows} rows")
+            found = self._scan(table, copy.path).count()
+            _require_rows(table, found, found if expected_rows is None else expected_rows)
         except Exception:
             copy.discard()
             raise
-        pending = {"copy": copy.name, "partitions": partitions, "max_files": max_files}
+        pending = {"copy": copy.name, "partitions": partitions, "rows": found}
         self.write_note(f"{table.name}.rewrite", pending)
         self.finish_rewrite(table)
         copy.discard()
         return self.read_or_empty(table, partitions)
 
+    def swap_files(
+        self, table: Table, old: Sequence[str], new: Sequence[DataFrame], expected_rows: int
+    ) -> None:
+        """Put new rows in the place of some of the table's data files, and touch no others.
+
+        The sets of new rows are written aside, all at once, and counted. Those same files are then
+        moved in, and the old ones to ``retired``. A stop is survived as by ``rewrite``.
+        """
+        if self._pending_rewrite(table):
+            raise RuntimeError(f"{table.name} is half rewritten; read it with read_for_update")
+        copy = FreshFolder(self.root / "staging", table.name)
+        writes = [
+            partial(self._writer(table, rows).save, f"{copy.path}/{number}")
+            for number, rows in enumerate(new)
+        ]
+        depth = len(table.partition_by)
+        try:
+            side_by_side(self.spark, *writes)
+            written = self.spark.read.schema(table.schema).load(
+                copy.path, table.format, recursiveFileLookup=True, **table.options
+            )
+            _require_rows(table, written.count(), expected_rows)
+        except Exception:
+            copy.discard()
+            raise
+
+        def into(root: str, path: str) -> tuple[str, str]:
+            return path, "/".join([root, *path.split("/")[-1 - depth : -1]])
+
+        moves = [into(f"{self.root.path}/retired/{copy.name}", path) for path in old]
+        moves += [into(self.path(table), path) for path in copy.glob("*/" * depth + "*/part-*")]
+        self.write_note(f"{table.name}.rewrite", {"moves": moves})
+        self.finish_rewrite(table)
+        copy.discard()
+
     def finish_rewrite(self, table: Table) -> None:
-        """Put the copy of a rewrite that is under way, or was stopped, in the table's place."""
-        if pending := self._pending_rewrite(table):
+        """Complete a rewrite or a swap of files that is under way, or was stopped."""
+        pending = self._pending_rewrite(table)
+        if "moves" in pending:
+            self._move_files(table, pending["moves"])
+        elif pending:
             copy = self._scan(table, f"{self.root.path}/staging/{pending['copy']}")
-            if pending["max_files"]:
-                copy = copy.coalesce(pending["max_files"])
             self._overwrite(table, copy, pending["partitions"])
-            self._forget_rewrite(table)
+            published = self.read_or_empty(table, pending["partitions"])
+            _require_rows(table, published.count(), pending["rows"])
+        self._forget_rewrite(table)
 
     def read_note(self, name: str) -> dict:
         """What a job last noted about its progress. A note that was cut short counts as none."""
@@ -179,6 +218,27 @@ class Lake:
     def write_note(self, name: str, note: Mapping) -> None:
         (self.root / f"notes/{name}.json").write_text(json.dumps(note, default=str))
 
+    def _vacate(self, table: Table) -> str:
+        """Free the table's name of an entry that owns no data, and return the name."""
+        name, catalog = self.name(table), self.spark.catalog
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} "
+            f"LOCATION {sql_text(f'{self.root.path}/warehouse')}"
+        )
+        if catalog.tableExists(name):
+            kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(catalog.getTable(name).tableType)
+            if not kind:
+                raise ValueError(f"{name} is not an external table; replacing it would lose data")
+            self.spark.sql(f"DROP {kind} {name}")
+        return name
+
+    def _move_files(self, table: Table, moves: Sequence[Sequence[str]]) -> None:
+        """Move each file into its folder, unless an earlier attempt has done so."""
+        for path, folder in moves:
+            if (file := Location(self.spark, path)).exists():
+                file.move_into(Location(self.spark, folder))
+        self.register(table)
+
     def _pending_rewrite(self, table: Table) -> dict:
         return self.read_note(f"{table.name}.rewrite")
 
@@ -236,5 +296,11 @@ class Lake:
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = table.project(rows).write.format(table.format).options(**table.options)
+        options = {key: value for key, value in table.options.items() if key != "nullValue"}
+        writer = table.project(rows).write.format(table.format).options(**options)
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
+
+
+def _require_rows(table: Table, found: int, expected: int) -> None:
+    if found != expected:
+        raise RowCountError(f"{table.name}: rewrote {found} of {expected} rows")

@@ -13,7 +13,7 @@ from meterlake.schemas import (
     ZONE_COLUMNS,
     trip_columns,
 )
-from meterlake.sources.csv_files import CSV_OPTIONS
+from meterlake.sources.csv_files import EXACT_CSV_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Table:
 BRONZE_TRIPS = Table("bronze_trips", "bronze/trips", TRIP_COLUMNS)
 
 BRONZE_LOOKUP = Table(
-    "bronze_lookup", "bronze/lookup", ZONE_COLUMNS, format="csv", options=CSV_OPTIONS
+    "bronze_lookup", "bronze/lookup", ZONE_COLUMNS, format="csv", options=EXACT_CSV_OPTIONS
 )
 
 SILVER = Table(

@@ -1,6 +1,9 @@
-"""Comparing results, asking DuckDB, and stopping jobs midway."""
+"""Comparing results, asking DuckDB, measuring work, and stopping jobs midway."""
 
+import json
 import math
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,6 +11,7 @@ import pandas as pd
 
 from meterlake.queries.shared_sql import TRIPS
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import scratch_folder
 from tests.datasets import COLUMNS
 
 
@@ -68,6 +72,50 @@ def data_files(lake: Lake, table) -> set[Path]:
     return set(local_path(lake.path(table)).rglob("part-*"))
 
 
+@contextmanager
+def measured(spark):
+    """Count over a whole block the records ``read`` and ``shuffled``, and ``trips_read``."""
+    context, jvm, work = spark._jsc.sc(), spark._jvm, Counter()
+    folder = local_path(scratch_folder(spark, "events").uri)
+    folder.mkdir(parents=True)
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    trip_counters = set()
+    for event in map(json.loads, (folder / "log").read_bytes().splitlines()):
+        if plan := event.get("sparkPlanInfo"):
+            trip_counters.update(_trip_row_counters(plan))
+        if task := event.get("Task Metrics"):
+            work["read"] += task["Input Metrics"]["Records Read"]
+            work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            for counter in event["Task Info"]["Accumulables"]:
+                if counter["ID"] in trip_counters:
+                    work["trips_read"] += int(counter["Update"])
+
+
+def _trip_row_counters(node: dict):
+    """The row counters of a plan's scans of trips, but for those that only count from footers."""
+    scan = node["metadata"]
+    if "bronze_trips" in scan.get("Location", "") and scan["ReadSchema"] != "struct<>":
+        yield from (m["accumulatorId"] for m in node["metrics"] if "output rows" in m["name"])
+    for child in node["children"]:
+        yield from _trip_row_counters(child)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
@@ -80,6 +128,12 @@ class StoppingLake(Lake):
         self.table = table
         self.writes_left = after_writes
 
+    def _move_files(self, table, moves):
+        if table == self.table and not self.writes_left:
+            super()._move_files(table, moves[:1])
+            raise Stopped
+        super()._move_files(table, moves)
+
     def _overwrite(self, table, rows, partitions):
         if table == self.table:
             self.writes_left -= 1

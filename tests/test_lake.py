@@ -7,7 +7,7 @@ import pytest
 
 from meterlake.session import overridden, side_by_side
 from meterlake.sources.lake import Lake, RowCountError
-from meterlake.sources.scratch import materialize, scratch_folder
+from meterlake.sources.scratch import ScratchSpace, materialize, scratch_folder
 from meterlake.sources.tables import Table
 from tests.support import Stopped, StoppingLake, assert_same_rows, data_files, local_path, rows
 
@@ -82,6 +82,28 @@ def test_a_rewrite_with_the_wrong_row_count_changes_nothing(spark, lake):
     assert not list(local_path(lake.root.path).glob("staging/*"))
 
 
+def test_a_rewrite_counts_what_it_publishes(spark, lake):
+    class LossyLake(Lake):
+        def _overwrite(self, table, rows, partitions):
+            super()._overwrite(table, rows.limit(1), partitions)
+
+    stored = lake.replace(FLAT, pairs(spark, (1, 10), (2, 20)))
+    with pytest.raises(RowCountError):
+        LossyLake(spark, lake.root.path, lake.database).rewrite(FLAT, stored)
+    assert lake.read_for_update(FLAT).count() == 2
+
+
+def test_a_scratch_space_removes_its_folders_and_databases_only(spark, lake, monkeypatch):
+    lake.replace(FLAT, pairs(spark, (1, 10)))
+    space = ScratchSpace(spark)
+    monkeypatch.setattr(ScratchSpace, "of", lambda session: space)
+    passing = Lake.scratch(spark)
+    passing.replace(FLAT, materialize(pairs(spark, (2, 20)), "probe"))
+    space.clear()
+    assert not space.root.exists() and not spark.catalog.databaseExists(passing.database)
+    assert rows(spark.table(lake.name(FLAT))) == [(1, 10)]
+
+
 def test_someone_else_s_managed_table_is_not_dropped(spark, lake):
     lake.replace(SPLIT, pairs(spark, (1, 10)))
     pairs(spark, (9, 90)).write.saveAsTable(lake.name(FLAT))

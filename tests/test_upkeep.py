@@ -11,10 +11,11 @@ from meterlake.plans import backfill, delivery_load, late_merge, zone_merge
 from meterlake.plans.compaction import compact
 from meterlake.plans.refresh import split_outputs, store
 from meterlake.plans.replay import replay_rejected
+from meterlake.queries.upkeep import incremental_delivery_load
 from meterlake.sources.lake import Lake, RowCountError
 from meterlake.sources.tables import REJECTED, SILVER
 from meterlake.sources.trips import conform_trips
-from tests.datasets import MONDAY, delivery, frame, revision, silver, trip, zone
+from tests.datasets import MONDAY, delivery, frame, revision, silver, trip, write, zone
 from tests.support import Stopped, StoppingLake, assert_same_rows, data_files, rows
 
 OCTOBER, NOVEMBER = Month(2024, 10), Month(2024, 11)
@@ -172,3 +173,43 @@ def test_a_stopped_compaction_keeps_every_row_and_skips_tidy_months(spark, lake)
     assert_same_rows(compact(lake).select("pickup_month", "files_after"), [(10, 1), (11, 1)])
     assert_same_rows(lake.read(SILVER), before)
     assert tidy < data_files(lake, SILVER) and len(data_files(lake, SILVER)) == 2
+
+
+def test_compaction_leaves_large_files_alone_and_publishes_no_loss(spark, lake):
+    class LossyLake(Lake):
+        def _writer(self, table, rows):
+            return super()._writer(table, rows.limit(1))
+
+    many = [trip(MONDAY + timedelta(seconds=n), fare_amount=1 + n / 7) for n in range(3000)]
+    lake.append(SILVER, silver(spark, many).coalesce(1))
+    [large] = data_files(lake, SILVER)
+    for _ in range(3):
+        lake.append(SILVER, silver(spark, [trip()]))
+    files, target = data_files(lake, SILVER), large.stat().st_size
+
+    with pytest.raises(RowCountError, match="1 of 3"):
+        compact(LossyLake(spark, lake.root.path, lake.database), SILVER, target)
+    assert data_files(lake, SILVER) == files
+    assert rows(compact(lake, SILVER, target)) == [(2025, 1, 4, 2)]
+    assert data_files(lake, SILVER) & files == {large}
+    assert spark.table(lake.name(SILVER)).count() == 3003
+
+
+def test_a_resend_rewrites_only_the_files_that_held_the_replaced_upload(spark, lake, tmp_path):
+    log = [delivery(1, "a", 1), delivery(2, "b", 1), delivery(3, "a", 2)]
+    for number in (1, 2, 3):
+        upload = frame(spark, [trip(delivery_id=number)], "delivered_trips")
+        upload.write.parquet(str(tmp_path), mode="append")
+    delivered, snapshots = spark.read.parquet(str(tmp_path)), []
+    for landed in (log[:2], log):
+        delivery_load.load_deliveries(lake, frame(spark, landed, "deliveries"), delivered)
+        snapshots.append(data_files(lake, delivery_load.DELIVERED_SILVER))
+    [untouched] = snapshots[0] & snapshots[1]
+    assert rows(spark.read.parquet(str(untouched)).select("delivery_id")) == [(2,)]
+    assert_same_rows(lake.read(delivery_load.DELIVERED_SILVER).select("delivery_id"), [(2,), (3,)])
+
+
+def test_an_upload_that_lands_in_the_far_future_is_loaded(spark, tmp_path):
+    last = delivery(3, "c") | {"landed_at": datetime(2999, 1, 1, microsecond=1)}
+    data = write(tmp_path, deliveries=[delivery(1, "a"), delivery(2, "b"), last])
+    assert incremental_delivery_load(spark, data).count() == 3
