@@ -106,7 +106,7 @@ def stream_resent_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         read_trips(spark, data_dir, "delivered_trips"),
         lambda delivered: dedup.start_deduplication(delivered, lake),
     )
-    return lake.read_or_empty(dedup.UNIQUE_TRIPS).drop(*dedup.UNIQUE_TRIPS.partition_by)
+    return lake.read_or_empty(dedup.UNIQUE_TRIPS).drop(*dedup.BOOKKEEPING)
 
 
 def stream_late_trip_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def stream_late_trip_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, log = Lake.scratch(spark), read_table(spark, data_dir, "deliveries")
     replay(
         read_trips(spark, data_dir, "delivered_trips"),
-        lambda delivered: routing.start_lateness_routing(delivered, lake, log),
+        lambda delivered: routing.start_lateness_routing(delivered, lake, lambda: log),
     )
     return routing.lateness_by_vendor(lake)
 

@@ -1,11 +1,13 @@
 """Passing each trip on once from a stream in which files are resent and rows repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.exact import finite
+from meterlake.functions.wallclock import whole_seconds
 from meterlake.operators.audits import RIDE
+from meterlake.plans.compaction import merge_small_files
 from meterlake.schemas import PICKUP, trip_columns
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import temporary
@@ -19,38 +21,82 @@ _DETAILS = {
     **trip_columns("passenger_count", "tip_amount", "total_amount"),
 }
 
+# Spark skips Parquet pages by an integer, but not by a timestamp without a zone.
+BOOKKEEPING = ("pickup_second", "pickup_week", "batch_id")
+
 UNIQUE_TRIPS = Table(
     "unique_trips",
     "bronze/unique_trips",
-    {**trip_columns(*TRIP_IDENTITY), **_DETAILS, "pickup_week": "bigint", "batch_id": "bigint"},
+    {**trip_columns(*TRIP_IDENTITY), **_DETAILS, **dict.fromkeys(BOOKKEEPING, "bigint")},
     partition_by=("pickup_week", "batch_id"),
 )
 
+_MOST_RANGES = 100
+
 
 def start_deduplication(
-    delivered: DataFrame, lake: Lake, every: str | None = None
+    delivered: DataFrame, lake: Lake, every: str | None = None, compact_every: int = 32
 ) -> StreamingQuery:
     """Append the first copy of every trip to ``UNIQUE_TRIPS``.
 
     A repeat may come any time later, so no watermark could ever clear streaming state. The table
-    itself is the memory instead: a batch is checked against the stored weeks of its pickups. That
-    reads those weeks' keys once per batch, so a few large batches cost less than many small ones.
+    itself is the memory instead. Its files are sorted by pickup, and a batch reads only the pages
+    that overlap its own pickups on each date. After ``compact_every`` batches, each week's small
+    files are merged.
     """
-    week = F.expr(f"coalesce(unix_date(CAST({PICKUP} AS DATE)) DIV 7, 0)").alias("pickup_week")
+    day = f"unix_date(CAST({PICKUP} AS DATE))"
+    week = F.expr(f"coalesce({day} DIV 7, 0)").alias("pickup_week")
     same_trip = F.expr(" AND ".join(f"{name} <=> seen_{name}" for name in TRIP_IDENTITY))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        lake.finish_rewrite(UNIQUE_TRIPS)
+        if batch_id % compact_every == 0 and lake.exists(UNIQUE_TRIPS):
+            _merge_batches_before(lake, batch_id)
         with temporary(batch.dropDuplicates(list(TRIP_IDENTITY)), "arrived_trips") as arrived:
-            weeks = [row.asDict() for row in arrived.select("pickup_week").distinct().collect()]
+            ends = F.min("pickup_second").alias("first"), F.max("pickup_second").alias("last")
+            dates = arrived.groupBy("pickup_week", F.expr(f"{day} AS day")).agg(*ends).collect()
+            weeks = [{"pickup_week": week} for week in {date.pickup_week for date in dates}]
             # Narrowing the stored trips first lets a small batch be broadcast to them.
             repeats = (
                 lake.read_or_empty(UNIQUE_TRIPS, weeks)
                 .where(F.col("batch_id") < batch_id)
+                .where(_picked_up_within(dates))
                 .selectExpr(*(f"{name} AS seen_{name}" for name in TRIP_IDENTITY))
                 .join(arrived, same_trip, "semi")
             )
-            new = arrived.join(repeats, same_trip, "anti").withColumn("batch_id", F.lit(batch_id))
+            new = arrived.join(repeats, same_trip, "anti")
+            new = _as_stored(new.repartitionByRange(PICKUP, *TRIP_IDENTITY), batch_id)
             lake.replace_partitions(UNIQUE_TRIPS, new, [{"batch_id": batch_id}])
 
-    trips = delivered.select(*RIDE, finite("fare_amount").alias("fare_amount"), *_DETAILS, week)
+    fare = finite("fare_amount").alias("fare_amount")
+    second = whole_seconds("TIMESTAMP_NTZ '1970-01-01'", PICKUP).alias("pickup_second")
+    trips = delivered.select(*RIDE, fare, *_DETAILS, second, week)
     return start_job(trips, store, lake, "deduplication", every)
+
+
+def _picked_up_within(dates: list[Row]) -> str:
+    """A condition for the scan that covers each date's pickups. Very many dates share ranges."""
+    dated = sorted((date for date in dates if date.day is not None), key=lambda date: date.day)
+    step = len(dated) // _MOST_RANGES + 1
+    ranges = [
+        f"pickup_second BETWEEN {some[0].first} AND {some[-1].last}"
+        for some in (dated[start : start + step] for start in range(0, len(dated), step))
+    ]
+    return " OR ".join([*ranges, "pickup_second IS NULL" if len(dated) < len(dates) else "FALSE"])
+
+
+def _as_stored(trips: DataFrame, batch_id: int) -> DataFrame:
+    numbered = trips.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    return numbered.sortWithinPartitions(*UNIQUE_TRIPS.partition_by, PICKUP)
+
+
+def _merge_batches_before(lake: Lake, batch_id: int) -> None:
+    """Fold finished batches into the last of them, which will never be written again."""
+    finished = lake.files(UNIQUE_TRIPS).where(F.col("batch_id") < batch_id)
+    merge_small_files(
+        lake,
+        UNIQUE_TRIPS,
+        finished,
+        ["pickup_week"],
+        arrange=lambda trips: _as_stored(trips, batch_id - 1),
+    )

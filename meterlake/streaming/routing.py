@@ -4,6 +4,7 @@ Every batch owns a ``batch_id`` partition in each table. A batch that comes agai
 overwrites its own partitions, which keeps several tables in step without a transaction.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -75,16 +76,16 @@ def validation_outcomes(lake: Lake) -> DataFrame:
 def start_lateness_routing(
     delivered: DataFrame,
     lake: Lake,
-    deliveries: DataFrame,
+    read_log: Callable[[], DataFrame],
     allowed_hours: int = 48,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep trips that landed long after their dropoff, or at no known delay, out of the live table.
 
     Lateness is measured against the upload's ``landed_at``. A watermark would measure it against
-    the other rows seen so far, and discard what is late.
+    the other rows seen so far, and discard what is late. ``read_log`` gives the landing log as it
+    is when a batch starts.
     """
-    landings = deliveries.select("delivery_id", "landed_at")
     lane = F.expr(
         f"CASE landed_at - {DROPOFF} > INTERVAL {allowed_hours} HOURS "
         "WHEN TRUE THEN 'late' WHEN FALSE THEN 'on_time' ELSE 'undated' END"
@@ -92,6 +93,7 @@ def start_lateness_routing(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The log grows without end. The part that one batch needs is usually fit to broadcast.
+        landings = read_log().select("delivery_id", "landed_at")
         needed = landings.join(batch.select("delivery_id").distinct(), "delivery_id")
         with temporary(needed, "landings") as landed:
             routed = batch.join(landed, "delivery_id", "left").withColumn("lane", lane)

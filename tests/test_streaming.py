@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,15 @@ from meterlake.schemas import DROPOFF, PICKUP
 from meterlake.streaming import dedup, demand, routing
 from meterlake.streaming.feed import trip_stream
 from tests.datasets import COLUMNS, MONDAY, arrow, delivery, frame, silver, trip, zone
-from tests.support import StoppingLake, assert_same_rows, comparable, duck, rows
+from tests.support import (
+    StoppingLake,
+    assert_same_rows,
+    comparable,
+    data_files,
+    duck,
+    measured,
+    rows,
+)
 
 
 def later(minutes: float) -> datetime:
@@ -113,6 +122,26 @@ def test_a_resend_is_a_repeat_and_a_reversal_is_not(play, lake):
     )
 
 
+def test_old_batches_are_merged_in_pickup_order_and_still_remembered(play, lake):
+    files = [[trip(later(n)) for n in some] for some in ([5, 1], [4, 2], [1, 2, 3])]
+    start = partial(dedup.start_deduplication, compact_every=2)
+    *_, stored = play(start, dedup.UNIQUE_TRIPS, *files)
+    parts = (pq.ParquetFile(file).read()[PICKUP] for file in data_files(lake, dedup.UNIQUE_TRIPS))
+    assert sorted(part.to_pylist() for part in parts) == [[*map(later, (1, 2, 4, 5))], [later(3)]]
+    assert len(stored) == 5
+
+
+def test_a_batch_reads_only_the_stored_trips_near_its_own(spark, lake, tmp_path):
+    week = [trip(later(n * 7919 % 100_000 / 50), delivery_id=1) for n in range(100_000)]
+    for number, trips in enumerate([week, [week[0], trip(later(1 / 7))]]):
+        pq.write_table(arrow(trips, "delivered_trips"), tmp_path / f"{number}.parquet")
+        stream = trip_stream(spark, str(tmp_path), sql_schema(COLUMNS["delivered_trips"]))
+        with measured(spark) as work:
+            dedup.start_deduplication(stream, lake).awaitTermination()
+    assert work["read"] < len(week) / 3
+    assert lake.read(dedup.UNIQUE_TRIPS).count() == len(week) + 1
+
+
 def test_deduplication_keeps_one_whole_copy_of_every_trip(spark, any_data):
     result = stream_resent_trip_dedup(spark, any_data)
     columns = (finite(name) if name == "fare_amount" else name for name in result.columns)
@@ -128,7 +157,7 @@ def test_only_a_delay_over_two_days_is_late(spark, play, lake):
     dropoffs = [limit, datetime(2025, 3, 1), limit - timedelta(microseconds=1), None]
     trips = [trip(delivery_id=1, **{DROPOFF: at}) for at in dropoffs] + [trip(delivery_id=2)]
     play(
-        lambda stream, lake: routing.start_lateness_routing(stream, lake, log),
+        lambda stream, lake: routing.start_lateness_routing(stream, lake, lambda: log),
         routing.LATE_TRIPS,
         trips,
         trips,
@@ -137,3 +166,19 @@ def test_only_a_delay_over_two_days_is_late(spark, play, lake):
     assert_same_rows(
         lake.read(routing.LATE_TRIPS).groupBy("lane").count(), [("late", 2), ("undated", 4)]
     )
+
+
+def test_a_running_stream_sees_uploads_that_are_logged_after_it_started(spark, lake, tmp_path):
+    log = []
+    stream = trip_stream(spark, str(tmp_path), sql_schema(COLUMNS["delivered_trips"]))
+    read_log = partial(frame, spark, log, "deliveries")
+    job = routing.start_lateness_routing(stream, lake, read_log, every="1 second")
+    try:
+        log.append(delivery(1, "a"))
+        pq.write_table(arrow([trip(delivery_id=1)], "delivered_trips"), tmp_path / "_landing")
+        (tmp_path / "_landing").rename(tmp_path / "1.parquet")
+        job.processAllAvailable()
+        job.processAllAvailable()  # the first call may end with a listing made before the file
+    finally:
+        job.stop()
+    assert rows(lake.read(routing.LATE_TRIPS).select("lane")) == [("late",)]
