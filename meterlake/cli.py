@@ -3,6 +3,8 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
+from inspect import signature
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from meterlake.plans import (
     late_merge,
     refresh,
     replay,
+    reports,
     zone_merge,
 )
 from meterlake.queries.catalog import QUERIES
@@ -85,7 +88,13 @@ def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _export(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write the five reports from Gold as CSV."""
-    return exports.export_reports(_lake(spark, given), given.to, given.month)
+    return exports.export_reports(_lake(spark, given), given.to)
+
+
+def _report(spark: SparkSession, given: Arguments) -> DataFrame | None:
+    """Answer a question from the stored tables, without going back to the raw trips."""
+    result = reports.report(_lake(spark, given), given.name)
+    return result.write.parquet(given.to) if given.to else result
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -145,13 +154,14 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
     if "zones" in job.paths:
         inputs["lookup"] = scan_lookup(spark, given.zones)
     if "log" in job.paths:
-        inputs["deliveries"] = spark.read.parquet(given.log)
+        inputs["read_log"] = partial(spark.read.parquet, given.log)
     trips = trip_stream(spark, given.inbox, sql_schema(columns))
     job.start(trips, _lake(spark, given), every=given.every, **inputs).awaitTermination()
 
 
 def _query(spark: SparkSession, given: Arguments) -> DataFrame | None:
-    result = QUERIES[given.name](spark, given.data)
+    period = {"month": given.month} if "month" in given else {}
+    result = QUERIES[given.name](spark, given.data, **period)
     return result.write.parquet(given.to) if given.to else result
 
 
@@ -194,10 +204,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     _add_rules(_add(commands, "refresh", _refresh, "trips", "zones"))
-    _add_month(_add(commands, "export", _export, "to"))
+    _add(commands, "export", _export, "to")
     _add_rules(_add(commands, "replay", _replay, "trips", "zones"))
     _add_rules(_add(commands, "load-deliveries", _load_deliveries, "log", "trips"), one_month=False)
 
+    command = _add(commands, "report", _report)
+    command.add_argument("name", choices=reports.REPORTS)
+    command.add_argument("--to", metavar="PATH", help="a new folder for the result as Parquet")
+
     command = _add(commands, "merge-late", _merge_late, "log", "trips")
     command.add_argument("--afresh", action="store_true", help="start over, as after a refresh")
     _add_rules(command)
@@ -228,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in QUERIES.items():
         named = _add(names, name, _query, "data", summary=query.__doc__, lake=False)
         named.add_argument("--to", metavar="PATH", help="a new folder for the result as Parquet")
+        if "month" in signature(query).parameters:
+            _add_month(named)
     return parser
 
 

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.exact import count_sum, money_sum, percent, ratio
-from meterlake.functions.wallclock import WEEKEND, day_type
+from meterlake.functions.wallclock import WEEKEND, Month, day_type
 from meterlake.operators.congestion import PRICING_START
 from meterlake.operators.rules import DEFAULT_MONTH
 
-# How the days before and from PRICING_START are named in the comparison.
-PERIOD_LABELS = ("Before congestion pricing (Jan 1-4)", "After congestion pricing (Jan 5-31)")
-
 
 def demand_by_hour(hourly: DataFrame, days: int = DEFAULT_MONTH.days) -> DataFrame:
     """The staffing curve: trips and revenue by hour of day, and mean trips over ``days`` days."""
@@ -63,11 +60,20 @@ def weekday_weekend_demand(hourly: DataFrame, weekend: Sequence[int] = WEEKEND)
     )
 
 
+def period_labels(cutoff: date) -> tuple[str, str]:
+    """Names for the days of a month before and from the one on which congestion pricing starts."""
+    month = Month.of(cutoff)
+    return (
+        f"Before congestion pricing ({month.name[:3]} 1-{cutoff.day - 1})",
+        f"After congestion pricing ({month.name[:3]} {cutoff.day}-{month.days})",
+    )
+
+
 def period_comparison(
-    hourly: DataFrame, cutoff: date = PRICING_START, labels: tuple[str, str] = PERIOD_LABELS
+    hourly: DataFrame, cutoff: date = PRICING_START, labels: tuple[str, str] | None = None
 ) -> DataFrame:
     """Daily trips and revenue per trip before ``cutoff`` and from it on."""
-    before, after = labels
+    before, after = labels or period_labels(cutoff)
     period = F.when(F.col("pickup_date") < cutoff, before).otherwise(after)
     return (
         hourly.groupBy(period.alias("period"))

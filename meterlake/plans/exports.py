@@ -9,21 +9,25 @@ from meterlake.functions.exact import count_sum, money_sum
 from meterlake.functions.wallclock import Month
 from meterlake.operators.demand import demand_by_hour
 from meterlake.operators.payments import payment_summary
-from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.operators.zones import borough_rollup, top_zones_by_revenue, top_zones_by_volume
-from meterlake.plans.refresh import require_finished
+from meterlake.plans.refresh import refreshed_month
 from meterlake.session import side_by_side
 from meterlake.sources.csv_files import export_csv
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import GOLD_HOURLY, GOLD_PAYMENTS, GOLD_ZONES
 
 
-def export_reports(lake: Lake, folder: str, month: Month = DEFAULT_MONTH) -> DataFrame:
+def export_reports(lake: Lake, folder: str) -> DataFrame:
     """Write five reports from the stored Gold tables into ``folder``, replacing earlier exports.
 
-    Returns the rows, trips and revenue of each file as read back, as control totals.
+    Returns the rows, trips and revenue of each file as read back, as control totals. Raises unless
+    the lake's last refresh passed.
     """
-    require_finished(lake)
+    return export_gold(lake, folder, refreshed_month(lake))
+
+
+def export_gold(lake: Lake, folder: str, month: Month) -> DataFrame:
+    """As ``export_reports``, for a caller that has just stored the month's Gold itself."""
     hourly, zones, payments = map(lake.read, (GOLD_HOURLY, GOLD_ZONES, GOLD_PAYMENTS))
 
     def export(

@@ -6,6 +6,7 @@
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 from threading import Lock
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.functions.exact import count_sum
+from meterlake.functions.wallclock import Month
 from meterlake.operators import gold
 from meterlake.operators.quality import quality_profile
 from meterlake.operators.reconcile import reconciliation
@@ -82,18 +84,26 @@ def full_refresh(
     try:
         result = require_reconciled(bronze, silver, lake.read(REJECTED))
     except RowCountError:
-        run.close()
+        run.close("FAIL")
         raise
 
     run.store(gold_outputs(silver, lookup))
-    run.close()
+    run.close("PASS", rules.month)
     return result
 
 
-def require_finished(lake: Lake) -> None:
-    """Raise if a refresh has begun and not ended, since Gold may then be a mix of old and new."""
-    if lake.read_note(_NOTE).get("resumable_for"):
-        raise RuntimeError("a refresh of this lake is unfinished; run it again first")
+def refreshed_month(lake: Lake) -> Month:
+    """The month that the lake's Gold is for. Raises unless its last refresh is noted as passed.
+
+    After any other refresh, or if the note is damaged, Gold may be stale or a mix of old and new.
+    """
+    note = lake.read_note(_NOTE)
+    if note.get("outcome") != "PASS":
+        state = "failed" if note.get("outcome") else "is unfinished" if note else "is not on record"
+        raise RuntimeError(f"the last refresh of this lake {state}; run it again first")
+    if not note["month"]:
+        raise RuntimeError("the last refresh of this lake was not for a single month")
+    return Month.of(date.fromisoformat(note["month"]))
 
 
 class _Run:
@@ -113,9 +123,10 @@ class _Run:
     def store(self, outputs: Outputs) -> None:
         side_by_side(self._lake.spark, *(partial(self._store, *output) for output in outputs))
 
-    def close(self) -> None:
-        """Make the next run start afresh."""
-        self._lake.write_note(_NOTE, {**self._note, "resumable_for": None})
+    def close(self, outcome: str, month: Month | None = None) -> None:
+        """Record how the run ended, and make the next one start afresh."""
+        ending = {"resumable_for": None, "outcome": outcome, "month": month and month.start}
+        self._lake.write_note(_NOTE, self._note | ending)
 
     def _store(self, table: Table, rows: DataFrame) -> None:
         if table.name in self._note["written"]:

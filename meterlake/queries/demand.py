@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators import demand, series
+from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.queries.inputs import hourly_gold, silver, silver_history
 from meterlake.queries.shared_sql import ALL_MONTHS, TRIPS, cents, quotient
 from meterlake.sources.dataset import read_zones
@@ -19,17 +21,19 @@ curve AS (
     FROM hourly GROUP BY pickup_hour)"""
 
 
-def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_hour(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The staffing curve: trips and revenue by hour of day across the month."""
-    return demand.demand_by_hour(hourly_gold(spark, data_dir))
+    return demand.demand_by_hour(hourly_gold(spark, data_dir, month), month.days)
 
 
 DEMAND_BY_HOUR_SQL = f"WITH {_CURVE} SELECT * FROM curve ORDER BY pickup_hour"
 
 
-def demand_by_hour_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_hour_from_silver(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The same curve straight from the valid trips, as a cross-check."""
-    return demand.demand_by_hour_from_silver(silver(spark, data_dir))
+    return demand.demand_by_hour_from_silver(silver(spark, data_dir, month))
 
 
 DEMAND_BY_HOUR_FROM_SILVER_SQL = f"""
@@ -39,9 +43,9 @@ FROM valid GROUP BY ALL ORDER BY ALL
 """
 
 
-def hour_demand_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_demand_rank(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The hours of the day ranked from peak to trough."""
-    return demand.hour_demand_rank(hourly_gold(spark, data_dir))
+    return demand.hour_demand_rank(hourly_gold(spark, data_dir, month))
 
 
 HOUR_DEMAND_RANK_SQL = f"""
@@ -53,9 +57,11 @@ FROM curve ORDER BY demand_rank, pickup_hour
 """
 
 
-def weekday_weekend_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_weekend_demand(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The hourly shape of demand on weekdays and on weekends."""
-    return demand.weekday_weekend_demand(hourly_gold(spark, data_dir))
+    return demand.weekday_weekend_demand(hourly_gold(spark, data_dir, month))
 
 
 WEEKDAY_WEEKEND_DEMAND_SQL = f"""
@@ -81,9 +87,11 @@ FROM hourly JOIN periods ON day(pickup_date) BETWEEN first_day AND last_day GROU
 """
 
 
-def peak_window_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_window_share(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The share of trips that start from 15:00 to 21:59."""
-    return demand.peak_window_share(hourly_gold(spark, data_dir))
+    return demand.peak_window_share(hourly_gold(spark, data_dir, month))
 
 
 PEAK_WINDOW_SHARE_SQL = f"""
@@ -94,9 +102,9 @@ SELECT *, {quotient("100 * trips", "total_trips")} AS pct_of_trips FROM (
 """
 
 
-def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hours(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The busiest hour of the day, and the one that earns most per trip."""
-    return demand.peak_hours(demand_by_hour(spark, data_dir))
+    return demand.peak_hours(demand_by_hour(spark, data_dir, month))
 
 
 PEAK_HOURS_SQL = f"""

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators.gold import gold_hourly_demand, gold_zone_performance
-from meterlake.operators.rules import DEFAULT_MONTH, OWN_MONTH_RULES
+from meterlake.operators.rules import DEFAULT_MONTH, OWN_MONTH_RULES, TripRules
 from meterlake.operators.split import silver_trips
 from meterlake.sources.dataset import read_all_months, read_trips, read_zones
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The valid trips of the current month."""
-    return silver_trips(read_trips(spark, data_dir))
+    return silver_trips(read_trips(spark, data_dir), TripRules(month))
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +19,11 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_trips(read_all_months(spark, data_dir, DEFAULT_MONTH), OWN_MONTH_RULES)
 
 
-def hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_gold(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The current month's Gold table by date and hour."""
-    return gold_hourly_demand(silver(spark, data_dir))
+    return gold_hourly_demand(silver(spark, data_dir, month))
 
 
-def zone_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_gold(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The current month's Gold table by pickup zone."""
-    return gold_zone_performance(silver(spark, data_dir), read_zones(spark, data_dir))
+    return gold_zone_performance(silver(spark, data_dir, month), read_zones(spark, data_dir))

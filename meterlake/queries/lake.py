@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators import gold, payments, reconcile, split
 from meterlake.operators.columns import column_inventory
+from meterlake.operators.rules import DEFAULT_MONTH, TripRules
 from meterlake.plans import exports, landing, refresh
 from meterlake.queries.inputs import hourly_gold, silver, zone_gold
 from meterlake.queries.shared_sql import (
@@ -30,13 +32,16 @@ from meterlake.sources.tables import (
 )
 
 
-def trip_lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_lake_full_refresh(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Land the files, rebuild every layer from them, and count what each stored table holds."""
     lake = Lake.scratch(spark)
     landing.land_bronze(
         lake, read_table(spark, data_dir, "bronze_trips"), read_zones(spark, data_dir)
     )
-    result = refresh.full_refresh(lake, lake.path(BRONZE_TRIPS), lake.path(BRONZE_LOOKUP))
+    landed = lake.path(BRONZE_TRIPS), lake.path(BRONZE_LOOKUP)
+    result = refresh.full_refresh(lake, *landed, TripRules(month))
     return (
         refresh.lake_status(lake, (BRONZE_TRIPS, *refresh.DERIVED_TABLES))
         .drop("written_in_run")
@@ -95,9 +100,9 @@ def zone_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.ingest_zone_lines(Lake.scratch(spark), lines).drop("raw_line")
 
 
-def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_trips(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Store the valid trips, partitioned by month, and read them back."""
-    return Lake.scratch(spark).replace(SILVER, silver(spark, data_dir))
+    return Lake.scratch(spark).replace(SILVER, silver(spark, data_dir, month))
 
 
 SILVER_TRIPS_SQL = f"""
@@ -112,9 +117,10 @@ FROM valid
 """
 
 
-def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_trips(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Store every other trip with the first rule it breaks, and read them back."""
-    return Lake.scratch(spark).replace(REJECTED, split.rejected_trips(read_trips(spark, data_dir)))
+    bronze = read_trips(spark, data_dir)
+    return Lake.scratch(spark).replace(REJECTED, split.rejected_trips(bronze, TripRules(month)))
 
 
 REJECTED_TRIPS_SQL = f"""
@@ -123,10 +129,10 @@ SELECT {", ".join(AUDITED_COLUMNS)}, faults[1] AS rejection_reason FROM faulted
 """
 
 
-def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Store Silver and Rejected, and check that together they have as many rows as Bronze."""
     bronze = read_trips(spark, data_dir)
-    stored = refresh.store(Lake.scratch(spark), refresh.split_outputs(bronze))
+    stored = refresh.store(Lake.scratch(spark), refresh.split_outputs(bronze, TripRules(month)))
     return reconcile.reconciliation(bronze, *stored)
 
 
@@ -158,9 +164,11 @@ FROM trips GROUP BY pickup_date
 """
 
 
-def gold_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hourly_demand(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store trips, means and revenue per date and hour, and read them back."""
-    return Lake.scratch(spark).replace(GOLD_HOURLY, hourly_gold(spark, data_dir))
+    return Lake.scratch(spark).replace(GOLD_HOURLY, hourly_gold(spark, data_dir, month))
 
 
 GOLD_HOURLY_DEMAND_SQL = f"""
@@ -169,17 +177,21 @@ SELECT {HOURLY_MEASURES} FROM valid GROUP BY pickup_date, pickup_hour, pickup_do
 """
 
 
-def gold_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_zone_performance(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store trips, revenue and means per pickup zone, and read them back."""
-    return Lake.scratch(spark).replace(GOLD_ZONES, zone_gold(spark, data_dir))
+    return Lake.scratch(spark).replace(GOLD_ZONES, zone_gold(spark, data_dir, month))
 
 
 GOLD_ZONE_PERFORMANCE_SQL = f"WITH {ZONES} SELECT * EXCLUDE (earned) FROM zones"
 
 
-def gold_payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_payment_analysis(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store fares and tips per payment method, and read them back with the most used first."""
-    analysis = gold.gold_payment_analysis(silver(spark, data_dir))
+    analysis = gold.gold_payment_analysis(silver(spark, data_dir, month))
     return payments.payment_summary(Lake.scratch(spark).replace(GOLD_PAYMENTS, analysis))
 
 
@@ -200,19 +212,22 @@ GROUP BY payment_type, meaning ORDER BY trip_count DESC, payment_type
 """
 
 
-def layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_sizes(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Store Silver and Gold, and compare the bytes that a question costs to ask of each."""
     lake = Lake.scratch(spark)
-    valid = lake.replace(SILVER, silver(spark, data_dir))
+    valid = lake.replace(SILVER, silver(spark, data_dir, month))
     refresh.store(lake, refresh.gold_outputs(valid, read_zones(spark, data_dir)))
     return refresh.table_sizes(lake, (SILVER, GOLD_HOURLY, GOLD_ZONES, GOLD_PAYMENTS))
 
 
-def findings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_csv_export(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store Gold, export the five reports as CSV, and total each file as read back."""
     lake = Lake.scratch(spark)
-    refresh.store(lake, refresh.gold_outputs(silver(spark, data_dir), read_zones(spark, data_dir)))
-    return exports.export_reports(lake, f"{lake.root.path}/exports")
+    valid = silver(spark, data_dir, month)
+    refresh.store(lake, refresh.gold_outputs(valid, read_zones(spark, data_dir)))
+    return exports.export_gold(lake, f"{lake.root.path}/exports", month)
 
 
 FINDINGS_CSV_EXPORT_SQL = f"""

@@ -2,28 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.network import districts, flows, links, paths, rebalancing, shifts
+from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.queries.inputs import silver
 
 
-def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Where taxis end up in the long run if they keep following passengers."""
-    return flows.zone_flow_rank(silver(spark, data_dir))
+    return flows.zone_flow_rank(silver(spark, data_dir, month))
 
 
-def zone_positioning_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_positioning_value(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """What the whole chain of fares that starts in each zone is worth."""
-    return flows.zone_positioning_value(silver(spark, data_dir))
+    return flows.zone_positioning_value(silver(spark, data_dir, month))
 
 
-def zone_shortest_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_shortest_travel_times(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The fastest time between any two zones, over links that at least three trips took."""
-    return paths.shortest_travel_times(links.directed_links(silver(spark, data_dir)))
+    return paths.shortest_travel_times(links.directed_links(silver(spark, data_dir, month)))
 
 
-def zone_dispatch_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_dispatch_districts(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Districts of zones that keep as much traffic as possible inside them."""
-    return districts.dispatch_districts(silver(spark, data_dir))
+    return districts.dispatch_districts(silver(spark, data_dir, month))
 
 
 def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +39,15 @@ def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing.rebalancing_plan(silver(spark, data_dir))
 
 
-def taxi_shift_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_shift_schedule(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Every trip's place in the shifts of the smallest fleet that serves its day."""
-    times = zone_shortest_travel_times(spark, data_dir)
-    return shifts.shift_schedule(silver(spark, data_dir), times)
+    times = zone_shortest_travel_times(spark, data_dir, month)
+    return shifts.shift_schedule(silver(spark, data_dir, month), times)
 
 
-def daily_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fleet_size(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """That fleet's size and empty driving per day, without the cost of placing every trip."""
-    times = zone_shortest_travel_times(spark, data_dir)
-    return shifts.daily_fleet_size(silver(spark, data_dir), times)
+    times = zone_shortest_travel_times(spark, data_dir, month)
+    return shifts.daily_fleet_size(silver(spark, data_dir, month), times)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators import audits, columns, quality, split
+from meterlake.operators.rules import DEFAULT_MONTH, TripRules
 from meterlake.queries.inputs import silver
 from meterlake.queries.shared_sql import FAULTS, TRIPS, cents, decimal, finite, quotient
 from meterlake.schemas import CHARGE_COLUMNS, TRIP_COLUMNS
@@ -12,9 +14,9 @@ _NUMERIC = [name for name, kind in TRIP_COLUMNS.items() if kind in ("bigint", "d
 _CONTENT = [finite(name) if kind == "double" else name for name, kind in TRIP_COLUMNS.items()]
 
 
-def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_profile(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """How many raw trips break each rule."""
-    return quality.quality_profile(read_trips(spark, data_dir))
+    return quality.quality_profile(read_trips(spark, data_dir), TripRules(month))
 
 
 def _breaking(rule: str) -> str:
@@ -36,9 +38,9 @@ FROM faulted
 """
 
 
-def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_overlap(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """How many raw trips have values that break no rule, any rule, or several."""
-    return quality.rule_overlap(read_trips(spark, data_dir))
+    return quality.rule_overlap(read_trips(spark, data_dir), TripRules(month))
 
 
 RULE_OVERLAP_SQL = f"""
@@ -51,9 +53,11 @@ FROM scored
 """
 
 
-def rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_combinations(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Which rules fail together, and how often."""
-    return quality.rule_combinations(read_trips(spark, data_dir))
+    return quality.rule_combinations(read_trips(spark, data_dir), TripRules(month))
 
 
 RULE_COMBINATIONS_SQL = f"""
@@ -65,10 +69,12 @@ FROM faulted GROUP BY faults
 """
 
 
-def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_breakdown(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Rejected trips by their first reason, as a share of all raw trips."""
     bronze = read_trips(spark, data_dir)
-    return quality.rejection_breakdown(split.rejected_trips(bronze), bronze)
+    return quality.rejection_breakdown(split.rejected_trips(bronze, TripRules(month)), bronze)
 
 
 REJECTION_BREAKDOWN_SQL = f"""
@@ -81,9 +87,9 @@ FROM outcomes WHERE rejection_reason IS NOT NULL ORDER BY records DESC, rejectio
 """
 
 
-def unrouted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrouted_rows(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The trips that a plain valid-or-not split would lose because of nulls."""
-    return quality.unrouted_rows(read_trips(spark, data_dir))
+    return quality.unrouted_rows(read_trips(spark, data_dir), TripRules(month))
 
 
 UNROUTED_ROWS_SQL = f"""
@@ -164,9 +170,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_trips_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_trips_audit(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Records that occur more than once, and the revenue they overstate."""
-    return audits.duplicate_trips(read_trips(spark, data_dir))
+    return audits.duplicate_trips(read_trips(spark, data_dir), TripRules(month))
 
 
 DUPLICATE_TRIPS_AUDIT_SQL = f"""
@@ -178,9 +186,11 @@ FROM trips GROUP BY is_valid, {", ".join(_CONTENT)} HAVING count(*) > 1
 """
 
 
-def fare_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_reversal_matching(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Reversals with the charges they cancel, and the refunded revenue that Silver still counts."""
-    return audits.fare_reversals(read_trips(spark, data_dir))
+    return audits.fare_reversals(read_trips(spark, data_dir), TripRules(month))
 
 
 FARE_REVERSAL_MATCHING_SQL = f"""
@@ -193,9 +203,11 @@ FROM trips WHERE total <> 0 GROUP BY {", ".join(audits.RIDE)}, amount HAVING rev
 """
 
 
-def net_revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue_by_hour(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """What is left of each hour's trips and revenue once repeats and refunds are taken out."""
-    return audits.net_revenue_by_hour(read_trips(spark, data_dir))
+    return audits.net_revenue_by_hour(read_trips(spark, data_dir), TripRules(month))
 
 
 NET_REVENUE_BY_HOUR_SQL = f"""
@@ -217,9 +229,9 @@ FROM settled WHERE is_valid GROUP BY ALL ORDER BY ALL
 """
 
 
-def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_outliers(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Valid trips that cost more than four times their route's median fare."""
-    return audits.fare_outliers(silver(spark, data_dir))
+    return audits.fare_outliers(silver(spark, data_dir, month))
 
 
 FARE_OUTLIERS_SQL = f"""
@@ -234,9 +246,9 @@ FROM valid JOIN routes USING (origin, destination) WHERE fare_amount > 4 * media
 """
 
 
-def charge_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_sum_audit(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Whether valid trips' charges add up to their totals, by vendor and payment method."""
-    return audits.charge_gaps(split.valid_trips(read_trips(spark, data_dir)))
+    return audits.charge_gaps(split.valid_trips(read_trips(spark, data_dir), TripRules(month)))
 
 
 CHARGE_SUM_AUDIT_SQL = f"""

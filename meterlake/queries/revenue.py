@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators import congestion, payments, split, zones
+from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.queries.inputs import silver, silver_history, zone_gold
 from meterlake.queries.shared_sql import ALL_MONTHS, TRIPS, ZONES, cents, decimal, quotient
 from meterlake.sources.dataset import read_trips, read_zones
 
 
-def top_zones_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_zones_by_volume(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The 15 pickup zones with the most trips."""
-    return zones.top_zones_by_volume(zone_gold(spark, data_dir))
+    return zones.top_zones_by_volume(zone_gold(spark, data_dir, month))
 
 
 TOP_ZONES_BY_VOLUME_SQL = f"""
@@ -20,9 +24,11 @@ FROM zones ORDER BY trip_count DESC, location_id LIMIT 15
 """
 
 
-def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_zones_by_revenue(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The 15 pickup zones with the most revenue."""
-    return zones.top_zones_by_revenue(zone_gold(spark, data_dir))
+    return zones.top_zones_by_revenue(zone_gold(spark, data_dir, month))
 
 
 TOP_ZONES_BY_REVENUE_SQL = f"""
@@ -32,9 +38,11 @@ FROM zones ORDER BY earned DESC, location_id LIMIT 15
 """
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The share of revenue earned by the top 5, 10, 20, 50 and 100 pickup zones."""
-    return zones.revenue_concentration(zone_gold(spark, data_dir))
+    return zones.revenue_concentration(zone_gold(spark, data_dir, month))
 
 
 REVENUE_CONCENTRATION_SQL = f"""
@@ -48,9 +56,9 @@ SELECT zones_included, {quotient("100 * included", "overall", 1)} AS pct_of_tota
 """
 
 
-def borough_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_rollup(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Trips and revenue per pickup borough."""
-    return zones.borough_rollup(zone_gold(spark, data_dir))
+    return zones.borough_rollup(zone_gold(spark, data_dir, month))
 
 
 BOROUGH_ROLLUP_SQL = f"""
@@ -61,9 +69,9 @@ FROM zones GROUP BY ALL ORDER BY sum(trip_count) DESC, borough
 """
 
 
-def airport_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_share(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The airports' share of trips against their share of revenue."""
-    return zones.airport_share(zone_gold(spark, data_dir))
+    return zones.airport_share(zone_gold(spark, data_dir, month))
 
 
 AIRPORT_SHARE_SQL = f"""
@@ -77,9 +85,9 @@ FROM marked
 """
 
 
-def zone_rank_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_rank_gap(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The zones that rank differently by revenue than by volume."""
-    return zones.zone_rank_gap(zone_gold(spark, data_dir))
+    return zones.zone_rank_gap(zone_gold(spark, data_dir, month))
 
 
 ZONE_RANK_GAP_SQL = f"""
@@ -91,10 +99,12 @@ FROM zones
 """
 
 
-def card_tips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_tips_by_zone(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The 15 zones where card payers tip best, among those with 5000 card trips, and with 10."""
     return payments.card_tips_by_zone(
-        silver(spark, data_dir), read_zones(spark, data_dir), min_trips=(5000, 10)
+        silver(spark, data_dir, month), read_zones(spark, data_dir), min_trips=(5000, 10)
     )
 
 
@@ -112,9 +122,12 @@ ORDER BY min_trips DESC, tip_pct_of_fare DESC, borough, zone
 """
 
 
-def card_tip_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_tip_distribution(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """How card tip percentages are spread in each borough."""
-    return payments.card_tip_distribution(silver(spark, data_dir), read_zones(spark, data_dir))
+    valid = silver(spark, data_dir, month)
+    return payments.card_tip_distribution(valid, read_zones(spark, data_dir))
 
 
 CARD_TIP_DISTRIBUTION_SQL = f"""
@@ -135,9 +148,9 @@ FROM banded GROUP BY borough, band_start
 """
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Trips, fares and revenue by borough, day type and payment method, with every subtotal."""
-    return payments.revenue_cube(silver(spark, data_dir), read_zones(spark, data_dir))
+    return payments.revenue_cube(silver(spark, data_dir, month), read_zones(spark, data_dir))
 
 
 REVENUE_CUBE_SQL = f"""

@@ -1,5 +1,7 @@
 """The command line, from landed files to a maintained lake."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -42,6 +44,8 @@ def test_a_month_is_refreshed_replayed_compacted_and_exported(run, data, tmp_pat
     assert run("silver_trips_delivered", "load-deliveries", *uploads) == 1
     run("gold_hourly_demand", "export", "--to", f"{tmp_path}/reports")
     assert len(list(tmp_path.glob("reports/*/*.csv"))) == 5
+    run("gold_hourly_demand", "report", "peak_hours", "--to", f"{tmp_path}/peak")
+    assert pq.read_table(tmp_path / "peak")["busiest_trips"].to_pylist() == [2]
     [boroughs] = tmp_path.glob("reports/borough_rollup/*.csv")
     assert boroughs.read_text().splitlines()[1] == '"North","2","27.0","13.5"'
 
@@ -70,3 +74,10 @@ def test_a_query_is_shown_or_saved(spark, data, tmp_path, capsys):
     assert "busiest_hour" in capsys.readouterr().out
     main(["query", "demand_by_hour", "--data", data, "--to", f"{tmp_path}/curve"])
     assert spark.read.parquet(f"{tmp_path}/curve").first().total_trips == 2
+
+
+def test_a_query_answers_for_the_month_it_is_given(spark, tmp_path):
+    data = datasets.write(tmp_path, bronze_trips=[trip(datetime(2025, 2, 3))] * 280 + [trip()])
+    main(["query", "demand_by_hour", "--data", data, "--month", "2025-02", "--to", f"{data}/curve"])
+    [curve] = spark.read.parquet(f"{data}/curve").collect()
+    assert (curve.total_trips, curve.avg_trips_per_day) == (280, 10)

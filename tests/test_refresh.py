@@ -1,18 +1,34 @@
 """The full refresh: its gate before Gold, reruns, and restarts after a stop."""
 
 import csv
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from meterlake.functions.wallclock import Month
+from meterlake.operators.demand import period_labels
 from meterlake.operators.rules import TripRules
 from meterlake.plans.exports import export_reports
+from meterlake.plans.landing import land_bronze
 from meterlake.plans.refresh import DERIVED_TABLES, full_refresh, lake_status, table_sizes
+from meterlake.plans.reports import REPORTS, report
+from meterlake.queries.catalog import QUERIES
 from meterlake.queries.lake import layer_sizes
+from meterlake.sources.dataset import read_trips, read_zones
 from meterlake.sources.lake import Lake, RowCountError
-from meterlake.sources.tables import GOLD_HOURLY, GOLD_PAYMENTS, GOLD_ZONES, REJECTED, SILVER
-from tests.datasets import arrow, trip
-from tests.support import Stopped, StoppingLake, comparable, data_files, rows
+from meterlake.sources.tables import (
+    BRONZE_LOOKUP,
+    BRONZE_TRIPS,
+    GOLD_HOURLY,
+    GOLD_PAYMENTS,
+    GOLD_ZONES,
+    REJECTED,
+    SILVER,
+)
+from meterlake.sources.trips import scan_trips
+from tests.datasets import arrow, frame, trip, zone
+from tests.support import Stopped, StoppingLake, assert_same_rows, comparable, data_files, rows
 
 TRIPS = [trip(), trip(), trip(route=(11, 10)), trip(passenger_count=None), trip(minutes=-1)]
 GOLD = (GOLD_HOURLY, GOLD_ZONES, GOLD_PAYMENTS)
@@ -115,3 +131,50 @@ def test_a_silently_lost_row_stops_the_job_before_gold_and_the_next_run_heals_it
         full_refresh(LossyLake(lake.spark, lake.root.path, lake.database), *inputs)
     assert not any(map(lake.exists, GOLD))
     assert full_refresh(lake, *inputs).reconciliation_status == "PASS"
+
+    with pytest.raises(RowCountError, match="FAIL"):
+        full_refresh(LossyLake(lake.spark, lake.root.path, lake.database), *inputs)
+    with pytest.raises(RuntimeError, match="failed"):
+        export_reports(lake, f"{lake.root.path}/exports")
+    (lake.root / "notes/refresh.json").write_text('{"outcome": "PASS", ')  # cut short on purpose
+    with pytest.raises(RuntimeError, match="not on record"):
+        report(lake, "borough_rollup")
+
+
+def refresh_from(lake: Lake, trips, zones, rules=TripRules()) -> None:
+    land_bronze(lake, trips, zones)
+    full_refresh(lake, lake.path(BRONZE_TRIPS), lake.path(BRONZE_LOOKUP), rules)
+
+
+def test_a_lake_remembers_its_month_and_tells_empty_names_from_missing_ones(spark, lake, tmp_path):
+    zones = frame(spark, [zone(10, name="", borough=None)], "bronze_lookup")
+    february = frame(spark, [trip(datetime(2025, 2, 3))] * 2800)
+    refresh_from(lake, february, zones, TripRules(Month(2025, 2)))
+    assert rows(lake.read(GOLD_ZONES).select("zone", "borough")) == [("", None)]
+    export_reports(lake, str(tmp_path))
+    [file] = (tmp_path / "demand_by_hour").glob("*.csv")
+    assert next(csv.DictReader(file.read_text().splitlines()))["avg_trips_per_day"] == "100.0"
+    assert period_labels(date(2025, 2, 10))[1] == "After congestion pricing (Feb 10-28)"
+
+
+def test_reports_from_the_lake_equal_the_queries_and_ask_gold_alone(spark, lake, small_data):
+    refresh_from(lake, read_trips(spark, small_data), read_zones(spark, small_data))
+    for name in REPORTS:
+        answer = report(lake, name)
+        assert_same_rows(answer, QUERIES[name](spark, small_data))
+        if name not in ("card_tips_by_zone", "demand_by_hour_from_silver"):
+            assert {f"{lake.database}/gold/" in file for file in answer.inputFiles()} == {True}
+
+
+@pytest.mark.parametrize("names, retyped", [("abc", True), ("bac", True), ("abc", False)])
+def test_a_folder_of_mixed_layouts_loses_no_value(spark, lake, tmp_path, inputs, names, retyped):
+    old = arrow([trip(passenger_count=2)], "archive_trips" if retyped else "bronze_trips")
+    old = old.drop_columns("file_month" if retyped else "cbd_congestion_fee")
+    new = arrow([trip(cbd_congestion_fee=0.75)]).rename_columns({"airport_fee": "Airport_fee"})
+    for name, table in zip(names, (old, new, new)):
+        pq.write_table(table, tmp_path / f"trips {name}.parquet")
+
+    assert tuple(full_refresh(lake, str(tmp_path), inputs[1])) == (3, 3, 0, 3, "PASS")
+    for trips in (scan_trips(spark, str(tmp_path)), spark.table(lake.name(BRONZE_TRIPS))):
+        values = trips.select("passenger_count", "cbd_congestion_fee")
+        assert_same_rows(values, [(2, None), (1, 0.75), (1, 0.75)])
