@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A sum and a division leave a relative error of a few 2**-53. Scaling up by slightly more lifts a
-# true half over the line, and is too little to lift anything else of up to 14 digits.
+# true half over the line, and is too little to lift anything else of up to 14 digits. From
+# 11 billion dollars on it would exceed a 500th of a cent, and the decimal digits decide instead.
 _LIFT = 1 + 2.0**-49
-_LIFT_LIMIT = 2.0**46
+_LIFT_LIMIT = 2.0**40
 
 
 def finite(column: str) -> Column:
