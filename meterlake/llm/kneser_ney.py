@@ -42,7 +42,7 @@ class KneserNeyModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, order: int = 3, folder: str | None = None, shard_size: int = 1_000_000
+        cls, docs: DataFrame, order: int = 3, folder: str | None = None, shard_size: int = 2_000_000
     ) -> "KneserNeyModel":
         """Count every n-gram of every ``text``, and store the model under ``folder``.
 

@@ -30,7 +30,7 @@ from meterlake.sources.scratch import temporary
 CONTEXT_FIELDS = 4
 UNKNOWN, BEGIN, FIRST_ID = 0, 1, 2
 _END = b" "  # which no word can be
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 6 << 20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BLOCKS = "shard long, block binary, tally array<long>"
