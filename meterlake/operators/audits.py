@@ -7,7 +7,8 @@ times collapses inside each task instead of multiplying.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.exact import count_sum, finite, money_sum, rounded
+from meterlake.functions.exact import count_sum, exact_sum, finite, money_sum, rounded
+from meterlake.operators.bloom import flag_possible_matches
 from meterlake.operators.order_stats import lower_median
 from meterlake.operators.rules import DEFAULT_RULES, TripRules
 from meterlake.schemas import CHARGE_COLUMNS, DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
@@ -43,15 +44,23 @@ def duplicate_trips(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> Data
     )
 
 
+def _flag_reversed(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Mark as ``suspect`` the few rows that may share their ride and amount with a reversal."""
+    key = [*RIDE, F.abs("total_amount")]
+    return flag_possible_matches(rows, bronze.where("total_amount < 0"), key, "suspect")
+
+
 def fare_reversals(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Match reversals, which repeat a ride with its total negated, to the charges they cancel.
 
     Validation rejects the reversal and keeps the charge, so Silver counts money that was paid
-    back: ``reversed_silver_revenue``. One reversal cancels at most one charge.
+    back: ``reversed_silver_revenue``. One reversal cancels at most one charge. Only the reversals
+    and the charges that may match one are shuffled.
     """
     amount = F.abs(finite("total_amount"))
     return (
-        bronze.where(amount > 0)
+        _flag_reversed(bronze.where(amount > 0), bronze)
+        .where("suspect")
         .groupBy(*RIDE, amount.alias("amount"))
         .agg(
             F.expr("count_if(total_amount < 0) AS reversals"),
@@ -76,28 +85,36 @@ def net_revenue_by_hour(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) ->
 
     The two audits cannot simply be added up, since a charge may be both repeated and reversed.
     Here every record, charge or reversal, counts once, and reversals then cancel what is left.
+    The trips are shuffled once, to find the repeats.
     """
+    records = _records(bronze.where(rules.accepts() | F.expr("total_amount < 0")), rules)
+    # All of an hour's records that no reversal can match are summed as if they were one ride.
+    ride = (F.expr(f"IF(suspect, {key}, NULL)") for key in (*RIDE, "abs(total_amount)"))
+    amount = "IF(valid_copies > 0, total_amount, NULL)"
     rides = (
-        _records(bronze.where(rules.accepts() | F.expr("total_amount < 0")), rules)
-        .groupBy(*RIDE, F.abs("total_amount").alias("amount"))
+        _flag_reversed(records, bronze)
+        .groupBy(F.hour(PICKUP).cast("bigint").alias("pickup_hour"), *ride)
         .agg(
             F.sum("valid_copies").alias("trips"),
             F.expr("count_if(valid_copies > 0) AS charges"),
             F.expr("least(count_if(valid_copies > 0), count_if(total_amount < 0)) AS refunded"),
+            exact_sum(f"{amount} * valid_copies").alias("billed"),
+            exact_sum(amount).alias("charged"),
+            F.expr(f"max({amount}) AS amount"),
         )
     )
     parts = {
-        "gross": "trips",
-        "repeated": "trips - charges",
-        "refunded": "refunded",
-        "net": "charges - refunded",
+        "gross": ("trips", "billed"),
+        "repeated": ("trips - charges", "billed - charged"),
+        "refunded": ("refunded", "refunded * amount"),
+        "net": ("charges - refunded", "charged - refunded * amount"),
     }
     return (
         rides.where("trips > 0")
-        .groupBy(F.hour(PICKUP).cast("bigint").alias("pickup_hour"))
+        .groupBy("pickup_hour")
         .agg(
-            *(count_sum(n).alias(f"{part}_trips") for part, n in parts.items()),
-            *(money_sum(f"amount * ({n})").alias(f"{part}_revenue") for part, n in parts.items()),
+            *(count_sum(trips).alias(f"{part}_trips") for part, (trips, _) in parts.items()),
+            *(money_sum(money).alias(f"{part}_revenue") for part, (_, money) in parts.items()),
         )
         .orderBy("pickup_hour")
     )

@@ -11,13 +11,18 @@ _SAMPLED_COLUMNS = (PICKUP, DROPOFF, "dolocationid", "payment_type", "fare_amoun
 
 
 def stratified_sample(
-    silver: DataFrame, one_in: int = 100, seed: int = 0, margin: float = 8
+    silver: DataFrame,
+    one_in: int = 100,
+    seed: int = 0,
+    margin: float = 8,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of each zone's n trips, weighted to add up to n.
 
-    Every trip, and every copy of a repeated one, gets a ticket hashed from its content and the
-    seed, and a zone's lowest tickets win. So the same trips and seed give the same sample, however
-    they are stored.
+    Every trip gets a ticket hashed from its content, the seed and what tells it from its copies,
+    and a zone's lowest tickets win. Given a ``row_id`` column for that, such as the row's place in
+    its file, tickets are drawn and thinned in the scan. Without one the copies are numbered, which
+    shuffles every trip but gives the same sample however they are stored.
 
     No zone is sorted (Meng, 2013). A ticket's value tells its place to within a few standard
     deviations, so only tickets within ``margin`` of those around the quota are put in order. The
@@ -31,9 +36,12 @@ def stratified_sample(
         "quotas",
     )
     beyond_quota = "((ticket / power(2, 64) + 0.5) * zone_trips - quota) / sqrt(quota + 1)"
+    if row_id:
+        trips = silver.select("pulocationid", *_SAMPLED_COLUMNS, F.col(row_id).alias("copy"))
+    else:
+        trips = number_copies(silver.select("pulocationid", *_SAMPLED_COLUMNS))
     entries = materialize(
-        number_copies(silver.select("pulocationid", *_SAMPLED_COLUMNS))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "pulocationid", *identity))
+        trips.withColumn("ticket", F.xxhash64(F.lit(seed), "pulocationid", *identity))
         .join(quotas, "pulocationid")
         .where(f"{beyond_quota} <= {margin}")
         .withColumn("sure", F.expr(f"{beyond_quota} < -{margin}")),

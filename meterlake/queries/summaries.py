@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import sampling, sketches
+from meterlake.operators import sampling, sketches, split
 from meterlake.queries.inputs import silver
 from meterlake.queries.shared_sql import TRIPS
+from meterlake.sources.dataset import read_table
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import ROUTE_SKETCHES
+from meterlake.sources.trips import conform_trips
 
 
 def approx_zone_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +38,6 @@ QUALIFY 200 * estimated_trips >= hour_trips
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted one-percent sample that covers every pickup zone."""
-    return sampling.stratified_sample(silver(spark, data_dir))
+    place = "xxhash64(_metadata.file_name, _metadata.row_index) AS place"
+    bronze = conform_trips(read_table(spark, data_dir, "bronze_trips").selectExpr("*", place))
+    return sampling.stratified_sample(split.silver_trips(bronze, keep=["place"]), row_id="place")

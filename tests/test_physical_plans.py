@@ -2,16 +2,17 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterlake.operators.numbering import number_copies
 from meterlake.operators.split import rejected_trips
-from meterlake.queries import demand, dispatch, inputs, quality, revenue
+from meterlake.queries import demand, dispatch, inputs, quality, revenue, summaries
 from meterlake.queries.catalog import QUERIES
 from meterlake.session import overridden
 from meterlake.sources.dataset import read_trips
 from meterlake.sources.tables import SILVER
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, measured, rows
 
 REPORTS = [
     name
@@ -35,11 +36,32 @@ def trip_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "bronze_trips" in line]
 
 
+# These first learn something small from the trips, and read them again rather than shuffle them.
+# The profile reads each column once, but whole and floating-point ones in separate scans.
+TWO_PASSES = ("fare_outliers", "fare_reversal_matching", "net_revenue_by_hour", "column_profile")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_reads_the_trips_once_without_python_or_a_cross_join(spark, small_data, name):
-    plan = executed(QUERIES[name](spark, small_data))
+    with measured(spark) as work:
+        plan = executed(QUERIES[name](spark, small_data))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
-    assert len([scan for scan in trip_scans(plan) if "struct<>" not in scan]) <= 1
+    trips = pq.read_metadata(f"{small_data}/bronze_trips.parquet").num_rows
+    assert 0 < work["trips_read"] <= trips * (1 + (name in TWO_PASSES))
+
+
+@pytest.mark.parametrize(
+    "query, most",
+    [
+        (summaries.stratified_trip_sample, 0.15),
+        (quality.fare_reversal_matching, 0.05),
+        (quality.net_revenue_by_hour, 0.95),
+    ],
+)
+def test_sampling_and_matching_shuffle_only_the_trips_they_must(spark, medium_data, query, most):
+    with measured(spark) as work:
+        rows(query(spark, medium_data))
+    assert 0 < work["shuffled"] < most * read_trips(spark, medium_data).count()
 
 
 def test_the_rules_reach_the_scan_and_unused_columns_stay_unread(spark, small_data):
