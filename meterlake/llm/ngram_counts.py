@@ -51,7 +51,8 @@ def count_vocabulary(docs: DataFrame, folder: str, shard_size: int) -> tuple[Has
         temporary(totals, "vocabulary") as counts,
     ):
         tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-        table = HashTable(folder, max(1, math.ceil(distinct / shard_size)), fields=2)
+        # A word travels and is stored in several times the bytes of an n-gram.
+        table = HashTable(folder, max(1, math.ceil(4 * distinct / shard_size)), fields=2)
 
         def store(rows: pa.Table) -> pa.Table:
             shard = rows["shard"][0].as_py()
