@@ -6,6 +6,7 @@ Decoding concatenates the vocabulary's strings. Neither direction shuffles.
 """
 
 import json
+import re
 from array import array
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -21,9 +22,22 @@ from meterlake.llm.frames import with_fields
 from meterlake.llm.texts import as_objects, map_texts, record_array
 from meterlake.sources.scratch import ship_package
 
-# The pieces within which byte-level BPE merges.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The ranges of the letters and numbers that came after Unicode 16. The tokenizers library stops at
+# that version and splits them like punctuation, so ids agree with it only if they do so here too.
+_NEWER_LETTERS = (
+    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔"
+    r"꟝-꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee"
+    r"\U00011b0a\U00011db0-\U00011df1\U00016ea0-\U00016ed3\U00016ff2-\U00016ff3"
+    r"\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f"
+)
+_NEWER_NUMBERS = r"\U00011de0-\U00011de9\U0001246f-\U00012686\U00016ff4-\U00016ff6"
+# The pieces within which byte-level BPE merges, given the classes of letters and numbers.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^\s{0}{1}]+|\s+(?!\S)|\s+"
+_ASCII_PIECES = re.compile(_PIECES.format("A-Za-z", "0-9"), re.ASCII)
+_UNICODE_PIECES = regex.compile(
+    _PIECES.format(rf"[\p{{L}}--[{_NEWER_LETTERS}]]", rf"[\p{{N}}--[{_NEWER_NUMBERS}]]"), regex.V1
 )
 # The bytes with which a white space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -150,10 +164,10 @@ class BytePairTokenizer:
                 return b"".join(
                     array("i", [self._added[part]]).tobytes()
                     if part in self._added
-                    else b"".join(map(packed, _PIECES.findall(part)))
+                    else b"".join(map(packed, split_pieces(part)))
                     for part in regex.split(r"(\L<added>)", text, added=list(self._added))
                 )
-        return b"".join(map(packed, _PIECES.findall(text)))
+        return b"".join(map(packed, split_pieces(text)))
 
     @cached_property
     def _starts_plain_word(self) -> np.ndarray:
@@ -186,6 +200,11 @@ class _PackedIds(dict):
         return packed
 
 
+def split_pieces(text: str) -> list[str]:
+    """The contractions, words, numbers, punctuation and white space that a text consists of."""
+    return (_ASCII_PIECES if text.isascii() else _UNICODE_PIECES).findall(text)
+
+
 def _buffers(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value starts, and at last ends, and the bytes of all of them."""
     _, offsets, data = values.cast(pa.binary()).buffers()

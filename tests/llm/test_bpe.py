@@ -1,8 +1,11 @@
 import os
+import sys
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -39,6 +42,21 @@ def test_any_text_is_encoded_as_the_library_does_and_comes_back(ours, library, t
     assert ours.decode_array(ids).to_pylist() == texts
 
 
+def test_letters_and_digits_newer_than_the_library_split_as_it_does(ours, library):
+    # An apostrophe starts a contraction after a letter or digit, and joins any other character.
+    texts = [f"a{character}'s 1{character}'ll" for character in "\u088f\U00011de0\U000323b0\u1c89"]
+    ids = ours.encode_array(pa.array(map(str.encode, texts)))
+    assert ids.to_pylist() == [ids_by(library, text) for text in texts]
+
+
+def test_every_assigned_character_has_the_class_that_the_library_gives_it(library):
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode))))
+    for neighbour, characters in product("a1!", (assigned[:128], assigned)):
+        text = neighbour.join(characters)
+        pieces = library.pre_tokenizer.pre_tokenize_str(text)
+        assert bpe.split_pieces(text) == [text[start:end] for _, (start, end) in pieces]
+
+
 def test_a_full_memory_of_pieces_changes_no_ids(library, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 8)
     tokenizer, text = standard_tokenizer(), prose(1, 300)
