@@ -12,19 +12,21 @@ With 32-bit tags a key takes about seven bytes, and an absent key is mistaken fo
 at most about two lookups of a billion, at any size.
 """
 
-import mmap
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
 from meterlake.llm.arrays import narrow, places_by_value, sort_tuples
 
 _HEADER_FIELDS = 8
+# Linux allows a process 65,530 mappings by default. Shards beyond these are mapped again on use.
+_MAPPED_SHARDS = 50_000
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -77,10 +79,13 @@ class HashTable:
 
 
 class _Shard:
-    def __init__(self, memory: mmap.mmap):
+    def __init__(self, memory: pa.Buffer):
+        offset = 0
+
         def next_array(kind: str, length: int) -> np.ndarray:
-            array = np.frombuffer(memory, kind, length, memory.tell())
-            memory.seek(memory.tell() + array.nbytes + -array.nbytes % 8)
+            nonlocal offset
+            array = np.frombuffer(memory, kind, length, offset)
+            offset += array.nbytes + -array.nbytes % 8
             return array
 
         header = next_array("i8", _HEADER_FIELDS).tolist()
@@ -124,7 +129,7 @@ def _publish(uri: str, parts: Iterable[bytes]) -> None:
     system.move(attempt, path)
 
 
-@lru_cache(maxsize=8192)
+@lru_cache(maxsize=_MAPPED_SHARDS)
 def _open_shard(uri: str) -> _Shard:
     """Map a shard. One in a remote store is first fetched to where Spark keeps a job's files."""
     system, path = _resolve(uri)
@@ -134,5 +139,6 @@ def _open_shard(uri: str) -> _Shard:
             with system.open_input_stream(path) as stream:
                 _publish(f"file:{fetched}", iter(partial(stream.read, 1 << 22), b""))
         path = fetched
-    with open(path, "rb") as file:
-        return _Shard(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+    # The buffer keeps the mapping but not the file, so the limit on open files is never met.
+    with pa.memory_map(path) as file:
+        return _Shard(file.read_buffer())
