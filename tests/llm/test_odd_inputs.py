@@ -13,6 +13,7 @@ from meterlake.llm.queries import standard_mix, standard_tokenizer
 from meterlake.llm.repetition import measure_repetition
 from meterlake.llm.sharding import assign_shards
 from meterlake.llm.simhash import find_near_duplicates
+from meterlake.session import overridden
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same_rows, rows
 
@@ -76,3 +77,14 @@ def test_stages_decide_odd_rows_and_leave_other_columns_alone(spark, odd_docs, n
     assert set(kept) <= set(rows(docs))
     ids = ids or [row[0] for row in rows(mix(odd_docs)) for _ in range(row[-1])]
     assert_same_rows([row[:1] for row in kept], [(doc_id,) for doc_id in ids])
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "simhash_near_dedup"])
+def test_the_same_rows_stay_when_nothing_is_small_enough_to_broadcast(
+    spark, odd_docs, monkeypatch, name
+):
+    stage = dict(STAGES)[name]
+    expected = rows(stage(spark, odd_docs, ""))
+    monkeypatch.setattr(F, "broadcast", lambda frame: frame)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(stage(spark, odd_docs, ""), expected)
