@@ -1,5 +1,7 @@
 """Readmitting rejected trips after a rule was relaxed, without rebuilding Silver."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -42,11 +44,22 @@ def _admit(lake: Lake, bronze: DataFrame, relaxed: TripRules, original: TripRule
 
 
 def _release(lake: Lake, relaxed: TripRules) -> None:
+    """Rewrite, in one counted write, just those files of Rejected in which a verdict changes."""
     # Trips that stay rejected are judged again: their first fault may be one that now passes.
-    rejected = lake.read_for_update(REJECTED)
-    unaffected = relaxed.rejection_reason().eqNullSafe(F.col("rejection_reason"))
-    if not rejected.where(~unaffected).isEmpty():
-        lake.rewrite(REJECTED, rejected_trips(rejected, relaxed))
+    same_reason = relaxed.rejection_reason().eqNullSafe(F.col("rejection_reason"))
+    stays = ~relaxed.is_valid()
+    affected = (
+        lake.read_for_update(REJECTED)
+        .withColumn("file", F.input_file_name())
+        .groupBy("file")
+        .agg(F.bool_or(~same_reason).alias("affected"), F.count_if(stays).alias("staying"))
+        .where("affected")
+        .collect()
+    )
+    if affected:
+        paths = [unquote(row.file) for row in affected]
+        kept = rejected_trips(lake.read_files(REJECTED, paths), relaxed)
+        lake.swap_files(REJECTED, paths, [kept], expected_rows=sum(row.staying for row in affected))
 
 
 def recovered_demand(silver: DataFrame, original: TripRules = DEFAULT_RULES) -> DataFrame:

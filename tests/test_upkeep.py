@@ -160,6 +160,16 @@ def test_a_replay_ends_like_a_refresh_under_the_relaxed_rules(spark, lake, stop)
     assert data_files(lake, SILVER) | data_files(lake, REJECTED) == files
 
 
+def test_a_replay_leaves_the_files_in_which_no_verdict_changes(spark, lake):
+    hopeless, recoverable = [trip(passenger_count=0)], [trip(passenger_count=None)]
+    store(lake, split_outputs(frame(spark, hopeless)))
+    settled = data_files(lake, REJECTED)
+    lake.append(REJECTED, rejected_trips(frame(spark, recoverable)))
+    bronze, relaxed = frame(spark, hopeless + recoverable), TripRules(allow_missing_passengers=True)
+    assert tuple(replay_rejected(lake, bronze, relaxed)) == (2, 1, 1, 2, "PASS")
+    assert settled <= data_files(lake, REJECTED)
+
+
 def test_a_stopped_compaction_keeps_every_row_and_skips_tidy_months(spark, lake):
     october = silver_trips(monthly_file(spark, OCTOBER, 2), OWN_MONTH_RULES).coalesce(1)
     november = silver_trips(monthly_file(spark, NOVEMBER, 3), OWN_MONTH_RULES).coalesce(1)
