@@ -60,6 +60,11 @@ class Month:
         """The first day after the month."""
         return self.start + timedelta(self.days)
 
+    @property
+    def last_week(self) -> date:
+        """The first of the month's last seven days."""
+        return self.end - timedelta(7)
+
     @property
     def dates(self) -> list[date]:
         return [self.start + timedelta(offset) for offset in range(self.days)]

@@ -117,9 +117,12 @@ FROM curve
 """
 
 
-def zone_hour_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_hour_demand_grid(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """A gap-free hourly series per zone, with trailing-day and week-earlier figures."""
-    return series.zone_hour_demand_grid(silver(spark, data_dir), read_zones(spark, data_dir))
+    trips = silver(spark, data_dir, month)
+    return series.zone_hour_demand_grid(trips, read_zones(spark, data_dir), month)
 
 
 ZONE_HOUR_DEMAND_GRID_SQL = f"""
@@ -139,9 +142,11 @@ FROM filled WINDOW zone_hours AS (PARTITION BY location_id ORDER BY hour_start)
 """
 
 
-def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_spikes(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The hours in which a zone's demand jumped far above its usual level."""
-    return series.zone_demand_spikes(silver(spark, data_dir))
+    return series.zone_demand_spikes(silver(spark, data_dir, month), month)
 
 
 ZONE_DEMAND_SPIKES_SQL = f"""
@@ -165,9 +170,11 @@ FROM scaled WHERE trip_count > 0
 """
 
 
-def monthly_zone_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_zone_trend(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Each zone's share of demand from month to month."""
-    return series.monthly_zone_trend(silver_history(spark, data_dir))
+    return series.monthly_zone_trend(silver_history(spark, data_dir, month))
 
 
 MONTHLY_ZONE_TREND_SQL = f"""

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators import fleet, positioning
+from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.queries.inputs import silver
 from meterlake.queries.shared_sql import TRIPS, ZONES, cents
 from meterlake.sources.dataset import read_zones
@@ -13,9 +15,12 @@ movements(location_id, moment, leaving, arriving) AS (
     UNION ALL SELECT destination, dropoff, 0, 1 FROM valid)"""
 
 
-def hourly_positioning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_positioning_plan(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The 15 highest-earning pickup zones for each weekday and weekend hour."""
-    return positioning.hourly_positioning_plan(silver(spark, data_dir), read_zones(spark, data_dir))
+    trips = silver(spark, data_dir, month)
+    return positioning.hourly_positioning_plan(trips, read_zones(spark, data_dir))
 
 
 HOURLY_POSITIONING_PLAN_SQL = f"""
@@ -29,9 +34,12 @@ WINDOW slot AS (PARTITION BY day_type, pickup_hour) QUALIFY "position" <= 15
 """
 
 
-def airport_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_share_by_hour(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """At which hours trips from and to airports carry the revenue."""
-    return positioning.airport_share_by_hour(silver(spark, data_dir), read_zones(spark, data_dir))
+    trips = silver(spark, data_dir, month)
+    return positioning.airport_share_by_hour(trips, read_zones(spark, data_dir))
 
 
 AIRPORT_SHARE_BY_HOUR_SQL = f"""
@@ -49,9 +57,11 @@ FROM directed GROUP BY pickup_hour, direction WINDOW same_hour AS (PARTITION BY
 """
 
 
-def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_performance(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Volume, revenue, and typical and slow travel times for every pair of zones."""
-    return positioning.route_performance(silver(spark, data_dir))
+    return positioning.route_performance(silver(spark, data_dir, month))
 
 
 ROUTE_PERFORMANCE_SQL = f"""
@@ -69,9 +79,9 @@ FROM routes LEFT JOIN routes AS back
 """
 
 
-def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_net_flow(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Where taxis pile up or run short at each hour of the day."""
-    return fleet.zone_net_flow(silver(spark, data_dir))
+    return fleet.zone_net_flow(silver(spark, data_dir, month))
 
 
 ZONE_NET_FLOW_SQL = f"""
@@ -83,9 +93,11 @@ FROM movements GROUP BY ALL
 """
 
 
-def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_in_progress(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """How many taxis are occupied at once, at peak and on average, in every hour of the month."""
-    return fleet.trips_in_progress(silver(spark, data_dir))
+    return fleet.trips_in_progress(silver(spark, data_dir, month), month)
 
 
 TRIPS_IN_PROGRESS_SQL = f"""
@@ -105,9 +117,11 @@ FROM levels WHERE moment < TIMESTAMP '2025-02-01' GROUP BY ALL
 """
 
 
-def zone_fleet_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_fleet_requirement(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The taxis that each zone needs at midnight if none moves empty."""
-    return fleet.zone_fleet_requirement(silver(spark, data_dir))
+    return fleet.zone_fleet_requirement(silver(spark, data_dir, month))
 
 
 ZONE_FLEET_REQUIREMENT_SQL = f"""
@@ -123,9 +137,9 @@ FROM deficits GROUP BY ALL
 """
 
 
-def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_pickup_wait(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """How soon after a dropoff the next fare turns up in the same zone."""
-    return fleet.next_pickup_wait(silver(spark, data_dir))
+    return fleet.next_pickup_wait(silver(spark, data_dir, month))
 
 
 NEXT_PICKUP_WAIT_SQL = f"""

@@ -14,9 +14,9 @@ def silver(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) ->
     return silver_trips(read_trips(spark, data_dir), TripRules(month))
 
 
-def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_history(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """The valid trips of every month, each judged against the month of its file."""
-    return silver_trips(read_all_months(spark, data_dir, DEFAULT_MONTH), OWN_MONTH_RULES)
+    return silver_trips(read_all_months(spark, data_dir, month), OWN_MONTH_RULES)
 
 
 def hourly_gold(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:

@@ -145,10 +145,12 @@ FROM trips
 """
 
 
-def daily_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_amount_reconciliation(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store Silver, Rejected and hourly Gold, and compare rows, money and content per date."""
     lake, bronze = Lake.scratch(spark), read_trips(spark, data_dir)
-    valid, rejected = refresh.store(lake, refresh.split_outputs(bronze))
+    valid, rejected = refresh.store(lake, refresh.split_outputs(bronze, TripRules(month)))
     hourly = lake.replace(GOLD_HOURLY, gold.gold_hourly_demand(valid))
     return reconcile.daily_reconciliation(bronze, valid, rejected, hourly)
 

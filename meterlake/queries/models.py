@@ -1,54 +1,67 @@
 """Models of the month's trips. Those that predict are tested on its last week."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.models import anomalies, clusters, duration, fares, forecast, tips
 from meterlake.models.additive import split_at
 from meterlake.operators.rules import DEFAULT_MONTH
 from meterlake.queries.inputs import silver
 from meterlake.schemas import PICKUP, ROUTE
 
-LAST_WEEK = DEFAULT_MONTH.end - timedelta(days=7)
-
 
-def fare_regression_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_regression_by_payment(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """How fares depend on distance and duration, to compare payment methods like for like."""
-    return fares.fare_elasticities(silver(spark, data_dir))
+    return fares.fare_elasticities(silver(spark, data_dir, month))
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The last week's trips with their actual and predicted minutes."""
-    predicted = duration.predict_minutes(*split_at(silver(spark, data_dir), LAST_WEEK))
+    trips = silver(spark, data_dir, month)
+    predicted = duration.predict_minutes(*split_at(trips, month.last_week))
     return predicted.selectExpr(
         PICKUP, *ROUTE, "trip_distance", "trip_minutes AS actual_minutes", "predicted_minutes"
     )
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Each zone's predicted and actual pickups for every hour of the last week."""
-    return forecast.zone_demand_forecast(silver(spark, data_dir), DEFAULT_MONTH.start, LAST_WEEK)
+    trips = silver(spark, data_dir, month)
+    return forecast.zone_demand_forecast(trips, month.start, month.last_week)
 
 
-def cash_tip_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_tip_estimate(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The unrecorded tips on each zone's cash trips, judging by comparable card trips."""
-    return tips.cash_tip_estimate(silver(spark, data_dir), LAST_WEEK)
+    return tips.cash_tip_estimate(silver(spark, data_dir, month), month.last_week)
 
 
-def card_tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_tip_classifier(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The last week's card trips with whether they were tipped, and how likely that was."""
-    card_trips = silver(spark, data_dir).where(tips.TIP_RECORDED)
-    return tips.predict_tipping(*split_at(card_trips, LAST_WEEK)).selectExpr(
+    card_trips = silver(spark, data_dir, month).where(tips.TIP_RECORDED)
+    return tips.predict_tipping(*split_at(card_trips, month.last_week)).selectExpr(
         "vendorid", PICKUP, *ROUTE, "fare_amount", "tip_amount > 0 AS tipped", "tip_probability"
     )
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_clusters(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Five clusters of pickup zones with a like daily rhythm."""
-    return clusters.zone_demand_clusters(silver(spark, data_dir))
+    return clusters.zone_demand_clusters(silver(spark, data_dir, month))
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_anomaly_scores(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Every valid trip scored for signs of a meter fault or fraud."""
-    return anomalies.trip_anomaly_scores(silver(spark, data_dir))
+    return anomalies.trip_anomaly_scores(silver(spark, data_dir, month))

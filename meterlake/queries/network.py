@@ -34,9 +34,11 @@ def zone_dispatch_districts(
     return districts.dispatch_districts(silver(spark, data_dir, month))
 
 
-def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_rebalancing_plan(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Each day's cheapest empty moves from where taxis pile up to where they run short."""
-    return rebalancing.rebalancing_plan(silver(spark, data_dir))
+    return rebalancing.rebalancing_plan(silver(spark, data_dir, month))
 
 
 def taxi_shift_schedule(

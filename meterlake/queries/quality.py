@@ -107,9 +107,11 @@ FROM undecided
 """
 
 
-def vendor_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_daily_quality(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Each meter vendor's daily rejection rate against its other days, to find feed outages."""
-    return quality.vendor_daily_quality(read_trips(spark, data_dir))
+    return quality.vendor_daily_quality(read_trips(spark, data_dir), TripRules(month))
 
 
 VENDOR_DAILY_QUALITY_SQL = f"""
@@ -127,10 +129,12 @@ FROM daily
 """
 
 
-def raw_vs_valid_zone_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_vs_valid_zone_volume(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """How validation shifts each pickup zone's volume and rank."""
     return quality.raw_vs_valid_zone_volume(
-        read_trips(spark, data_dir), read_zones(spark, data_dir)
+        read_trips(spark, data_dir), read_zones(spark, data_dir), TripRules(month)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.wallclock import Month
 from meterlake.operators import congestion, payments, split, zones
-from meterlake.operators.rules import DEFAULT_MONTH
+from meterlake.operators.rules import DEFAULT_MONTH, TripRules
 from meterlake.queries.inputs import silver, silver_history, zone_gold
 from meterlake.queries.shared_sql import ALL_MONTHS, TRIPS, ZONES, cents, decimal, quotient
 from meterlake.sources.dataset import read_trips, read_zones
@@ -162,9 +162,11 @@ FROM named GROUP BY CUBE (borough, day_type, payment_type) HAVING count(*) > 0
 """
 
 
-def congestion_fee_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_fee_by_borough(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Which borough-to-borough trips pay the congestion fee each day, and what it raises."""
-    valid = split.valid_trips(read_trips(spark, data_dir))
+    valid = split.valid_trips(read_trips(spark, data_dir), TripRules(month))
     return congestion.congestion_fee_by_borough(valid, read_zones(spark, data_dir))
 
 
@@ -182,10 +184,12 @@ GROUP BY pickup_date, start_zone.borough, end_zone.borough
 """
 
 
-def congestion_pricing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_pricing_effect(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """How the fee changed speed in the priced area, against other zones and earlier months."""
     return congestion.congestion_pricing_effect(
-        silver_history(spark, data_dir), read_zones(spark, data_dir)
+        silver_history(spark, data_dir, month), read_zones(spark, data_dir)
     )
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
+from meterlake.operators.rules import DEFAULT_MONTH, TripRules
 from meterlake.queries.shared_sql import FAULTS, TRIPS, ZONES, cents
 from meterlake.schemas import REQUIRED_COLUMNS
 from meterlake.sources.dataset import read_table, read_trips, read_zones
@@ -14,10 +16,12 @@ def _monthly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips(spark, data_dir).select(*REQUIRED_COLUMNS)
 
 
-def stream_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_split(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Route streamed trips to Silver or Rejected, and total what was stored per outcome."""
-    lake = Lake.scratch(spark)
-    replay(_monthly_feed(spark, data_dir), lambda trips: routing.start_validation(trips, lake))
+    lake, feed = Lake.scratch(spark), _monthly_feed(spark, data_dir)
+    replay(feed, lambda trips: routing.start_validation(trips, lake, rules=TripRules(month)))
     return routing.validation_outcomes(lake)
 
 
@@ -28,19 +32,23 @@ FROM faulted GROUP BY ALL
 """
 
 
-def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_demand(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Keep hourly Gold current while trips stream in, and read it back at the end."""
-    lake = Lake.scratch(spark)
-    replay(_monthly_feed(spark, data_dir), lambda trips: demand.start_hourly_demand(trips, lake))
+    lake, feed = Lake.scratch(spark), _monthly_feed(spark, data_dir)
+    replay(feed, lambda trips: demand.start_hourly_demand(trips, lake, rules=TripRules(month)))
     return lake.read_or_empty(demand.LIVE_HOURLY)
 
 
-def stream_zone_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_leaderboard(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Keep a daily board of the 15 highest-earning zones, and read it back at the end."""
     lake, lookup = Lake.scratch(spark), read_zones(spark, data_dir)
     replay(
         _monthly_feed(spark, data_dir),
-        lambda trips: demand.start_zone_leaderboard(trips, lake, lookup),
+        lambda trips: demand.start_zone_leaderboard(trips, lake, lookup, rules=TripRules(month)),
     )
     return lake.read_or_empty(demand.LEADERBOARD)
 
@@ -56,10 +64,12 @@ FROM named GROUP BY pickup_date, origin, borough, zone QUALIFY "position" <= 15
 """
 
 
-def stream_zone_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_sliding_demand(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Keep each zone's demand over the past hour, every 15 minutes, and read it back at the end."""
-    lake = Lake.scratch(spark)
-    replay(_monthly_feed(spark, data_dir), lambda trips: demand.start_sliding_demand(trips, lake))
+    lake, feed = Lake.scratch(spark), _monthly_feed(spark, data_dir)
+    replay(feed, lambda trips: demand.start_sliding_demand(trips, lake, rules=TripRules(month)))
     return lake.read_or_empty(demand.SLIDING_DEMAND).drop(*demand.SLIDING_DEMAND.partition_by)
 
 
@@ -76,10 +86,12 @@ FROM windowed GROUP BY ALL
 """
 
 
-def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_busy_spells(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Keep each zone's unbroken spells of demand, and read them back at the end."""
-    lake = Lake.scratch(spark)
-    replay(_monthly_feed(spark, data_dir), lambda trips: demand.start_busy_spells(trips, lake))
+    lake, feed = Lake.scratch(spark), _monthly_feed(spark, data_dir)
+    replay(feed, lambda trips: demand.start_busy_spells(trips, lake, rules=TripRules(month)))
     return lake.read_or_empty(demand.BUSY_SPELLS)
 
 

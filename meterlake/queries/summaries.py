@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators import sampling, sketches, split
+from meterlake.operators.rules import DEFAULT_MONTH, TripRules
 from meterlake.queries.inputs import silver
 from meterlake.queries.shared_sql import TRIPS
 from meterlake.sources.dataset import read_table
@@ -11,20 +13,26 @@ from meterlake.sources.tables import ROUTE_SKETCHES
 from meterlake.sources.trips import conform_trips
 
 
-def approx_zone_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_zone_fare_percentiles(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Median and high fares per pickup zone and payment method."""
-    return sketches.zone_fare_percentiles(silver(spark, data_dir))
+    return sketches.zone_fare_percentiles(silver(spark, data_dir, month))
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store a route sketch per day, and estimate distinct routes by day, week and month from it."""
-    daily = sketches.daily_route_sketches(silver(spark, data_dir))
+    daily = sketches.daily_route_sketches(silver(spark, data_dir, month))
     return sketches.distinct_routes(Lake.scratch(spark).replace(ROUTE_SKETCHES, daily))
 
 
-def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_routes(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The routes that carry at least one in 200 of an hour's trips."""
-    return sketches.frequent_routes(silver(spark, data_dir))
+    return sketches.frequent_routes(silver(spark, data_dir, month))
 
 
 FREQUENT_ROUTES_SQL = f"""
@@ -36,8 +44,11 @@ QUALIFY 200 * estimated_trips >= hour_trips
 """
 
 
-def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_trip_sample(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """A weighted one-percent sample that covers every pickup zone."""
     place = "xxhash64(_metadata.file_name, _metadata.row_index) AS place"
     bronze = conform_trips(read_table(spark, data_dir, "bronze_trips").selectExpr("*", place))
-    return sampling.stratified_sample(split.silver_trips(bronze, keep=["place"]), row_id="place")
+    trips = split.silver_trips(bronze, TripRules(month), keep=["place"])
+    return sampling.stratified_sample(trips, row_id="place")

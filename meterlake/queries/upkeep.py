@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.wallclock import Month
 from meterlake.operators import deliveries, zone_history
-from meterlake.operators.rules import DEFAULT_MONTH, DEFAULT_RULES
+from meterlake.operators.rules import DEFAULT_MONTH, TripRules
 from meterlake.plans import (
     backfill,
     delivery_load,
@@ -31,9 +32,11 @@ from meterlake.sources.lake import Lake
 from meterlake.sources.tables import SILVER
 
 
-def mixed_layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_layout_ingest(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store the archive and the current file as one table in one layout, and read it back."""
-    return landing.land_months(Lake.scratch(spark), read_all_months(spark, data_dir, DEFAULT_MONTH))
+    return landing.land_months(Lake.scratch(spark), read_all_months(spark, data_dir, month))
 
 
 MIXED_LAYOUT_INGEST_SQL = """
@@ -48,10 +51,10 @@ FROM archive_trips
 """
 
 
-def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_backfill(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Validate, reconcile and aggregate every month there is a file for, and report on each."""
     lake = Lake.scratch(spark)
-    backfill.backfill(lake, read_all_months(spark, data_dir, DEFAULT_MONTH))
+    backfill.backfill(lake, read_all_months(spark, data_dir, month))
     return backfill.backfill_status(lake)
 
 
@@ -108,14 +111,17 @@ FROM standing LEFT JOIN trips USING (delivery_id) GROUP BY ALL
 """
 
 
-def gold_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hourly_upsert(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Store hourly Gold from the monthly file, merge the late uploads in, and read it back."""
     lake = Lake.scratch(spark)
-    late_merge.start_hourly_table(lake, silver(spark, data_dir))
+    late_merge.start_hourly_table(lake, silver(spark, data_dir, month))
     return late_merge.merge_late_trips(
         lake,
         read_table(spark, data_dir, "deliveries"),
         read_trips(spark, data_dir, "delivered_trips"),
+        TripRules(month),
     )
 
 
@@ -154,10 +160,12 @@ FROM bronze_lookup ANTI JOIN winners USING (locationid)
 """
 
 
-def zone_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_revenue_as_of(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Trips and revenue under the zone name and borough in force at each pickup."""
     return zone_history.zone_revenue_as_of(
-        silver(spark, data_dir),
+        silver(spark, data_dir, month),
         read_zones(spark, data_dir),
         read_table(spark, data_dir, "zone_revisions"),
     )
@@ -176,12 +184,14 @@ GROUP BY origin, revision_id, borough, zone HAVING NOT bool_or(retired)
 """
 
 
-def rejected_trips_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_trips_replay(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """Readmit the trips that lack only a passenger count, and show the demand this recovers."""
-    lake, bronze = Lake.scratch(spark), read_trips(spark, data_dir)
-    refresh.store(lake, refresh.split_outputs(bronze))
-    replay.replay_rejected(lake, bronze, replace(DEFAULT_RULES, allow_missing_passengers=True))
-    return replay.recovered_demand(lake.read(SILVER))
+    lake, bronze, rules = Lake.scratch(spark), read_trips(spark, data_dir), TripRules(month)
+    refresh.store(lake, refresh.split_outputs(bronze, rules))
+    replay.replay_rejected(lake, bronze, replace(rules, allow_missing_passengers=True), rules)
+    return replay.recovered_demand(lake.read(SILVER), rules)
 
 
 _PASSENGERS_ASSUMED = """(

@@ -15,10 +15,11 @@ from meterlake.models.fares import fare_elasticities
 from meterlake.models.forecast import zone_demand_forecast
 from meterlake.models.tips import TIP_RECORDED, predict_tipping, predict_tips
 from meterlake.queries import inputs, models
-from meterlake.queries.models import LAST_WEEK
 from tests.datasets import MONDAY, silver, trip
 from tests.support import assert_same_rows, rows, valid_trips
 
+LAST_WEEK = date(2025, 1, 25)
+
 
 def table(frame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
