@@ -25,8 +25,8 @@ from meterlake.sources.scratch import ship_package
 # The ranges of the letters and numbers that came after Unicode 16. The tokenizers library stops at
 # that version and splits them like punctuation, so ids agree with it only if they do so here too.
 _NEWER_LETTERS = (
-    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔"
-    r"꟝-꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee"
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4"
+    r"\ua7dd-\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee"
     r"\U00011b0a\U00011db0-\U00011df1\U00016ea0-\U00016ed3\U00016ff2-\U00016ff3"
     r"\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
     r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff"
