@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.frames import with_fields
+from meterlake.llm.memo import ArrayMemo
 from meterlake.llm.texts import as_objects, map_texts, record_array
 from meterlake.sources.scratch import ship_package
 
@@ -41,7 +42,7 @@ _UNICODE_PIECES = regex.compile(
 )
 # The bytes with which a white space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 640_000, 32
+_REMEMBERED_BYTES = 1 << 24
 _CHUNK_BYTES = 1 << 22
 _GONE = -1
 
@@ -55,7 +56,6 @@ class BytePairTokenizer:
         ids = model["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._byte_ids = [ids[symbol] for symbol in symbols]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged_ids = [ids[left + right] for left, right in pairs]
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
@@ -67,6 +67,10 @@ class BytePairTokenizer:
             raw = token.translate(as_byte).encode("latin-1") if in_symbols else token.encode()
             strings[number] = raw
         self._strings = pa.array(strings, pa.binary())
+        # For each id, the rank of its merge with each id that may follow. ``_GONE`` has none.
+        self._ranks = [{} for _ in strings]
+        for rank, (left, right) in enumerate(pairs):
+            self._ranks[ids[left]][ids[right]] = rank
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairTokenizer":
@@ -108,7 +112,7 @@ class BytePairTokenizer:
         return rows.drop("decoded_text").withColumn("decoded_text", decode_ids("token_ids"))
 
     def encode_array(self, texts: pa.BinaryArray) -> pa.ListArray:
-        """The ids of each text. Each distinct word of the array is encoded once."""
+        """The ids of each text. Each distinct word is split once, and each new piece merged once."""
         bounds, data = _buffers(texts)
         # No piece reaches back over a space that precedes a word, so texts may be cut there.
         is_cut = np.zeros(len(data) + 1, bool)
@@ -117,7 +121,9 @@ class BytePairTokenizer:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _binary_array(cuts, data).dictionary_encode()
-        encoded = pa.array(list(map(self._encode_word, as_objects(words.dictionary))), pa.binary())
+        pieces = pa.array(map(self._split, as_objects(words.dictionary)), pa.list_(pa.binary()))
+        offsets, packed = _buffers(self._memo.map(self._packed_ids, pieces.flatten()))
+        encoded = _binary_array(offsets[pieces.offsets.to_numpy()], packed)
         offsets, packed = _buffers(encoded.take(words.indices))
         return pa.ListArray.from_arrays(offsets[cuts.searchsorted(bounds)] // 4, packed.view("i4"))
 
@@ -132,12 +138,12 @@ class BytePairTokenizer:
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece, in O(n log n) for n bytes."""
-        rank_of, merged_ids, size = self._ranks.get, self._merged_ids, len(piece)
+        ranks_after, merged_ids, size = self._ranks, self._merged_ids, len(piece)
         # The extra symbol ends the list in both directions, being at ``size`` and at -1.
         ids = [*map(self._byte_ids.__getitem__, piece), _GONE]
         before, after = list(range(-1, size)), list(range(1, size + 2))
         # The rank of the pair that starts at each place now. A queue entry that differs is stale.
-        ranks = [*map(rank_of, zip(ids, ids[1:])), None]
+        ranks = [*map(dict.get, map(ranks_after.__getitem__, ids), ids[1:]), None]
         queue = [rank * size + at for at, rank in enumerate(ranks) if rank is not None]
         heapify(queue)
         while queue:
@@ -149,25 +155,29 @@ class BytePairTokenizer:
             before[right] = at
             symbol = ids[at] = merged_ids[rank]
             ids[absorbed], ranks[absorbed] = _GONE, None
-            rank = ranks[left] = rank_of((ids[left], symbol))
+            rank = ranks[left] = ranks_after[ids[left]].get(symbol)
             if rank is not None:
                 heappush(queue, rank * size + left)
-            rank = ranks[at] = rank_of((symbol, ids[right]))
+            rank = ranks[at] = ranks_after[symbol].get(ids[right])
             if rank is not None:
                 heappush(queue, rank * size + at)
         return [symbol for symbol in ids if symbol != _GONE]
 
-    def _encode_word(self, word: bytes) -> bytes:
-        text, packed = word.decode(errors="replace"), self._packed_ids.__getitem__
+    def _split(self, word: bytes) -> list[str]:
+        """A word's pieces, with each added token as one."""
+        text = word.decode(errors="replace")
         for token in self._added:
             if token in text:
-                return b"".join(
-                    array("i", [self._added[part]]).tobytes()
-                    if part in self._added
-                    else b"".join(map(packed, split_pieces(part)))
+                return [
+                    piece
                     for part in regex.split(r"(\L<added>)", text, added=list(self._added))
-                )
-        return b"".join(map(packed, split_pieces(text)))
+                    for piece in ([part] if part in self._added else split_pieces(part))
+                ]
+        return split_pieces(text)
+
+    def _packed_ids(self, piece: bytes) -> bytes:
+        added = self._added.get(piece.decode())
+        return array("i", self.merge(piece) if added is None else [added]).tobytes()
 
     @cached_property
     def _starts_plain_word(self) -> np.ndarray:
@@ -176,28 +186,11 @@ class BytePairTokenizer:
         return ~_MAY_START_SPACE & ~np.isin(np.arange(256), added)
 
     @cached_property
-    def _packed_ids(self) -> "_PackedIds":
-        return _PackedIds(self)
+    def _memo(self) -> ArrayMemo:
+        return ArrayMemo(_REMEMBERED_BYTES)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_packed_ids"}
-
-
-class _PackedIds(dict):
-    """The ids of each piece as packed integers, remembered for a bounded number of short pieces."""
-
-    def __init__(self, tokenizer: BytePairTokenizer):
-        self._merge = tokenizer.merge
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._merge(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            # The pieces met first are mostly the frequent ones, so the newest make room.
-            for _ in range(_REMEMBERED_PIECES // 4):
-                self.popitem()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
+        return {name: value for name, value in vars(self).items() if name != "_memo"}
 
 
 def split_pieces(text: str) -> list[str]:

@@ -58,10 +58,12 @@ def test_every_assigned_character_has_the_class_that_the_library_gives_it(librar
 
 
 def test_a_full_memory_of_pieces_changes_no_ids(library, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 8)
-    tokenizer, text = standard_tokenizer(), prose(1, 300)
-    assert tokenizer.encode_array(pa.array([text.encode()])).to_pylist() == [ids_by(library, text)]
-    assert len(tokenizer._packed_ids) <= 8
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 150)
+    tokenizer = standard_tokenizer()
+    for text in (prose(1, 300), prose(1, 300), prose(2, 300)):
+        ids = tokenizer.encode_array(pa.array([text.encode()]))
+        assert ids.to_pylist() == [ids_by(library, text)]
+        assert 0 < tokenizer._memo.entries.nbytes <= 150
 
 
 def test_odd_rows_and_one_huge_word_go_there_and_back(spark, ours, library):
