@@ -31,8 +31,10 @@ def shortest_travel_times(links: DataFrame) -> DataFrame:
 
 def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """Let each path that has just improved stay or take one more link, and keep the best."""
+    # Settled paths get keys that find no links, yet spread over tasks as one null key would not.
+    continues = F.expr("improved AND IF(improved, to_location_id, ~to_location_id) = via")
     return (
-        paths.join(onward, F.expr("IF(improved, to_location_id, NULL) = via"), "left")
+        paths.join(onward, continues, "left")
         .selectExpr(
             "from_location_id",
             "coalesce(next_id, to_location_id) AS to_location_id",

@@ -105,6 +105,11 @@ def test_a_long_chain_beats_a_slow_link_and_a_tie_goes_to_fewer_legs(spark):
     assert (paths[1, 12], paths[1, 3], len(paths)) == ((110, 10, 500), (20, 1, 20), 66)
 
 
+def test_a_settled_path_takes_no_link_of_a_zone_with_the_complement_of_its_id(spark):
+    paths = shortest_travel_times(link_frame(spark, [(1, 2, 10), (~2, 4, 20)]))
+    assert_same_rows(paths, [(1, 2, 10, 1, 10), (~2, 4, 20, 1, 20)])
+
+
 def test_no_move_or_merger_improves_the_districts(spark, any_data):
     counts = trip_matrix(valid_trips(any_data))
     weights = (counts + counts.T) * (1 - np.eye(SIZE))
