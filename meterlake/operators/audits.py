@@ -12,6 +12,7 @@ from meterlake.operators.bloom import flag_possible_matches
 from meterlake.operators.order_stats import lower_median
 from meterlake.operators.rules import DEFAULT_RULES, TripRules
 from meterlake.schemas import CHARGE_COLUMNS, DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
+from meterlake.session import small_tasks
 from meterlake.sources.scratch import materialize
 
 # What two records of one ride have in common, whatever was charged for it.
@@ -19,7 +20,10 @@ RIDE = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 
 
 def _records(bronze: DataFrame, rules: TripRules) -> DataFrame:
-    """Each distinct record with its ``copies``, and ``valid_copies`` of those in Silver."""
+    """Each distinct record with its ``copies``, and ``valid_copies`` of those in Silver.
+
+    Nearly every record is distinct, so compute whatever uses them within ``small_tasks``.
+    """
     content = [
         finite(name).alias(name) if kind == "double" else name
         for name, kind in TRIP_COLUMNS.items()
@@ -31,7 +35,7 @@ def _records(bronze: DataFrame, rules: TripRules) -> DataFrame:
 
 def duplicate_trips(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """One row per record that occurs more than once, with the revenue its repeats add to Silver."""
-    return (
+    repeated = (
         _records(bronze, rules)
         .where("copies > 1")
         .selectExpr(
@@ -42,6 +46,8 @@ def duplicate_trips(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> Data
             "IF(valid_copies > 0, (valid_copies - 1) * total_amount, 0) AS overstated_revenue",
         )
     )
+    with small_tasks(bronze):
+        return materialize(repeated, "repeated_trips")
 
 
 def _flag_reversed(rows: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -109,15 +115,16 @@ def net_revenue_by_hour(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) ->
         "refunded": ("refunded", "refunded * amount"),
         "net": ("charges - refunded", "charged - refunded * amount"),
     }
-    return (
+    hours = (
         rides.where("trips > 0")
         .groupBy("pickup_hour")
         .agg(
             *(count_sum(trips).alias(f"{part}_trips") for part, (trips, _) in parts.items()),
             *(money_sum(money).alias(f"{part}_revenue") for part, (_, money) in parts.items()),
         )
-        .orderBy("pickup_hour")
     )
+    with small_tasks(bronze):
+        return materialize(hours, "net_revenue").orderBy("pickup_hour")
 
 
 def fare_outliers(silver: DataFrame, factor: float = 4) -> DataFrame:

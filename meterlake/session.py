@@ -6,10 +6,13 @@ from contextlib import ExitStack, contextmanager
 from threading import RLock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS_LOCK = RLock()
 
+# A trip takes about 14 times as much room in a task's hash table as it does in Parquet.
+_SMALL_SPLIT_BYTES = 16 * 2**20
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,3 +54,21 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 restore.callback(spark.conf.set, key, previous)
             spark.conf.set(key, value)
         yield
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Size the tasks of a block's actions for a grouping that keeps nearly all of these rows.
+
+    Each task of such a grouping holds all that it reads. So files are read in small splits, though
+    never less than a row group, and shuffled to at least as many partitions as there are splits.
+    More rows then make more tasks, and not larger ones.
+    """
+    spark = rows.sparkSession
+    split, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with overridden(spark, {split: str(min(in_bytes(spark.conf.get(split)), _SMALL_SPLIT_BYTES))}):
+        # A DataFrame keeps the splits that it was first planned with, so a new one is asked.
+        splits = rows.select("*").rdd.getNumPartitions()
+        with overridden(spark, {partitions: str(max(int(spark.conf.get(partitions)), splits))}):
+            yield

@@ -74,7 +74,10 @@ def data_files(lake: Lake, table) -> set[Path]:
 
 @contextmanager
 def measured(spark):
-    """Count over a whole block the records ``read`` and ``shuffled``, and ``trips_read``."""
+    """Count over a whole block the records ``read`` and ``shuffled``, and ``trips_read``.
+
+    ``task_rows`` and ``task_memory`` are the most records and bytes that any one task took.
+    """
     context, jvm, work = spark._jsc.sc(), spark._jvm, Counter()
     folder = local_path(scratch_folder(spark, "events").uri)
     folder.mkdir(parents=True)
@@ -102,6 +105,10 @@ def measured(spark):
         if task := event.get("Task Metrics"):
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            taken = task["Input Metrics"]["Records Read"]
+            taken += task["Shuffle Read Metrics"]["Total Records Read"]
+            work["task_rows"] = max(work["task_rows"], taken)
+            work["task_memory"] = max(work["task_memory"], task["Peak Execution Memory"])
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in trip_counters:
                     work["trips_read"] += int(counter["Update"])

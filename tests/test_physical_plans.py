@@ -4,14 +4,17 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.operators.numbering import number_copies
 from meterlake.operators.split import rejected_trips
 from meterlake.queries import demand, dispatch, inputs, quality, revenue, summaries
 from meterlake.queries.catalog import QUERIES
+from meterlake.schemas import CHARGE_COLUMNS
 from meterlake.session import overridden
 from meterlake.sources.dataset import read_trips
 from meterlake.sources.tables import SILVER
+from tests.datasets import frame, trip
 from tests.support import assert_same_rows, measured, rows
 
 REPORTS = [
@@ -64,6 +67,45 @@ def test_sampling_and_matching_shuffle_only_the_trips_they_must(spark, medium_da
     assert 0 < work["shuffled"] < most * read_trips(spark, medium_data).count()
 
 
+DISTINCT_TRIPS, COPIES = 600_000, 100_000
+
+
+@pytest.fixture(scope="module")
+def bulky_data(spark, tmp_path_factory):
+    """Some 45 MB of made-up valid trips with random charges, and many copies of one among them."""
+    folder = tmp_path_factory.mktemp("bulky")
+    charges = {
+        name: F.expr(f"IF(id % 7 = 0, 1, 1 + rand({seed}))")
+        for seed, name in enumerate(CHARGE_COLUMNS)
+    }
+    ids = spark.range(DISTINCT_TRIPS + COPIES, numPartitions=1)
+    trips = ids.crossJoin(F.broadcast(frame(spark, [trip()]))).withColumns(charges).drop("id")
+    trips.write.option("parquet.block.size", 2**21).parquet(f"{folder}/bronze_trips.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query, repeats",
+    [
+        (quality.duplicate_trips_audit, ("copies - 1", "overstated_revenue")),
+        (quality.net_revenue_by_hour, ("repeated_trips", "repeated_revenue")),
+    ],
+)
+def test_repeats_are_found_in_small_tasks_whatever_the_session(spark, bulky_data, query, repeats):
+    one_task = {
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, one_task), measured(spark) as work:
+        found = rows(query(spark, bulky_data).selectExpr(*repeats))
+        assert {key: spark.conf.get(key) for key in one_task} == one_task
+    assert found == [(COPIES - 1, (COPIES - 1) * 13.5)]
+    assert 0 < work["task_rows"] < (DISTINCT_TRIPS + COPIES) / 2
+    assert work["shuffled"] < DISTINCT_TRIPS + 100
+
+
 def test_the_rules_reach_the_scan_and_unused_columns_stay_unread(spark, small_data):
     [scan] = trip_scans(executed(demand.demand_by_hour(spark, small_data)))
     pushed, read = re.search(r"PushedFilters: \[(.*)\], ReadSchema: (.*)", scan).groups()
