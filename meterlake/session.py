@@ -1,9 +1,10 @@
 """Starting a Spark session and running work in it."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from threading import RLock
+from threading import Lock, RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,38 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the duration of a block, in one thread at a time."""
-    with _SETTINGS_LOCK, ExitStack() as restore:
+    with _SETTINGS_LOCK, _apply(spark, settings):
+        yield
+
+
+class SharedOverride:
+    """As ``overridden``, for blocks that may run at once. The last to end restores the session."""
+
+    def __init__(self, settings: Mapping[str, str]):
+        self.settings = settings
+        self._lock = Lock()
+        self._blocks = Counter()
+        self._restores = {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if not self._blocks[spark]:
+                self._restores[spark] = _apply(spark, self.settings)
+            self._blocks[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._blocks[spark] -= 1
+                if not self._blocks[spark]:
+                    del self._blocks[spark]
+                    self._restores.pop(spark).close()
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str]) -> ExitStack:
+    """Apply settings in their order, and return what undoes them in reverse."""
+    with ExitStack() as restore:
         for key, value in settings.items():
             previous = spark.conf.get(key, None)
             if previous is None:
@@ -53,7 +85,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             else:
                 restore.callback(spark.conf.set, key, previous)
             spark.conf.set(key, value)
-        yield
+        return restore.pop_all()
 
 
 @contextmanager

@@ -6,12 +6,13 @@ are kept under ``retired``. One job at a time may write a table.
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlake.functions.literals import sql_name, sql_text
-from meterlake.session import side_by_side
+from meterlake.session import SharedOverride, side_by_side
 from meterlake.sources.files import Location
 from meterlake.sources.scratch import FreshFolder, ScratchSpace, scratch_folder
 from meterlake.sources.tables import Table
@@ -20,6 +21,16 @@ from meterlake.sources.tables import Table
 # None stands for the whole table.
 Partitions = Sequence[Mapping[str, object]] | None
 
+# Left to itself, Spark sorts all of a task's rows by partition before it writes any. With a file
+# open for each partition they stream through, and a task sorts only what follows its 16th. Without
+# planned writes Spark chooses between the two at one moment, and leaves sorted rows as they are.
+_OPEN_FILE_PER_PARTITION = SharedOverride(
+    {
+        "spark.sql.optimizer.plannedWrite.enabled": "false",
+        "spark.sql.maxConcurrentOutputFileWriters": "16",
+    }
+)
+
 
 class RowCountError(RuntimeError):
     """Rows were lost or gained between two copies that must hold the same number."""
@@ -127,7 +138,7 @@ class Lake:
             # A killed write left task output here, which Hadoop would commit along with ours.
             self.rewrite(table, self.read(table).union(table.project(rows)))
         else:
-            self._writer(table, rows).mode("append").save(self.path(table))
+            self._save(table, rows, self.path(table), mode="append")
             self.register(table)
 
     def rewrite(
@@ -148,7 +159,7 @@ class Lake:
             raise RuntimeError(f"{table.name} is half rewritten; read it with read_for_update")
         copy = FreshFolder(self.root / "staging", table.name)
         try:
-            self._writer(table, rows).save(copy.path)
+            self._save(table, rows, copy.path)
             found = self._scan(table, copy.path).count()
             _require_rows(table, found, found if expected_rows is None else expected_rows)
         except Exception:
@@ -172,7 +183,7 @@ class Lake:
             raise RuntimeError(f"{table.name} is half rewritten; read it with read_for_update")
         copy = FreshFolder(self.root / "staging", table.name)
         writes = [
-            partial(self._writer(table, rows).save, f"{copy.path}/{number}")
+            partial(self._save, table, rows, f"{copy.path}/{number}")
             for number, rows in enumerate(new)
         ]
         depth = len(table.partition_by)
@@ -254,9 +265,8 @@ class Lake:
         }
         for flag in flags.values():
             flag.write_text("")
-        self._writer(table, rows).mode("overwrite").option(
-            "partitionOverwriteMode", "static" if partitions is None else "dynamic"
-        ).save(self.path(table))
+        scope = "static" if partitions is None else "dynamic"
+        self._save(table, rows, self.path(table), mode="overwrite", partitionOverwriteMode=scope)
         for folder, flag in flags.items():
             if flag.exists():
                 nothing = self._no_rows(table).drop(*table.partition_by)
@@ -294,6 +304,12 @@ class Lake:
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.schema).limit(0)
 
+    def _save(self, table: Table, rows: DataFrame, path: str, **options: str) -> None:
+        # The batches of a stream belong to a session of their own.
+        spark = rows.sparkSession
+        with _OPEN_FILE_PER_PARTITION.applied(spark) if table.partition_by else nullcontext():
+            self._writer(table, rows).save(path, **options)
+
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         options = {key: value for key, value in table.options.items() if key != "nullValue"}

@@ -1,11 +1,12 @@
 """Storing, registering and rewriting tables, and where scratch data goes."""
 
+from threading import Event
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake.session import overridden, side_by_side
+from meterlake.session import SharedOverride, overridden, side_by_side
 from meterlake.sources.lake import Lake, RowCountError
 from meterlake.sources.scratch import ScratchSpace, materialize, scratch_folder
 from meterlake.sources.tables import Table
@@ -35,6 +36,18 @@ def test_replacing_leaves_only_new_snappy_files_whatever_the_session_prefers(spa
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
 
+@pytest.mark.parametrize("parts", [3, 40])
+@pytest.mark.parametrize("presorted", [False, True])
+def test_a_task_writes_one_file_per_partition_and_keeps_sorted_rows(spark, lake, parts, presorted):
+    mixed = spark.range(400, numPartitions=1).selectExpr(f"id % {parts} AS part", "-id AS value")
+    stored = lake.replace(SPLIT, mixed.sortWithinPartitions(*SPLIT.columns) if presorted else mixed)
+    assert_same_rows(stored, mixed)
+    files = [pq.read_table(file)["value"].to_pylist() for file in data_files(lake, SPLIT)]
+    assert len(files) == parts
+    assert not presorted or all(values == sorted(values) for values in files)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_a_named_partition_that_gets_no_rows_is_emptied(spark, lake):
     lake.replace(SPLIT, pairs(spark, (1, 10), (2, 20), (3, 30)))
     lake.replace_partitions(SPLIT, pairs(spark, (2, 21), (4, 40)), [{"part": n} for n in (2, 3, 4)])
@@ -147,3 +160,25 @@ def test_a_failed_action_does_not_leave_the_others_running(spark):
     with pytest.raises(Stopped):
         side_by_side(spark, fail, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_shared_override_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    override = SharedOverride({"meterlake.probe": "on"})
+    first_began, second_began, first_ended = Event(), Event(), Event()
+
+    def first():
+        with pytest.raises(Stopped), override.applied(spark):
+            first_began.set()
+            assert second_began.wait(30)
+            raise Stopped
+        first_ended.set()
+
+    def second():
+        assert first_began.wait(30)
+        with override.applied(spark):
+            second_began.set()
+            assert first_ended.wait(30)
+            return spark.conf.get("meterlake.probe", None)
+
+    assert side_by_side(spark, first, second) == [None, "on"]
+    assert spark.conf.get("meterlake.probe", None) is None

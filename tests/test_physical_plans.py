@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.numbering import number_copies
 from meterlake.operators.split import rejected_trips
-from meterlake.queries import demand, dispatch, inputs, quality, revenue, summaries
+from meterlake.queries import demand, dispatch, inputs, quality, revenue, summaries, upkeep
 from meterlake.queries.catalog import QUERIES
 from meterlake.schemas import CHARGE_COLUMNS
 from meterlake.session import overridden
@@ -132,6 +132,13 @@ def test_a_month_of_silver_is_read_by_partition(spark, lake, small_data):
     assert re.search(r"PartitionFilters: \[[^]]*pickup_month", plan)
 
 
+def test_months_are_landed_without_sorting_or_shuffling_their_trips(spark, small_data):
+    with measured(spark) as work:
+        stored = upkeep.mixed_layout_ingest(spark, small_data)
+    assert work["read"] == stored.count() > 0
+    assert work["task_memory"] == work["shuffled"] == 0
+
+
 def test_trips_are_aggregated_before_zone_names_are_joined(spark, small_data):
     plan = executed(inputs.zone_gold(spark, small_data))
     assert plan.index("Join") < plan.index("HashAggregate")
